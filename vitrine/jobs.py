@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import rfv
+from vitrine.plans import delivery, rfv, sales
 from vitrine.session import work_dir
 from vitrine.shop import Shop
 from vitrine.sources.tables import Lakehouse
@@ -73,3 +73,173 @@ def rfv_segments(spark: SparkSession, raw_root: str) -> DataFrame:
     """RFV scores, segment and action for every customer, biggest spenders first."""
     shop = Shop(spark, raw_root)
     return rfv.rfv_segments(shop.customers, shop.fact)
+
+
+def rfv_segment_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customers, revenue, mean ticket and share per RFV segment."""
+    shop = Shop(spark, raw_root)
+    return rfv.rfv_segment_summary(rfv.rfv_table(shop.customers, shop.fact))
+
+
+def rfv_overview(spark: SparkSession, raw_root: str) -> DataFrame:
+    """One row of customer-base figures from the RFV result."""
+    shop = Shop(spark, raw_root)
+    return rfv.rfv_overview(rfv.rfv_table(shop.customers, shop.fact))
+
+
+def rfv_segment_scores(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Mean R, F and V scores per segment."""
+    shop = Shop(spark, raw_root)
+    return rfv.rfv_segment_scores(rfv.rfv_table(shop.customers, shop.fact))
+
+
+def rfv_sample(spark: SparkSession, raw_root: str) -> DataFrame:
+    """A fixed-size, seeded sample of scored customers for the score matrix."""
+    shop = Shop(spark, raw_root)
+    return rfv.rfv_sample(rfv.rfv_table(shop.customers, shop.fact))
+
+
+def rfv_score_bands(spark: SparkSession, raw_root: str) -> DataFrame:
+    """High, medium and low bands of each customer's three scores."""
+    shop = Shop(spark, raw_root)
+    return rfv.rfv_score_bands(rfv.rfv_table(shop.customers, shop.fact))
+
+
+def rfv_customer_list(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The top 100 customers by spend as a display table."""
+    shop = Shop(spark, raw_root)
+    return rfv.rfv_customer_list(rfv.rfv_table(shop.customers, shop.fact))
+
+
+def rfv_dashboard(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The RFV page: every view from one segmentation, as (view, payload) rows."""
+    shop = Shop(spark, raw_root)
+    views = rfv.rfv_dashboard(shop.customers, shop.fact)
+    views.pop("rfv")
+    return sales.page_rows(views)
+
+
+# Sales ---------------------------------------------------------------------
+
+def executive_kpis(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Period KPIs against the period 90 days earlier."""
+    return sales.executive_kpis(Shop(spark, raw_root).fact)
+
+
+def daily_sales(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders, customers, revenue, ticket and units per order day."""
+    return sales.daily_sales(Shop(spark, raw_root).fact)
+
+
+def top_categories(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Top categories by revenue with their revenue share."""
+    shop = Shop(spark, raw_root)
+    return sales.top_categories(shop.fact, shop.products)
+
+
+def sales_by_region(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Revenue, customers, orders and units per state and city."""
+    shop = Shop(spark, raw_root)
+    return sales.sales_by_region(shop.fact, shop.customers)
+
+
+def top_products(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Top product groups by revenue with stock turnover."""
+    shop = Shop(spark, raw_root)
+    return sales.top_products(shop.fact, shop.products)
+
+
+def channel_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Sales and delivery success per channel."""
+    return sales.channel_performance(Shop(spark, raw_root).fact)
+
+
+def revenue_moving_avg(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Seven-row moving average of daily revenue."""
+    return sales.revenue_moving_avg(sales.daily_sales(Shop(spark, raw_root).fact))
+
+
+def kpi_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    """KPIs with delivery rate and display texts."""
+    return sales.kpi_report(sales.executive_kpis(Shop(spark, raw_root).fact))
+
+
+def channel_revenue_index(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each channel's revenue relative to the largest channel."""
+    return sales.channel_revenue_index(sales.channel_performance(Shop(spark, raw_root).fact))
+
+
+def top_city_state_share(spark: SparkSession, raw_root: str) -> DataFrame:
+    """State shares of the five top-selling cities' revenue."""
+    shop = Shop(spark, raw_root)
+    return sales.top_city_state_share(sales.sales_by_region(shop.fact, shop.customers))
+
+
+def product_leaderboard(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The ten best-selling product groups as display cards."""
+    shop = Shop(spark, raw_root)
+    return sales.product_leaderboard(sales.top_products(shop.fact, shop.products))
+
+
+def sales_dashboard(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The sales page: every view over one shared fact scan, as (view, payload) rows."""
+    shop = Shop(spark, raw_root)
+    return sales.page_rows(sales.sales_dashboard(shop.fact, shop.customers, shop.products))
+
+
+# Delivery ------------------------------------------------------------------
+
+def delivery_time_by_channel(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Mean order-to-delivery days per channel, fastest first."""
+    return delivery.delivery_time_by_channel(Shop(spark, raw_root).fact)
+
+
+def delivery_status_mix(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Delivered versus not delivered orders with share, transit time and freight."""
+    return delivery.delivery_status_mix(Shop(spark, raw_root).fact)
+
+
+def delivery_by_state(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Deliveries, transit time, fast share and freight per state."""
+    shop = Shop(spark, raw_root)
+    return delivery.delivery_by_state(shop.fact, shop.customers)
+
+
+def delivery_timeline(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Transit time, deliveries and freight per order date."""
+    return delivery.delivery_timeline(Shop(spark, raw_root).fact)
+
+
+def delivery_headline(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Headline delivery figures from the fastest channel."""
+    return delivery.delivery_headline(
+        delivery.delivery_time_by_channel(Shop(spark, raw_root).fact))
+
+
+def top_delivery_states(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The ten states with most deliveries."""
+    shop = Shop(spark, raw_root)
+    return delivery.top_delivery_states(delivery.delivery_by_state(shop.fact, shop.customers))
+
+
+def delivery_state_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per-state delivery figures formatted for display."""
+    shop = Shop(spark, raw_root)
+    return delivery.delivery_state_report(delivery.delivery_by_state(shop.fact, shop.customers))
+
+
+def delivery_dashboard(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The delivery page: every view over one shared fact scan, as (view, payload) rows."""
+    shop = Shop(spark, raw_root)
+    return sales.page_rows(delivery.delivery_dashboard(shop.fact, shop.customers))
+
+
+def approx_daily_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders and approximate distinct customers per day over the whole history."""
+    return delivery.approx_daily_customers(Shop(spark, raw_root).fact)
+
+
+def delivery_time_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Approximate median and 90th percentile of transit days per state."""
+    shop = Shop(spark, raw_root)
+    return delivery.delivery_time_quantiles(shop.fact, shop.customers)
