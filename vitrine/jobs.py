@@ -12,10 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import delivery, rfv, sales
+from vitrine.operators import quality, rules
+from vitrine.operators.cdc import distinct_lookups
+from vitrine.plans import delivery, gold, refresh, rfv, sales, silver
 from vitrine.session import work_dir
 from vitrine.shop import Shop
+from vitrine.sources import codes, jdbc
+from vitrine.sources.raw import read_raw
 from vitrine.sources.tables import Lakehouse
+from vitrine.streaming import bronze, changes
 
 
 def _lakehouse(spark: SparkSession, purpose: str) -> Lakehouse:
@@ -243,3 +248,139 @@ def delivery_time_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
     """Approximate median and 90th percentile of transit days per state."""
     shop = Shop(spark, raw_root)
     return delivery.delivery_time_quantiles(shop.fact, shop.customers)
+
+
+# Raw, bronze and streaming ----------------------------------------------------
+
+def raw_orders_read(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The raw order change log with its declared schema, every stored row."""
+    return read_raw(spark, raw_root, "pedidos")
+
+
+def bronze_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Stream raw orders into a bronze table and return the table."""
+    root = work_dir(spark, "bronze")
+    return bronze.bronze_ingest(spark, raw_root, "pedidos", f"{root}/bronze",
+                                f"{root}/_checkpoints/bronze")
+
+
+def bronze_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Refresh all five bronze tables together; rows per table."""
+    root = work_dir(spark, "bronze")
+    return bronze.bronze_refresh(spark, raw_root, f"{root}/bronze",
+                                 f"{root}/_checkpoints/bronze")
+
+
+def order_changes_stream_merge(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Fold the order change stream into a current-orders snapshot, batch by batch."""
+    root = work_dir(spark, "merge")
+    return changes.order_changes_stream_merge(spark, raw_root, root, f"{root}/_checkpoints/merge")
+
+
+def streaming_monthly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Gold monthly revenue maintained from the order change stream."""
+    root = work_dir(spark, "revenue")
+    return changes.streaming_monthly_revenue(spark, raw_root, root,
+                                             f"{root}/_checkpoints/revenue")
+
+
+def layer_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Refresh raw to gold and return the gold monthly revenue."""
+    return refresh.layer_refresh(spark, raw_root, work_dir(spark, "lake"))
+
+
+def silver_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Silver orders from bronze orders, published as silver ``pedidos``."""
+    root = work_dir(spark, "lake")
+    lake = Lakehouse(spark, root)
+    stamped = bronze.bronze_ingest(spark, raw_root, "pedidos", f"{root}/bronze",
+                                   f"{root}/_checkpoints/bronze")
+    current = lake.replace(refresh.fold_bronze(stamped, "pedidos"), "current", "pedidos")
+    return lake.replace(silver.silver_orders(current), "silver", "pedidos")
+
+
+def monthly_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Gold monthly revenue, published as gold ``faturamento_mensal``."""
+    shop = Shop(spark, raw_root)
+    kept = shop.current_orders.where("total >= 0")
+    return _lakehouse(spark, "gold").replace(gold.monthly_revenue(kept), "gold",
+                                             "faturamento_mensal").orderBy("mes")
+
+
+def recent_months(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The latest 24 months of gold monthly revenue, newest first."""
+    shop = Shop(spark, raw_root)
+    return gold.recent_months(gold.monthly_revenue(shop.current_orders.where("total >= 0")))
+
+
+def seed_lookups(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Load the ten code tables into their own tables when empty; read them back."""
+    lake = _lakehouse(spark, "codes")
+    return codes.seed_lookups(Shop(spark, raw_root).lookups, lake)
+
+
+def database_append(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Append current orders to an in-process database table in batches of 10."""
+    import uuid
+    url = f"jdbc:derby:memory:vitrine_{uuid.uuid4().hex[:12]};create=true"
+    jdbc.jdbc_append(Shop(spark, raw_root).current_orders, url, "pedidos", batch_size=10)
+    return jdbc.jdbc_snapshot(spark, url, "pedidos", key="id")
+
+
+# Rules and checks ------------------------------------------------------------
+
+def price_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Freight, discount and total of each current order."""
+    shop = Shop(spark, raw_root)
+    return rules.price_orders(shop.current_orders, shop.current_customers)
+
+
+def delivery_address(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Delivery address text of each current order."""
+    shop = Shop(spark, raw_root)
+    return rules.delivery_address(shop.current_orders, shop.current_customers)
+
+
+def fulfilment_state(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Dispatch, delivery and delivered flag consistent with each order's status."""
+    return rules.fulfilment_state(Shop(spark, raw_root).current_orders)
+
+
+def item_subtotals(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Recomputed subtotal of each current order line."""
+    return rules.item_subtotals(Shop(spark, raw_root).current_lines)
+
+
+def reconcile_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders re-derived from their lines, written as a new orders snapshot."""
+    shop = Shop(spark, raw_root)
+    reconciled = rules.reconcile_orders(shop.current_orders, shop.current_lines,
+                                        shop.current_customers)
+    written = _lakehouse(spark, "current").replace(reconciled, "current", "pedidos_reconciliados")
+    return written.select("id", "id_produto", "quantidade", "subtotal", "frete",
+                          "valor_desconto", "total")
+
+
+def reconcile_drift(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders whose stored amounts disagree with reconciliation from their lines."""
+    shop = Shop(spark, raw_root)
+    return rules.reconcile_drift(shop.current_orders, shop.current_lines, shop.current_customers)
+
+
+def product_costing(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Product names from brand and model, and cost prices."""
+    shop = Shop(spark, raw_root)
+    return rules.product_costing(shop.current_products, shop.lookups)
+
+
+def customer_contacts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """E-mail stems and whether stored e-mails follow them."""
+    return rules.customer_contacts(Shop(spark, raw_root).current_customers)
+
+
+def check_constraints(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Violations of every key, unique, not-null, length and foreign-key rule."""
+    shop = Shop(spark, raw_root)
+    return quality.check_constraints(shop.current_customers, shop.current_products,
+                                     shop.current_orders, shop.current_lines,
+                                     distinct_lookups(shop.lookups))

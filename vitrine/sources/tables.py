@@ -55,6 +55,16 @@ class Lakehouse:
                .orderBy(F.desc("version")).select("version", "path").first())
         return (row["version"], row["path"]) if row else None
 
+    def version_before(self, layer: str, name: str, version: int) -> tuple[int, str] | None:
+        """(version, path) of the latest snapshot older than ``version``, or None."""
+        log = self._log(layer, name)
+        if not path_exists(self.spark, log):
+            return None
+        row = (self.spark.read.schema(LOG_SCHEMA).parquet(log)
+               .where(F.col("version") < version)
+               .orderBy(F.desc("version")).select("version", "path").first())
+        return (row["version"], row["path"]) if row else None
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 
