@@ -190,3 +190,78 @@ def reconcile_drift(orders: DataFrame, lines: DataFrame, customers: DataFrame) -
     for c in RECONCILED:
         cols += [f"stored_{c}", f"new_{c}"]
     return stored.join(new, "id").where(differs).select(*cols)
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views under their names.
+def _sql():
+    from vitrine.plans.silver import (CODES_CTE, CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE,
+                                      CURRENT_ORDERS_CTE, CURRENT_PRODUCTS_CTE, with_ctes)
+    pricing = """
+      CASE WHEN c.estado IN ('SP', 'RJ') THEN 0.00 ELSE 12.50 END AS frete,
+      CASE WHEN {s} > 200.00 THEN round({s} * 0.10, 2) ELSE 0.00 END AS valor_desconto"""
+    price = with_ctes(CURRENT_ORDERS_CTE, CURRENT_CUSTOMERS_CTE, f"""priced AS (
+      SELECT o.id, o.subtotal, c.estado, {pricing.format(s='o.subtotal')}
+      FROM current_orders o LEFT JOIN current_customers c ON c.id = o.id_cliente)""",
+                      select="""SELECT id, subtotal, estado, CAST(frete AS DECIMAL(18,2)) AS frete,
+      CAST(valor_desconto AS DECIMAL(18,2)) AS valor_desconto,
+      CAST(subtotal + frete - valor_desconto AS DECIMAL(18,2)) AS total FROM priced""")
+    address = with_ctes(CURRENT_ORDERS_CTE, CURRENT_CUSTOMERS_CTE, select="""
+SELECT o.id, c.endereco || ', ' || c.bairro || ' - ' || c.cidade || ' - ' || c.estado
+         AS endereco_entrega
+FROM current_orders o LEFT JOIN current_customers c ON c.id = o.id_cliente""")
+    fulfilment = with_ctes(CURRENT_ORDERS_CTE, select="""
+SELECT id, id_status, CASE WHEN id_status IN (3, 4) THEN data_envio END AS data_envio,
+       CASE WHEN id_status = 4 THEN data_entrega END AS data_entrega,
+       CASE WHEN id_status = 4 THEN 1 ELSE 2 END AS id_entregue
+FROM current_orders""")
+    subtotals = with_ctes(CURRENT_LINES_CTE, select="""
+SELECT id, quantidade, preco_unitario,
+       CAST(round(quantidade * preco_unitario, 2) AS DECIMAL(18,2)) AS subtotal,
+       subtotal AS stored_subtotal
+FROM current_lines""")
+    reconciled_cte = f"""reconciled AS (
+  SELECT o.id, o.id_produto,
+         CASE WHEN t.id_pedido IS NULL THEN o.quantidade ELSE CAST(t.qty AS INTEGER) END AS quantidade,
+         CASE WHEN t.id_pedido IS NULL THEN o.subtotal ELSE t.sub END AS subtotal,
+         CASE WHEN t.id_pedido IS NULL THEN o.frete
+              WHEN c.estado IN ('SP', 'RJ') THEN 0.00 ELSE 12.50 END AS frete,
+         CASE WHEN t.id_pedido IS NULL THEN o.valor_desconto
+              WHEN t.sub > 200.00 THEN round(t.sub * 0.10, 2) ELSE 0.00 END AS valor_desconto,
+         o.total AS stored_total, t.id_pedido IS NOT NULL AS has_lines
+  FROM current_orders o
+  LEFT JOIN (SELECT id_pedido, sum(quantidade) AS qty, sum(subtotal) AS sub
+             FROM current_lines GROUP BY id_pedido) t ON t.id_pedido = o.id
+  LEFT JOIN current_customers c ON c.id = o.id_cliente)"""
+    final_cols = """id, id_produto, quantidade, CAST(subtotal AS DECIMAL(18,2)) AS subtotal,
+       CAST(frete AS DECIMAL(18,2)) AS frete, CAST(valor_desconto AS DECIMAL(18,2)) AS valor_desconto,
+       CAST(CASE WHEN has_lines THEN subtotal + frete - valor_desconto ELSE stored_total END
+            AS DECIMAL(18,2)) AS total"""
+    reconcile = with_ctes(CURRENT_ORDERS_CTE, CURRENT_LINES_CTE, CURRENT_CUSTOMERS_CTE,
+                          reconciled_cte, select=f"SELECT {final_cols} FROM reconciled")
+    drift = with_ctes(CURRENT_ORDERS_CTE, CURRENT_LINES_CTE, CURRENT_CUSTOMERS_CTE,
+                      reconciled_cte, f"new AS (SELECT {final_cols} FROM reconciled WHERE has_lines)",
+                      select="""
+SELECT o.id, o.quantidade AS stored_quantidade, n.quantidade AS new_quantidade,
+       o.subtotal AS stored_subtotal, n.subtotal AS new_subtotal,
+       o.frete AS stored_frete, n.frete AS new_frete,
+       o.valor_desconto AS stored_valor_desconto, n.valor_desconto AS new_valor_desconto,
+       o.total AS stored_total, n.total AS new_total
+FROM current_orders o JOIN new n ON n.id = o.id
+WHERE o.quantidade IS DISTINCT FROM n.quantidade OR o.subtotal IS DISTINCT FROM n.subtotal
+   OR o.frete IS DISTINCT FROM n.frete OR o.valor_desconto IS DISTINCT FROM n.valor_desconto
+   OR o.total IS DISTINCT FROM n.total""")
+    costing = with_ctes(CURRENT_PRODUCTS_CTE, CODES_CTE, select="""
+SELECT p.id, m.nome || ' ' || p.modelo AS nome, p.preco, p.margem,
+       CAST(round(p.preco * (1 - CAST(p.margem AS DECIMAL(4,2))), 2) AS DECIMAL(18,2)) AS preco_custo
+FROM current_products p LEFT JOIN codes m ON m.lookup = 'marcas' AND m.id = p.id_marca""")
+    contacts = with_ctes(CURRENT_CUSTOMERS_CTE, select="""
+SELECT id, stem AS email_stem,
+       coalesce(regexp_full_match(email, stem || '[0-9]{4}@[a-z0-9-]+(\\.[a-z0-9-]+)+'), false)
+         AS email_ok
+FROM (SELECT id, email, regexp_replace(lower(nome || sobrenome), '[^a-z0-9]', '', 'g') AS stem
+      FROM current_customers)""")
+    return price, address, fulfilment, subtotals, reconcile, drift, costing, contacts
+
+
+(PRICE_ORDERS_SQL, DELIVERY_ADDRESS_SQL, FULFILMENT_STATE_SQL, ITEM_SUBTOTALS_SQL,
+ RECONCILE_ORDERS_SQL, RECONCILE_DRIFT_SQL, PRODUCT_COSTING_SQL, CUSTOMER_CONTACTS_SQL) = _sql()

@@ -2,15 +2,18 @@
 
 Tables live under one root as ``<root>/<layer>/<name>/``. Plain Parquet has no
 transactions, and overwriting a folder that the same plan is reading fails, so
-a *replace* writes a new version folder (``v000001``, ``v000002``, ...) and
-then appends one row to the table's small version log (``_versions``). Readers
-open the latest logged version, so a reader never sees a half-written
-snapshot and a crashed write leaves the previous version current.
+a *replace* writes a new version folder (``v000000001-<tag>``, ...) and then
+appends one row to the table's small version log (``_versions``). Readers open
+the latest logged version, so a reader never sees a half-written snapshot, a
+crashed write leaves the previous version current, and no folder is ever
+overwritten while someone may be reading it (a rewritten version gets a fresh
+folder and a newer log entry).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +55,8 @@ class Lakehouse:
         if not path_exists(self.spark, log):
             return None
         row = (self.spark.read.schema(LOG_SCHEMA).parquet(log)
-               .orderBy(F.desc("version")).select("version", "path").first())
+               .orderBy(F.desc("version"), F.desc("written_at"))
+               .select("version", "path").first())
         return (row["version"], row["path"]) if row else None
 
     def version_before(self, layer: str, name: str, version: int) -> tuple[int, str] | None:
@@ -62,7 +66,8 @@ class Lakehouse:
             return None
         row = (self.spark.read.schema(LOG_SCHEMA).parquet(log)
                .where(F.col("version") < version)
-               .orderBy(F.desc("version")).select("version", "path").first())
+               .orderBy(F.desc("version"), F.desc("written_at"))
+               .select("version", "path").first())
         return (row["version"], row["path"]) if row else None
 
     def exists(self, layer: str, name: str) -> bool:
@@ -80,13 +85,13 @@ class Lakehouse:
         """Write ``df`` as a new snapshot and log it; returns its folder.
 
         ``version`` names the snapshot explicitly (for example a streaming batch
-        id); rewriting the same version replaces its files, which makes a
-        replayed batch idempotent.
+        id); writing the same version again logs a newer folder for it, which
+        makes a replayed batch idempotent without touching the earlier files.
         """
-        current = self.current_version(layer, name)
         if version is None:
+            current = self.current_version(layer, name)
             version = (current[0] if current else 0) + 1
-        path = f"{self.location(layer, name)}/v{version:09d}"
+        path = f"{self.location(layer, name)}/v{version:09d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("overwrite").parquet(path)
         entry = self.spark.createDataFrame(
             [(version, path, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)

@@ -33,11 +33,19 @@ def stream_source_path(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def raw_stream(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
-    """The raw table as a stream of newly arrived rows, checked against its schema."""
+def raw_stream(spark: SparkSession, raw_root: str, table: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw table as a stream of newly arrived rows, checked against its schema.
+
+    ``max_files_per_trigger`` bounds the files each micro-batch takes, so a
+    large backlog is consumed in several batches of bounded size.
+    """
     path = raw_path(raw_root, table)
     check_schema(spark.read.parquet(path).schema, RAW_SCHEMAS[table], table)
-    return spark.readStream.schema(RAW_SCHEMAS[table]).parquet(stream_source_path(path))
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_source_path(path))
 
 
 def with_ingestion_time(rows: DataFrame) -> DataFrame:
@@ -46,9 +54,10 @@ def with_ingestion_time(rows: DataFrame) -> DataFrame:
 
 
 def start_bronze_ingest(spark: SparkSession, raw_root: str, table: str, bronze_root: str,
-                        checkpoint_root: str, available_now: bool = True) -> StreamingQuery:
+                        checkpoint_root: str, available_now: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the incremental copy of one raw table into ``<bronze_root>/<table>``."""
-    writer = (with_ingestion_time(raw_stream(spark, raw_root, table))
+    writer = (with_ingestion_time(raw_stream(spark, raw_root, table, max_files_per_trigger))
               .writeStream.format("parquet")
               .outputMode("append")
               .option("path", f"{bronze_root}/{table}")
@@ -68,9 +77,11 @@ def register_bronze_table(spark: SparkSession, database: str, table: str, locati
 
 
 def bronze_ingest(spark: SparkSession, raw_root: str, table: str, bronze_root: str,
-                  checkpoint_root: str, database: str = "bronze") -> DataFrame:
+                  checkpoint_root: str, database: str = "bronze",
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Run one incremental ingest to completion and return the bronze table."""
-    query = start_bronze_ingest(spark, raw_root, table, bronze_root, checkpoint_root)
+    query = start_bronze_ingest(spark, raw_root, table, bronze_root, checkpoint_root,
+                                max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     location = f"{bronze_root}/{table}"
     register_bronze_table(spark, database, table, location)

@@ -54,7 +54,7 @@ def apply_order_batch(lake: Lakehouse, batch: DataFrame, batch_id: int,
 def start_order_merge(spark: SparkSession, raw_root: str, lake: Lakehouse, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that keeps ``current.pedidos`` in ``lake`` up to date."""
-    stream = raw_stream(spark, raw_root, "pedidos")
+    stream = raw_stream(spark, raw_root, "pedidos", max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: apply_order_batch(lake, df, batch_id))
               .option("checkpointLocation", checkpoint)
@@ -63,10 +63,12 @@ def start_order_merge(spark: SparkSession, raw_root: str, lake: Lakehouse, check
 
 
 def order_changes_stream_merge(spark: SparkSession, raw_root: str, lake_root: str,
-                               checkpoint: str) -> DataFrame:
+                               checkpoint: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume all order changes that have arrived and return the current-orders snapshot."""
     lake = Lakehouse(spark, lake_root)
-    start_order_merge(spark, raw_root, lake, checkpoint).awaitTermination()
+    start_order_merge(spark, raw_root, lake, checkpoint,
+                      max_files_per_trigger).awaitTermination()
     return lake.read(CURRENT_LAYER, "pedidos")
 
 
@@ -133,9 +135,10 @@ def apply_revenue_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> Non
 
 
 def start_streaming_revenue(spark: SparkSession, raw_root: str, lake: Lakehouse,
-                            checkpoint: str) -> StreamingQuery:
+                            checkpoint: str,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that keeps gold monthly revenue current."""
-    stream = raw_stream(spark, raw_root, "pedidos")
+    stream = raw_stream(spark, raw_root, "pedidos", max_files_per_trigger)
     return (stream.writeStream
             .foreachBatch(lambda df, batch_id: apply_revenue_batch(lake, df, batch_id))
             .option("checkpointLocation", checkpoint)
@@ -144,8 +147,10 @@ def start_streaming_revenue(spark: SparkSession, raw_root: str, lake: Lakehouse,
 
 
 def streaming_monthly_revenue(spark: SparkSession, raw_root: str, lake_root: str,
-                              checkpoint: str) -> DataFrame:
+                              checkpoint: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume all order changes that have arrived and return gold monthly revenue."""
     lake = Lakehouse(spark, lake_root)
-    start_streaming_revenue(spark, raw_root, lake, checkpoint).awaitTermination()
+    start_streaming_revenue(spark, raw_root, lake, checkpoint,
+                            max_files_per_trigger).awaitTermination()
     return lake.read(GOLD_LAYER, "faturamento_mensal_stream").orderBy("mes")
