@@ -11,10 +11,11 @@ return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import quality, rules
 from vitrine.operators.cdc import distinct_lookups
-from vitrine.plans import delivery, gold, refresh, rfv, sales, silver
+from vitrine.plans import delivery, generate, gold, load_run, refresh, rfv, sales, silver
 from vitrine.session import work_dir
 from vitrine.shop import Shop
 from vitrine.sources import codes, jdbc
@@ -384,3 +385,62 @@ def check_constraints(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.check_constraints(shop.current_customers, shop.current_products,
                                      shop.current_orders, shop.current_lines,
                                      distinct_lookups(shop.lookups))
+
+
+# Generation ------------------------------------------------------------------
+# Each generator makes as many new rows as the matching table holds today, so a
+# run's work grows with the data; keys continue after the current maxima.
+
+def _count_and_max(df: DataFrame) -> tuple[int, int]:
+    row = df.agg(F.count_distinct("id"), F.max("id")).first()
+    return row[0], row[1] or 0
+
+
+def generate_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """A new cohort of customers, as many as the shop has, with unique e-mail and CPF."""
+    shop = Shop(spark, raw_root)
+    n, top = _count_and_max(shop.raw.clientes)
+    return generate.generate_customers(spark, n, shop.lookups, first_id=top + 1)
+
+
+def generate_products(spark: SparkSession, raw_root: str) -> DataFrame:
+    """A product catalogue the size of the current one."""
+    shop = Shop(spark, raw_root)
+    n, top = _count_and_max(shop.raw.produtos)
+    return generate.generate_products(spark, n, shop.lookups, first_id=top + 1)
+
+
+def generate_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """As many new orders as the shop has, for its current customers and products."""
+    shop = Shop(spark, raw_root)
+    n, top = _count_and_max(shop.raw.pedidos)
+    return generate.generate_orders(spark, n, shop.current_customers, shop.current_products,
+                                    shop.lookups, _lakehouse(spark, "generate"), first_id=top + 1)
+
+
+def generate_order_items(spark: SparkSession, raw_root: str) -> DataFrame:
+    """As many new order lines as the shop has, attached to its current orders."""
+    shop = Shop(spark, raw_root)
+    n, top = _count_and_max(shop.raw.itenspedido)
+    return generate.generate_order_items(spark, n, shop.current_orders, shop.current_products,
+                                         _lakehouse(spark, "generate"), first_id=top + 1)
+
+
+def shop_load_run(spark: SparkSession, raw_root: str) -> DataFrame:
+    """One loader run on the current state: adds a tenth of each table, reconciles, checks."""
+    shop = Shop(spark, raw_root)
+    lake = _lakehouse(spark, "shop")
+    for name, df in (("clientes", shop.current_customers), ("produtos", shop.current_products),
+                     ("pedidos", shop.current_orders), ("itenspedido", shop.current_lines)):
+        lake.replace(df.drop("change_seq"), load_run.LAYER, name)
+    sizes = {r["t"]: r["n"] for r in
+             shop.current_customers.agg(F.count(F.lit(1)).alias("n")).select(
+                 F.lit("c").alias("t"), "n")
+             .unionByName(shop.current_orders.agg(F.count(F.lit(1)).alias("n"))
+                          .select(F.lit("o").alias("t"), "n"))
+             .unionByName(shop.current_lines.agg(F.count(F.lit(1)).alias("n"))
+                          .select(F.lit("l").alias("t"), "n")).collect()}
+    return load_run.shop_load_run(spark, lake, shop.lookups,
+                                  new_customers=max(1, sizes["c"] // 10), new_products=0,
+                                  new_orders=max(1, sizes["o"] // 10),
+                                  new_lines=max(1, sizes["l"] // 10))

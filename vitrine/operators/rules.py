@@ -72,16 +72,18 @@ def delivery_address(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.select("id", text.alias("endereco_entrega"))
 
 
+def fulfilment_columns(status: Column, envio: Column, entrega: Column) -> list[Column]:
+    """``data_envio``, ``data_entrega`` and ``id_entregue`` consistent with a status."""
+    return [F.when(status.isin(STATUS_SHIPPED, STATUS_DELIVERED), envio).alias("data_envio"),
+            F.when(status == STATUS_DELIVERED, entrega).alias("data_entrega"),
+            F.when(status == STATUS_DELIVERED, F.lit(ENTREGUE_YES))
+            .otherwise(F.lit(ENTREGUE_NO)).alias("id_entregue")]
+
+
 def fulfilment_state(orders: DataFrame) -> DataFrame:
     """Dispatch, delivery and delivered flag made consistent with the status."""
-    status = F.col("id_status")
-    return orders.select(
-        "id", "id_status",
-        F.when(status.isin(STATUS_SHIPPED, STATUS_DELIVERED), F.col("data_envio"))
-        .alias("data_envio"),
-        F.when(status == STATUS_DELIVERED, F.col("data_entrega")).alias("data_entrega"),
-        F.when(status == STATUS_DELIVERED, F.lit(ENTREGUE_YES))
-        .otherwise(F.lit(ENTREGUE_NO)).alias("id_entregue"))
+    return orders.select("id", "id_status", *fulfilment_columns(
+        F.col("id_status"), F.col("data_envio"), F.col("data_entrega")))
 
 
 def line_subtotal(quantidade: Column, preco_unitario: Column) -> Column:
@@ -97,17 +99,25 @@ def item_subtotals(lines: DataFrame) -> DataFrame:
         F.col("subtotal").cast(MONEY).alias("stored_subtotal"))
 
 
+def cost_price(preco: Column, margem: Column) -> Column:
+    """price * (1 - margin), the margin taken to 2 decimals, half up to the cent."""
+    margin = margem.cast("decimal(4,2)")
+    return F.round(preco.cast(MONEY) * (F.lit(Decimal(1)) - margin), 2).cast(MONEY)
+
+
+def product_name(marca: Column, modelo: Column) -> Column:
+    """'{brand} {model}'; NULL when either part is."""
+    return F.concat(marca, F.lit(" "), modelo)
+
+
 def product_costing(products: DataFrame, lookups: DataFrame) -> DataFrame:
     """Product name from brand and model; cost price from price and margin."""
     from vitrine.plans.silver import code_labels
     brands = code_labels(lookups, "marcas", "marca", "id_marca")
-    margin = F.col("margem").cast("decimal(4,2)")
-    cost = F.round(F.col("preco").cast(MONEY) * (F.lit(Decimal(1)) - margin), 2).cast(MONEY)
     return (products.join(brands, "id_marca", "left")
-            .select("id",
-                    F.concat(F.col("marca"), F.lit(" "), F.col("modelo")).alias("nome"),
+            .select("id", product_name(F.col("marca"), F.col("modelo")).alias("nome"),
                     F.col("preco").cast(MONEY).alias("preco"), "margem",
-                    cost.alias("preco_custo")))
+                    cost_price(F.col("preco"), F.col("margem")).alias("preco_custo")))
 
 
 # What follows the stem in a conforming e-mail: four digits, '@', a lower-case domain.
