@@ -11,3 +11,68 @@ def test_rfv_segments_match_reference(spark, small_root, oracle):
 
 def test_rfv_segments_odd(spark, odd_root, oracle):
     oracle(jobs.rfv_segments(spark, odd_root), rfv.RFV_SEGMENTS_SQL, odd_root, ordered=True)
+
+
+import datetime as dt
+from decimal import Decimal
+
+
+def _customers(spark, ids, signup=dt.date(2025, 1, 1)):
+    return spark.createDataFrame(
+        [(i, f"Cliente {i}", f"c{i}@example.com", "Cidade", "SP", "Outro", signup) for i in ids],
+        "id_cliente bigint, nome_completo string, email string, cidade string, estado string, "
+        "genero string, data_cadastro date")
+
+
+def _fact(spark, rows):
+    return spark.createDataFrame(
+        [(k, c, 1, d, 1, Decimal("0.00"), Decimal(t), None, None, "Não Entregue", None, None)
+         for k, (c, d, t) in enumerate(rows, start=1)],
+        "id_pedido bigint, id_cliente bigint, id_produto bigint, data_pedido date, quantidade int, "
+        "frete decimal(18,2), total_pedido decimal(18,2), canal_venda string, status_pedido string, "
+        "status_entrega string, data_entrega date, dias_em_transporte int")
+
+
+def test_rfv_golden_cases(spark):
+    end = dt.date(2026, 6, 30)
+
+    def days(n):
+        return end - dt.timedelta(days=n)
+
+    rows = [
+        (1, days(200), "600.00"),                        # one old order of 500+: Hibernando
+        (2, days(10), "500.00"),                         # one recent order of exactly 500
+        (3, days(75), "3000.00"), (3, days(80), "3000.00"), (3, days(85), "3000.00"),
+        (3, days(86), "1.00"), (3, days(87), "1.00"),    # top spender seen 61-90 days ago
+        *[(4, days(5 + i), "600.00") for i in range(10)],  # champion
+        (5, days(100), "10.00"),                         # one order at R=2: Cliente Regular
+        (6, days(400), "10.00"),                         # outside the range: new customer
+    ]
+    got = {r.id_cliente: r for r in rfv.rfv_table(_customers(spark, range(1, 8)),
+                                                  _fact(spark, rows), "2025-06-30", "2026-06-30")
+           .collect()}
+    assert got[1].segmento_cliente == "😴 Hibernando"
+    assert got[2].segmento_cliente == "📈 Potencial Crescimento"
+    assert got[3].segmento_cliente == "📈 Potencial Crescimento"
+    assert got[4].segmento_cliente == "🏆 Campeões"
+    assert got[4].recomendacao_acao.startswith("Programa de fidelidade VIP")
+    assert got[5].score_recencia == 2 and got[5].segmento_cliente == "📊 Cliente Regular"
+    for c in (6, 7):
+        r = got[c]
+        assert (r.ultima_compra, r.frequencia_compras, r.valor_total_gasto, r.ticket_medio,
+                r.total_itens_comprados) == (None, 0, Decimal("0.00"), None, 0)
+        assert r.segmento_cliente == "🆕 Novo Cliente" and r.score_recencia == 1
+    assert got[1].dias_desde_cadastro == (end - dt.date(2025, 1, 1)).days
+
+
+def test_segment_filter_and_sample(spark, small_root):
+    from vitrine.shop import Shop
+    shop = Shop(spark, small_root)
+    table = rfv.rfv_table(shop.customers, shop.fact)
+    only = rfv.rfv_segments(shop.customers, shop.fact, segment="🆕 Novo Cliente").collect()
+    assert only and all(r.segmento_cliente == "🆕 Novo Cliente" for r in only)
+    assert rfv.rfv_segments(shop.customers, shop.fact, segment="Todos").count() == table.count()
+    s1 = {r.id_cliente for r in rfv.rfv_sample(table, 40, seed=5).collect()}
+    s2 = {r.id_cliente for r in rfv.rfv_sample(table.repartition(7), 40, seed=5).collect()}
+    assert len(s1) == 40 and s1 == s2
+    assert rfv.rfv_sample(table, 10_000, seed=5).count() == table.count()

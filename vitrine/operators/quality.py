@@ -100,3 +100,46 @@ def check_constraints(customers: DataFrame, products: DataFrame, orders: DataFra
     for part in parts[1:]:
         result = result.unionByName(part)
     return result.orderBy(*RESULT_COLUMNS[:3])
+
+
+def _check_constraints_sql() -> str:
+    """Reference SQL (DuckDB) for ``check_constraints`` over the raw tables."""
+    from vitrine.plans.silver import (CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE,
+                                      CURRENT_ORDERS_CTE, CURRENT_PRODUCTS_CTE, with_ctes)
+    source = {"clientes": "current_customers", "produtos": "current_products",
+              "pedidos": "current_orders", "itenspedido": "current_lines", "lookups": "codes"}
+    parts = []
+    for table, view in source.items():
+        for column in model_columns(table):
+            if column not in NULLABLE.get(table, frozenset()):
+                parts.append(f"SELECT '{table}', '{column}', 'not_null', count(*) FILTER "
+                             f"(WHERE {column} IS NULL) FROM {view}")
+        for column, limit in MAX_LENGTH.get(table, {}).items():
+            parts.append(f"SELECT '{table}', '{column}', 'max_length', count(*) FILTER "
+                         f"(WHERE length({column}) > {limit}) FROM {view}")
+        keys = [["lookup", "id"] if table == "lookups" else ["id"]]
+        rules_ = ["primary_key"]
+        for cols in UNIQUE.get(table, ()):
+            keys.append(list(cols))
+            rules_.append("unique")
+        for cols, rule in zip(keys, rules_):
+            cl = ", ".join(cols)
+            nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            parts.append(f"SELECT '{table}', '{cl}', '{rule}', coalesce(sum(n) FILTER (WHERE n > 1), 0) "
+                         f"FROM (SELECT count(*) AS n FROM {view} WHERE {nn} GROUP BY {cl})")
+    for (table, column), target in FOREIGN_KEYS.items():
+        if target in CODE_TABLES:
+            keys = f"SELECT id FROM codes WHERE lookup = '{target}'"
+        else:
+            keys = f"SELECT id FROM {source[target]}"
+        parts.append(f"SELECT '{table}', '{column}', 'foreign_key', count(*) FROM {source[table]} "
+                     f"WHERE {column} IS NOT NULL AND {column} NOT IN ({keys})")
+    union = "\nUNION ALL ".join(parts)
+    return with_ctes(CURRENT_CUSTOMERS_CTE, CURRENT_PRODUCTS_CTE, CURRENT_ORDERS_CTE,
+                     CURRENT_LINES_CTE, "codes AS (SELECT DISTINCT lookup, id, nome FROM lookups)",
+                     select=f"SELECT col0 AS table_name, col1 AS column_name, col2 AS rule, "
+                            f"CAST(col3 AS BIGINT) AS violations FROM (\n{union}) "
+                            f"AS t(col0, col1, col2, col3) ORDER BY 1, 2, 3")
+
+
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
