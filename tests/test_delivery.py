@@ -16,6 +16,7 @@ CASES = [
     (jobs.delivery_timeline, delivery.DELIVERY_TIMELINE_SQL, True),
     (jobs.delivery_headline, delivery.DELIVERY_HEADLINE_SQL, True),
     (jobs.top_delivery_states, delivery.TOP_DELIVERY_STATES_SQL, True),
+    (jobs.delivery_time_quantiles, delivery.DELIVERY_TIME_QUANTILES_SQL, True),
 ]
 
 

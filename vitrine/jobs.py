@@ -380,11 +380,24 @@ def customer_contacts(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Violations of every key, unique, not-null, length and foreign-key rule."""
-    shop = Shop(spark, raw_root)
-    return quality.check_constraints(shop.current_customers, shop.current_products,
-                                     shop.current_orders, shop.current_lines,
-                                     distinct_lookups(shop.lookups))
+    """Violations of every key, unique, not-null, length and foreign-key rule.
+
+    The current state is written once first: the checks read each table
+    several times, and folding the change log once per read would repeat the
+    most expensive step.
+    """
+    shop = Shop(spark, raw_root)
+    lake = _lakehouse(spark, "checks")
+    t = lake.replace_many({
+        ("current", "clientes"): shop.current_customers,
+        ("current", "produtos"): shop.current_products,
+        ("current", "pedidos"): shop.current_orders,
+        ("current", "itenspedido"): shop.current_lines,
+        ("current", "lookups"): distinct_lookups(shop.lookups),
+    })
+    return quality.check_constraints(t[("current", "clientes")], t[("current", "produtos")],
+                                     t[("current", "pedidos")], t[("current", "itenspedido")],
+                                     t[("current", "lookups")])
 
 
 # Generation ------------------------------------------------------------------

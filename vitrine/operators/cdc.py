@@ -81,6 +81,9 @@ def current_order_lines(itenspedido: DataFrame) -> DataFrame:
 
 
 def distinct_lookups(lookups: DataFrame) -> DataFrame:
-    """Code-table rows without re-deliveries: one row per (lookup, id)."""
-    return (lookups.groupBy("lookup", "id")
-            .agg(F.first("nome", ignorenulls=True).alias("nome")))
+    """Code-table rows without re-deliveries: one row per (lookup, id).
+
+    Re-delivered rows are identical, so a distinct over the three columns
+    leaves one row per code.
+    """
+    return lookups.select("lookup", "id", "nome").distinct()

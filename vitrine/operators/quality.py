@@ -75,9 +75,12 @@ def foreign_key_rules(tables: dict[str, DataFrame], codes: DataFrame) -> list[Da
             keys = codes.where(F.col("lookup") == target).select(F.col("id").alias("_k"))
         else:
             keys = tables[target].select(F.col("id").alias("_k"))
-        refs = tables[table].select(column).where(F.col(column).isNotNull())
+        # Count references per distinct value first: the anti join then sees one
+        # row per value, however many rows share a hot value.
+        refs = (tables[table].where(F.col(column).isNotNull())
+                .groupBy(column).agg(F.count(F.lit(1)).alias("_n")))
         missing = refs.join(keys, refs[column] == keys["_k"], "left_anti")
-        out.append(_rows(missing.agg(F.count(F.lit(1)).alias("v")), table, column,
+        out.append(_rows(missing.agg(F.sum("_n").alias("v")), table, column,
                          "foreign_key", F.col("v")))
     return out
 

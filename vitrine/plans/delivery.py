@@ -8,6 +8,8 @@ dimension, so the join sees one row per customer.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,20 +153,36 @@ def approx_daily_customers(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 
 def delivery_time_quantiles(fact: DataFrame, customers: DataFrame,
-                            accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of transit days per state, whole history.
-
-    ``percentile_approx`` keeps a mergeable quantile sketch per group, so a
-    state with most of the deliveries is summarised map-side before the
-    shuffle; its rank error is at most ``1 / accuracy`` of the group size.
+                            quantiles=(("mediana", 0.5), ("p90", 0.9))) -> DataFrame:
+    """Median and 90th percentile of transit days per state, whole history.
+
+    Transit days take few distinct values (they are bounded by the date
+    span), so the quantiles are read off exact counts: deliveries are counted
+    per (customer, transit days) map-side, joined to the customer's state,
+    re-counted per (state, transit days), and a cumulative count per state
+    finds the first value whose rank reaches ``ceil(q * n)``. The window runs
+    over one row per distinct transit-day value of a state, never over
+    deliveries, so a state holding most deliveries is no harder than any
+    other; the result is exact, which is within any approximation bound.
     """
     transit = F.col("dias_em_transporte")
-    return (fact.where(transit.isNotNull())
-            .join(customers.select("id_cliente", "estado"), "id_cliente")
-            .groupBy("estado")
-            .agg(F.count(F.lit(1)).alias("entregas"),
-                 F.percentile_approx(transit, 0.5, accuracy).alias("mediana"),
-                 F.percentile_approx(transit, 0.9, accuracy).alias("p90"))
+    per_customer = (fact.where(transit.isNotNull())
+                    .groupBy("id_cliente", "dias_em_transporte")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    per_value = (per_customer.join(customers.select("id_cliente", "estado"), "id_cliente")
+                 .groupBy("estado", "dias_em_transporte").agg(F.sum("n").alias("n")))
+    by_state = Window.partitionBy("estado")
+    running = Window.partitionBy("estado").orderBy("dias_em_transporte") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_value.select("estado", "dias_em_transporte",
+                              F.sum("n").over(running).alias("upto"),
+                              F.sum("n").over(by_state).alias("entregas"))
+    # The rank is computed in decimal so 0.9 * 70 is 63, not 63.00000000000001.
+    picks = [F.min(F.when(F.col("upto") >= F.ceil(F.col("entregas") * F.lit(Decimal(str(q)))),
+                          F.col("dias_em_transporte"))).alias(name)
+             for name, q in quantiles]
+    return (ranked.groupBy("estado")
+            .agg(F.first("entregas").cast("bigint").alias("entregas"), *picks)
             .orderBy(F.desc("entregas"), F.asc_nulls_last("estado")))
 
 
@@ -210,3 +228,16 @@ SELECT c.estado, count(*) AS total_entregas, avg(f.dias_em_transporte) AS tempo_
 FROM fact f JOIN dim_customer c ON c.id_cliente = f.id_cliente
 WHERE f.{_RANGE} AND f.data_entrega IS NOT NULL
 GROUP BY c.estado ORDER BY total_entregas DESC, estado NULLS LAST LIMIT 10""")
+
+DELIVERY_TIME_QUANTILES_SQL = with_ctes(*FACT_CUSTOMER_CTES, """per_value AS (
+  SELECT c.estado, f.dias_em_transporte AS d, count(*) AS n
+  FROM fact f JOIN dim_customer c ON c.id_cliente = f.id_cliente
+  WHERE f.dias_em_transporte IS NOT NULL GROUP BY c.estado, f.dias_em_transporte)""",
+    """ranked AS (
+  SELECT estado, d, sum(n) OVER (PARTITION BY estado ORDER BY d) AS upto,
+         sum(n) OVER (PARTITION BY estado) AS total
+  FROM per_value)""", select="""
+SELECT estado, CAST(max(total) AS BIGINT) AS entregas,
+       min(d) FILTER (WHERE upto >= ceil(total * 0.5)) AS mediana,
+       min(d) FILTER (WHERE upto >= ceil(total * 0.9)) AS p90
+FROM ranked GROUP BY estado ORDER BY entregas DESC, estado NULLS LAST""")

@@ -38,16 +38,19 @@ def layer_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> DataFra
     bronze_refresh(spark, raw_root, bronze_root, f"{lake.root}/_checkpoints/bronze",
                    RAW_TABLES).collect()
 
-    current = {}
-    for table in CURRENT_FOLDS:
-        folded = fold_bronze(spark.read.parquet(f"{bronze_root}/{table}"), table)
-        current[table] = lake.replace(folded, "current", table)
-    lookups = lake.replace(cdc.distinct_lookups(spark.read.parquet(f"{bronze_root}/lookups")),
-                           "current", "lookups")
-
-    silver_orders = lake.replace(silver.silver_orders(current["pedidos"]), "silver", "pedidos")
-    lake.replace(silver.dim_customer(current["clientes"], lookups), "silver", "dim_cliente")
-    lake.replace(silver.dim_product(current["produtos"], lookups), "silver", "dim_produto")
-    lake.replace(silver.fact_order(current["pedidos"], lookups), "silver", "fact_pedido")
-    return lake.replace(gold.monthly_revenue(silver_orders), "gold", "faturamento_mensal") \
-        .orderBy("mes")
+    written = lake.replace_many({
+        **{("current", t): fold_bronze(spark.read.parquet(f"{bronze_root}/{t}"), t)
+           for t in CURRENT_FOLDS},
+        ("current", "lookups"): cdc.distinct_lookups(spark.read.parquet(f"{bronze_root}/lookups")),
+    })
+    current = {t: written[("current", t)] for t in CURRENT_FOLDS}
+    lookups = written[("current", "lookups")]
+
+    silver_tables = lake.replace_many({
+        ("silver", "pedidos"): silver.silver_orders(current["pedidos"]),
+        ("silver", "dim_cliente"): silver.dim_customer(current["clientes"], lookups),
+        ("silver", "dim_produto"): silver.dim_product(current["produtos"], lookups),
+        ("silver", "fact_pedido"): silver.fact_order(current["pedidos"], lookups),
+    })
+    monthly = gold.monthly_revenue(silver_tables[("silver", "pedidos")])
+    return lake.replace(monthly, "gold", "faturamento_mensal").orderBy("mes")

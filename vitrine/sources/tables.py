@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,17 @@ class Lakehouse:
         path = self.write_version(df, layer, name)
         return self.spark.read.parquet(path)
 
+    def replace_many(self, frames: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str],
+                                                                              DataFrame]:
+        """Publish several independent tables at once; returns each read back.
+
+        The writes are separate Spark jobs submitted from a thread each, so
+        the scheduler runs them side by side instead of one after another.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            futures = {key: pool.submit(self.replace, df, *key) for key, df in frames.items()}
+            return {key: future.result() for key, future in futures.items()}
+
     def create_if_absent(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Publish ``df`` only when the table has no snapshot yet."""
         if not self.exists(layer, name):
