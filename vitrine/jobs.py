@@ -443,9 +443,9 @@ def shop_load_run(spark: SparkSession, raw_root: str) -> DataFrame:
     """One loader run on the current state: adds a tenth of each table, reconciles, checks."""
     shop = Shop(spark, raw_root)
     lake = _lakehouse(spark, "shop")
-    for name, df in (("clientes", shop.current_customers), ("produtos", shop.current_products),
-                     ("pedidos", shop.current_orders), ("itenspedido", shop.current_lines)):
-        lake.replace(df.drop("change_seq"), load_run.LAYER, name)
+    lake.replace_many({(load_run.LAYER, name): df.drop("change_seq") for name, df in (
+        ("clientes", shop.current_customers), ("produtos", shop.current_products),
+        ("pedidos", shop.current_orders), ("itenspedido", shop.current_lines))})
     sizes = {r["t"]: r["n"] for r in
              shop.current_customers.agg(F.count(F.lit(1)).alias("n")).select(
                  F.lit("c").alias("t"), "n")

@@ -19,11 +19,12 @@ def seed_lookups(lookups: DataFrame, lake: Lakehouse, layer: str = "raw",
     ``(lookup, id, nome)``.
     """
     codes = distinct_lookups(lookups)
+    missing = [t for t in tables
+               if not lake.exists(layer, t) or lake.read(layer, t).isEmpty()]
+    lake.replace_many({(layer, t): codes.where(F.col("lookup") == t).select("id", "nome")
+                       for t in missing})
     result = None
     for table in tables:
-        rows = codes.where(F.col("lookup") == table).select("id", "nome")
-        if not lake.exists(layer, table) or lake.read(layer, table).isEmpty():
-            lake.replace(rows, layer, table)
         back = lake.read(layer, table).select(F.lit(table).alias("lookup"), "id", "nome")
         result = back if result is None else result.unionByName(back)
     return result

@@ -3,11 +3,13 @@
 Tables live under one root as ``<root>/<layer>/<name>/``. Plain Parquet has no
 transactions, and overwriting a folder that the same plan is reading fails, so
 a *replace* writes a new version folder (``v000000001-<tag>``, ...) and then
-appends one row to the table's small version log (``_versions``). Readers open
-the latest logged version, so a reader never sees a half-written snapshot, a
-crashed write leaves the previous version current, and no folder is ever
-overwritten while someone may be reading it (a rewritten version gets a fresh
-folder and a newer log entry).
+appends one row to the table's small version log (``_versions``) naming the
+folders that make up that version. An *append* writes only the new rows to a
+fresh folder and logs a version made of the previous folders plus the new one.
+Readers open the latest logged version, so a reader never sees a half-written
+write, a crashed write leaves the previous version current, and no folder is
+ever overwritten while someone may be reading it (a rewritten version gets a
+fresh folder and a newer log entry).
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
-    T.StructField("path", T.StringType(), False),
+    T.StructField("paths", T.ArrayType(T.StringType(), False), False),
     T.StructField("written_at", T.TimestampType(), False),
 ])
 
@@ -50,26 +52,29 @@ class Lakehouse:
     def _log(self, layer: str, name: str) -> str:
         return f"{self.location(layer, name)}/_versions"
 
-    def current_version(self, layer: str, name: str) -> tuple[int, str] | None:
-        """(version, path) of the latest committed snapshot, or None."""
+    def _latest(self, layer: str, name: str, below: int | None = None):
         log = self._log(layer, name)
         if not path_exists(self.spark, log):
             return None
-        row = (self.spark.read.schema(LOG_SCHEMA).parquet(log)
-               .orderBy(F.desc("version"), F.desc("written_at"))
-               .select("version", "path").first())
-        return (row["version"], row["path"]) if row else None
-
-    def version_before(self, layer: str, name: str, version: int) -> tuple[int, str] | None:
-        """(version, path) of the latest snapshot older than ``version``, or None."""
-        log = self._log(layer, name)
-        if not path_exists(self.spark, log):
-            return None
-        row = (self.spark.read.schema(LOG_SCHEMA).parquet(log)
-               .where(F.col("version") < version)
-               .orderBy(F.desc("version"), F.desc("written_at"))
-               .select("version", "path").first())
-        return (row["version"], row["path"]) if row else None
+        entries = self.spark.read.schema(LOG_SCHEMA).parquet(log)
+        if below is not None:
+            entries = entries.where(F.col("version") < below)
+        row = (entries.orderBy(F.desc("version"), F.desc("written_at"))
+               .select("version", "paths").first())
+        return (row["version"], list(row["paths"])) if row else None
+
+    def current_version(self, layer: str, name: str) -> tuple[int, list[str]] | None:
+        """(version, folders) of the latest committed snapshot, or None."""
+        return self._latest(layer, name)
+
+    def version_before(self, layer: str, name: str,
+                       version: int) -> tuple[int, list[str]] | None:
+        """(version, folders) of the latest snapshot older than ``version``, or None."""
+        return self._latest(layer, name, below=version)
+
+    def read_version(self, entry: tuple[int, list[str]]) -> DataFrame:
+        """The rows of one logged version."""
+        return self.spark.read.parquet(*entry[1])
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
@@ -79,7 +84,7 @@ class Lakehouse:
         current = self.current_version(layer, name)
         if current is None:
             raise FileNotFoundError(f"table {layer}.{name} has no snapshot")
-        return self.spark.read.parquet(current[1])
+        return self.read_version(current)
 
     def write_version(self, df: DataFrame, layer: str, name: str,
                       version: int | None = None) -> str:
@@ -92,12 +97,18 @@ class Lakehouse:
         if version is None:
             current = self.current_version(layer, name)
             version = (current[0] if current else 0) + 1
-        path = f"{self.location(layer, name)}/v{version:09d}-{uuid.uuid4().hex[:8]}"
+        path = self._new_folder(layer, name, version)
         df.write.mode("overwrite").parquet(path)
+        self._commit(layer, name, version, [path])
+        return path
+
+    def _new_folder(self, layer: str, name: str, version: int) -> str:
+        return f"{self.location(layer, name)}/v{version:09d}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, layer: str, name: str, version: int, paths: list[str]) -> None:
         entry = self.spark.createDataFrame(
-            [(version, path, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
+            [(version, paths, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log(layer, name))
-        return path
 
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Publish ``df`` as the table's new content and return it read back."""
@@ -122,12 +133,20 @@ class Lakehouse:
         return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Add ``df``'s rows to the table (creating it if needed)."""
+        """Add ``df``'s rows to the table (creating it if needed).
+
+        Only the new rows are written; the new version lists the previous
+        version's folders plus the new one.
+        """
         current = self.current_version(layer, name)
         if current is None:
             return self.replace(df, layer, name)
-        df.write.mode("append").parquet(current[1])
-        return self.spark.read.parquet(current[1])
+        version = current[0] + 1
+        path = self._new_folder(layer, name, version)
+        df.write.mode("overwrite").parquet(path)
+        paths = current[1] + [path]
+        self._commit(layer, name, version, paths)
+        return self.spark.read.parquet(*paths)
 
     def publish(self, df: DataFrame, layer: str, name: str, mode: str = "replace") -> DataFrame:
         """Materialise a result in a layer: ``create`` if absent, ``append`` or ``replace``."""

@@ -40,7 +40,7 @@ def merge_latest(snapshot: DataFrame | None, changes: DataFrame) -> DataFrame:
 
 def _previous(lake: Lakehouse, layer: str, name: str, batch_id: int) -> DataFrame | None:
     prev = lake.version_before(layer, name, batch_id)
-    return lake.spark.read.parquet(prev[1]) if prev else None
+    return lake.read_version(prev) if prev else None
 
 
 def apply_order_batch(lake: Lakehouse, batch: DataFrame, batch_id: int,
