@@ -141,3 +141,18 @@ def test_layer_refresh_rerun_and_new_arrivals(spark, small_root, work):
     direct = gold.monthly_revenue(current_orders(read_raw(spark, root, "pedidos"))
                                   .where(F.col("total") >= 0))
     _same(incremental.drop("ticket_medio"), direct.drop("ticket_medio"))
+
+
+def test_batch_rewrites_only_touched_id_ranges(spark, small_root, work):
+    from vitrine.sources.tables import Lakehouse
+    lake = Lakehouse(spark, work)
+    raw = read_raw(spark, small_root, "pedidos")
+    changes.apply_order_batch(lake, raw, 0, width=100)
+    before = dict(enumerate(lake.current_version("current", "pedidos")[1]))
+    late = raw.where(F.col("id") < 50)
+    changes.apply_order_batch(lake, late, 1, width=100)
+    after = lake.current_version("current", "pedidos")[1]
+    assert len(after) == len(before)
+    changed = [p for p in after if p not in before.values()]
+    assert len(changed) == 1 and changed[0].endswith("bucket=0")
+    _same(lake.read("current", "pedidos"), current_orders(raw))

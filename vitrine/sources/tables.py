@@ -97,15 +97,17 @@ class Lakehouse:
         if version is None:
             current = self.current_version(layer, name)
             version = (current[0] if current else 0) + 1
-        path = self._new_folder(layer, name, version)
+        path = self.new_folder(layer, name, version)
         df.write.mode("overwrite").parquet(path)
-        self._commit(layer, name, version, [path])
+        self.commit(layer, name, version, [path])
         return path
 
-    def _new_folder(self, layer: str, name: str, version: int) -> str:
+    def new_folder(self, layer: str, name: str, version: int) -> str:
+        """A fresh folder for (part of) a new version; nothing is logged yet."""
         return f"{self.location(layer, name)}/v{version:09d}-{uuid.uuid4().hex[:8]}"
 
-    def _commit(self, layer: str, name: str, version: int, paths: list[str]) -> None:
+    def commit(self, layer: str, name: str, version: int, paths: list[str]) -> None:
+        """Log ``version`` as made of the folders ``paths`` (written beforehand)."""
         entry = self.spark.createDataFrame(
             [(version, paths, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log(layer, name))
@@ -142,10 +144,10 @@ class Lakehouse:
         if current is None:
             return self.replace(df, layer, name)
         version = current[0] + 1
-        path = self._new_folder(layer, name, version)
+        path = self.new_folder(layer, name, version)
         df.write.mode("overwrite").parquet(path)
         paths = current[1] + [path]
-        self._commit(layer, name, version, paths)
+        self.commit(layer, name, version, paths)
         return self.spark.read.parquet(*paths)
 
     def publish(self, df: DataFrame, layer: str, name: str, mode: str = "replace") -> DataFrame:

@@ -10,6 +10,13 @@ after the last one.
 
 Ordering comes from ``change_seq`` alone: a late row with a smaller sequence,
 or a re-delivered row, loses to the stored version and changes nothing.
+
+Snapshots keyed by order id are stored in id ranges ("buckets" of
+``BUCKET_WIDTH`` consecutive ids), each in its own folder. A micro-batch reads
+and rewrites only the buckets its changes fall in; the new version's log entry
+lists the untouched buckets' folders unchanged plus the rewritten ones. New
+orders get increasing ids and updates follow soon after insertion, so a batch
+touches few (recent) buckets and its cost follows the batch, not the table.
 """
 
 from __future__ import annotations
@@ -25,6 +32,8 @@ from vitrine.streaming.bronze import raw_stream
 
 CURRENT_LAYER = "current"
 GOLD_LAYER = "gold"
+BUCKET_WIDTH = 1 << 20
+_BUCKET = "bucket"
 
 
 def merge_latest(snapshot: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -43,12 +52,61 @@ def _previous(lake: Lakehouse, layer: str, name: str, batch_id: int) -> DataFram
     return lake.read_version(prev) if prev else None
 
 
+def bucket_of(key: str = "id", width: int = BUCKET_WIDTH):
+    """The id-range bucket of a key column."""
+    return F.floor(F.col(key) / F.lit(width)).cast("bigint")
+
+
+def _bucket_folders(entry) -> dict[int, str]:
+    """Bucket number -> folder of a logged bucketed version."""
+    if entry is None:
+        return {}
+    return {int(path.rsplit(f"/{_BUCKET}=", 1)[1]): path for path in entry[1]}
+
+
+def touched_buckets(changes: DataFrame, width: int = BUCKET_WIDTH) -> list[int]:
+    """The buckets a batch of changes falls in (at most one value per bucket)."""
+    return [r[0] for r in changes.select(bucket_of("id", width)).distinct().collect()]
+
+
+def read_buckets(lake: Lakehouse, layer: str, name: str, version: int,
+                 buckets: list[int]) -> tuple[DataFrame | None, dict[int, str]]:
+    """Rows of the given buckets in the version before ``version``, and its folder map."""
+    folders = _bucket_folders(lake.version_before(layer, name, version))
+    paths = [folders[b] for b in buckets if b in folders]
+    rows = lake.spark.read.parquet(*paths) if paths else None
+    return rows, folders
+
+
+def write_buckets(lake: Lakehouse, layer: str, name: str, version: int, rows: DataFrame,
+                  buckets: list[int], folders: dict[int, str],
+                  width: int = BUCKET_WIDTH) -> None:
+    """Write rewritten buckets and log a version of them plus the untouched ones."""
+    folder = lake.new_folder(layer, name, version)
+    (rows.withColumn(_BUCKET, bucket_of("id", width))
+     .repartition(_BUCKET)
+     .write.mode("overwrite").partitionBy(_BUCKET).parquet(folder))
+    kept = {b: p for b, p in folders.items() if b not in set(buckets)}
+    kept.update({b: f"{folder}/{_BUCKET}={b}" for b in buckets})
+    lake.commit(layer, name, version, [kept[b] for b in sorted(kept)])
+
+
 def apply_order_batch(lake: Lakehouse, batch: DataFrame, batch_id: int,
-                      name: str = "pedidos") -> None:
-    """Fold one micro-batch of order changes into the current-orders snapshot."""
-    changes = current_orders(batch)
-    merged = merge_latest(_previous(lake, CURRENT_LAYER, name, batch_id), changes)
-    lake.write_version(merged, CURRENT_LAYER, name, version=batch_id)
+                      name: str = "pedidos", width: int = BUCKET_WIDTH) -> None:
+    """Fold one micro-batch of order changes into the current-orders snapshot.
+
+    Only the id buckets the batch touches are read and rewritten.
+    """
+    changes = current_orders(batch).persist()
+    try:
+        buckets = touched_buckets(changes, width)
+        if not buckets:
+            return
+        old, folders = read_buckets(lake, CURRENT_LAYER, name, batch_id, buckets)
+        merged = merge_latest(old, changes)
+        write_buckets(lake, CURRENT_LAYER, name, batch_id, merged, buckets, folders, width)
+    finally:
+        changes.unpersist()
 
 
 def start_order_merge(spark: SparkSession, raw_root: str, lake: Lakehouse, checkpoint: str,
@@ -110,28 +168,38 @@ def revenue_deltas(previous: DataFrame | None, batch: DataFrame):
     return winners, added.unionByName(retracted)
 
 
-def apply_revenue_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch into the order state and the gold monthly revenue."""
-    changes = current_orders(batch).select(*STATE_COLUMNS)
-    state = _previous(lake, CURRENT_LAYER, "pedidos_receita", batch_id)
-    winners, deltas = revenue_deltas(state, changes)
-    winners = winners.persist()
-    new_state = winners if state is None else \
-        state.join(winners.select("id"), "id", "left_anti").unionByName(winners)
-    gold = _previous(lake, GOLD_LAYER, "faturamento_mensal_stream", batch_id)
-    base = deltas if gold is None else gold.select(
-        "mes", F.col("qtd_pedidos").alias("d_orders"),
-        F.col("receita_total").cast(REVENUE).alias("d_revenue")).unionByName(deltas)
-    new_gold = (base.groupBy("mes")
-                .agg(F.sum("d_orders").cast("bigint").alias("qtd_pedidos"),
-                     F.sum("d_revenue").cast(REVENUE).alias("receita_total"))
-                .where(F.col("qtd_pedidos") > 0)
-                .select("mes", "qtd_pedidos", "receita_total",
-                        F.try_divide(F.col("receita_total").cast("double"),
-                                     F.col("qtd_pedidos")).alias("ticket_medio")))
-    lake.write_version(new_state, CURRENT_LAYER, "pedidos_receita", version=batch_id)
-    lake.write_version(new_gold, GOLD_LAYER, "faturamento_mensal_stream", version=batch_id)
-    winners.unpersist()
+def apply_revenue_batch(lake: Lakehouse, batch: DataFrame, batch_id: int,
+                        width: int = BUCKET_WIDTH) -> None:
+    """Fold one micro-batch into the order state and the gold monthly revenue.
+
+    The order state (id, sequence, date, total) is bucketed like the current
+    orders, so only the buckets the batch touches are read and rewritten; the
+    gold table holds one row per month and is rewritten whole.
+    """
+    changes = current_orders(batch).select(*STATE_COLUMNS).persist()
+    try:
+        buckets = touched_buckets(changes, width)
+        if not buckets:
+            return
+        state, folders = read_buckets(lake, CURRENT_LAYER, "pedidos_receita", batch_id, buckets)
+        winners, deltas = revenue_deltas(state, changes)
+        gold = _previous(lake, GOLD_LAYER, "faturamento_mensal_stream", batch_id)
+        base = deltas if gold is None else gold.select(
+            "mes", F.col("qtd_pedidos").alias("d_orders"),
+            F.col("receita_total").cast(REVENUE).alias("d_revenue")).unionByName(deltas)
+        new_gold = (base.groupBy("mes")
+                    .agg(F.sum("d_orders").cast("bigint").alias("qtd_pedidos"),
+                         F.sum("d_revenue").cast(REVENUE).alias("receita_total"))
+                    .where(F.col("qtd_pedidos") > 0)
+                    .select("mes", "qtd_pedidos", "receita_total",
+                            F.try_divide(F.col("receita_total").cast("double"),
+                                         F.col("qtd_pedidos")).alias("ticket_medio")))
+        # Gold first: it is computed from the previous state, which stays readable.
+        lake.write_version(new_gold, GOLD_LAYER, "faturamento_mensal_stream", version=batch_id)
+        write_buckets(lake, CURRENT_LAYER, "pedidos_receita", batch_id,
+                      merge_latest(state, winners), buckets, folders, width)
+    finally:
+        changes.unpersist()
 
 
 def start_streaming_revenue(spark: SparkSession, raw_root: str, lake: Lakehouse,
