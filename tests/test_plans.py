@@ -39,3 +39,15 @@ def test_dimension_join_after_pre_aggregation(spark, small_root):
     # The fact is aggregated per customer before it meets the customer dimension.
     join_at = plan.find("Join")
     assert "HashAggregate(keys=[id_cliente" in plan[join_at:]
+
+
+def test_queries_over_published_silver_prune_dates(spark, small_root, tmp_path):
+    from vitrine.plans.refresh import layer_refresh
+    from vitrine.shop import SilverShop
+    layer_refresh(spark, small_root, str(tmp_path)).collect()
+    silver = SilverShop(spark, str(tmp_path))
+    raw = Shop(spark, small_root)
+    daily = sales.daily_sales(silver.fact)
+    assert "PartitionFilters: [isnotnull(data_pedido" in _plan(daily)
+    assert sorted(daily.collect()) == sorted(sales.daily_sales(raw.fact).collect())
+    assert silver.fact.columns == raw.fact.columns

@@ -56,3 +56,29 @@ class Shop:
     @cached_property
     def products(self) -> DataFrame:
         return silver.dim_product(self.current_products, self.lookups)
+
+
+class SilverShop:
+    """The star schema as already published by a layer refresh.
+
+    Offers the same ``fact``, ``customers`` and ``products`` frames as ``Shop``
+    but reads the written silver tables, so date-range queries prune the
+    fact's order-date folders instead of folding the change log again.
+    """
+
+    def __init__(self, spark: SparkSession, lake_root: str):
+        from vitrine.sources.tables import Lakehouse
+        self.spark = spark
+        self.lake = Lakehouse(spark, lake_root)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.lake.read("silver", "fact_pedido")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.lake.read("silver", "dim_cliente")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.lake.read("silver", "dim_produto")

@@ -26,9 +26,14 @@ from pyspark.sql import types as T
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("paths", T.ArrayType(T.StringType(), False), False),
+    T.StructField("columns", T.ArrayType(T.StringType(), False), False),
     T.StructField("written_at", T.TimestampType(), False),
 ])
 
+# Rows per file when a table is written partitioned, so one hot partition
+# value still lands in bounded files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet data set."""
@@ -60,8 +65,8 @@ class Lakehouse:
         if below is not None:
             entries = entries.where(F.col("version") < below)
         row = (entries.orderBy(F.desc("version"), F.desc("written_at"))
-               .select("version", "paths").first())
-        return (row["version"], list(row["paths"])) if row else None
+               .select("version", "paths", "columns").first())
+        return (row["version"], list(row["paths"]), list(row["columns"])) if row else None
 
     def current_version(self, layer: str, name: str) -> tuple[int, list[str]] | None:
         """(version, folders) of the latest committed snapshot, or None."""
@@ -72,9 +77,9 @@ class Lakehouse:
         """(version, folders) of the latest snapshot older than ``version``, or None."""
         return self._latest(layer, name, below=version)
 
-    def read_version(self, entry: tuple[int, list[str]]) -> DataFrame:
-        """The rows of one logged version."""
-        return self.spark.read.parquet(*entry[1])
+    def read_version(self, entry) -> DataFrame:
+        """The rows of one logged version, columns in their written order."""
+        return self.spark.read.parquet(*entry[1]).select(*[F.col(f"`{c}`") for c in entry[2]])
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
@@ -87,45 +92,61 @@ class Lakehouse:
         return self.read_version(current)
 
     def write_version(self, df: DataFrame, layer: str, name: str,
-                      version: int | None = None) -> str:
+                      version: int | None = None,
+                      partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new snapshot and log it; returns its folder.
 
         ``version`` names the snapshot explicitly (for example a streaming batch
         id); writing the same version again logs a newer folder for it, which
         makes a replayed batch idempotent without touching the earlier files.
+        ``partition_by`` lays the snapshot out in folders per value (for
+        example per order date) so filters on those columns prune folders;
+        rows are range-partitioned on those columns first, so a busy value is
+        split over several tasks and files stay bounded.
         """
         if version is None:
             current = self.current_version(layer, name)
             version = (current[0] if current else 0) + 1
         path = self.new_folder(layer, name, version)
-        df.write.mode("overwrite").parquet(path)
-        self.commit(layer, name, version, [path])
+        if partition_by:
+            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            (df.repartitionByRange(parts, *partition_by)
+             .write.mode("overwrite").partitionBy(*partition_by)
+             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
+        else:
+            df.write.mode("overwrite").parquet(path)
+        self.commit(layer, name, version, [path], df.columns)
         return path
 
     def new_folder(self, layer: str, name: str, version: int) -> str:
         """A fresh folder for (part of) a new version; nothing is logged yet."""
         return f"{self.location(layer, name)}/v{version:09d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, layer: str, name: str, version: int, paths: list[str]) -> None:
+    def commit(self, layer: str, name: str, version: int, paths: list[str],
+               columns: list[str]) -> None:
         """Log ``version`` as made of the folders ``paths`` (written beforehand)."""
         entry = self.spark.createDataFrame(
-            [(version, paths, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
+            [(version, paths, list(columns), dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log(layer, name))
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str,
+                partition_by: list[str] | None = None) -> DataFrame:
         """Publish ``df`` as the table's new content and return it read back."""
-        path = self.write_version(df, layer, name)
-        return self.spark.read.parquet(path)
+        path = self.write_version(df, layer, name, partition_by=partition_by)
+        return self.spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
 
-    def replace_many(self, frames: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str],
-                                                                              DataFrame]:
+    def replace_many(self, frames: dict[tuple[str, str], DataFrame],
+                     partition_by: dict[tuple[str, str], list[str]] | None = None
+                     ) -> dict[tuple[str, str], DataFrame]:
         """Publish several independent tables at once; returns each read back.
 
         The writes are separate Spark jobs submitted from a thread each, so
         the scheduler runs them side by side instead of one after another.
         """
+        layouts = partition_by or {}
         with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-            futures = {key: pool.submit(self.replace, df, *key) for key, df in frames.items()}
+            futures = {key: pool.submit(self.replace, df, *key, layouts.get(key))
+                       for key, df in frames.items()}
             return {key: future.result() for key, future in futures.items()}
 
     def create_if_absent(self, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -145,10 +166,10 @@ class Lakehouse:
             return self.replace(df, layer, name)
         version = current[0] + 1
         path = self.new_folder(layer, name, version)
-        df.write.mode("overwrite").parquet(path)
+        df.select(*current[2]).write.mode("overwrite").parquet(path)
         paths = current[1] + [path]
-        self.commit(layer, name, version, paths)
-        return self.spark.read.parquet(*paths)
+        self.commit(layer, name, version, paths, current[2])
+        return self.read_version((version, paths, current[2]))
 
     def publish(self, df: DataFrame, layer: str, name: str, mode: str = "replace") -> DataFrame:
         """Materialise a result in a layer: ``create`` if absent, ``append`` or ``replace``."""

@@ -88,7 +88,7 @@ def write_buckets(lake: Lakehouse, layer: str, name: str, version: int, rows: Da
      .write.mode("overwrite").partitionBy(_BUCKET).parquet(folder))
     kept = {b: p for b, p in folders.items() if b not in set(buckets)}
     kept.update({b: f"{folder}/{_BUCKET}={b}" for b in buckets})
-    lake.commit(layer, name, version, [kept[b] for b in sorted(kept)])
+    lake.commit(layer, name, version, [kept[b] for b in sorted(kept)], rows.columns)
 
 
 def apply_order_batch(lake: Lakehouse, batch: DataFrame, batch_id: int,
