@@ -1,7 +1,5 @@
 """Constraint checks, code-table seeding, JDBC round trip and the raw schema check."""
 
-import os
-import tempfile
 import uuid
 
 import duckdb

@@ -101,8 +101,8 @@ class Lakehouse:
         makes a replayed batch idempotent without touching the earlier files.
         ``partition_by`` lays the snapshot out in folders per value (for
         example per order date) so filters on those columns prune folders;
-        rows are range-partitioned on those columns first, so a busy value is
-        split over several tasks and files stay bounded.
+        rows are range-partitioned on those columns plus a row hash first, so a
+        busy value is split over several tasks and files stay bounded.
         """
         if version is None:
             current = self.current_version(layer, name)
@@ -110,7 +110,10 @@ class Lakehouse:
         path = self.new_folder(layer, name, version)
         if partition_by:
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            (df.repartitionByRange(parts, *partition_by)
+            # A row hash after the partition columns lets the range bounds split
+            # one very busy value over several tasks.
+            spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+            (df.repartitionByRange(parts, *partition_by, spread)
              .write.mode("overwrite").partitionBy(*partition_by)
              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
         else:
