@@ -84,6 +84,7 @@ def distinct_lookups(lookups: DataFrame) -> DataFrame:
     """Code-table rows without re-deliveries: one row per (lookup, id).
 
     Re-delivered rows are identical, so a distinct over the three columns
-    leaves one row per code.
+    leaves one row per code. The code tables are a fixed few dozen rows, so
+    the distinct runs in a single task instead of a shuffle.
     """
-    return lookups.select("lookup", "id", "nome").distinct()
+    return lookups.select("lookup", "id", "nome").coalesce(1).distinct()
