@@ -15,6 +15,7 @@ def _plan(df):
 def test_range_filter_reaches_the_silver_scan(spark, small_root, tmp_path):
     lake = Lakehouse(spark, str(tmp_path))
     fact = lake.replace(Shop(spark, small_root).fact, "silver", "fact_pedido")
+    assert "mes_pedido" not in fact.columns
     plan = _plan(sales.daily_sales(fact))
     assert "PushedFilters: [IsNotNull(data_pedido), GreaterThanOrEqual(data_pedido" in plan
 
@@ -48,6 +49,6 @@ def test_queries_over_published_silver_prune_dates(spark, small_root, tmp_path):
     silver = SilverShop(spark, str(tmp_path))
     raw = Shop(spark, small_root)
     daily = sales.daily_sales(silver.fact)
-    assert "PartitionFilters: [isnotnull(data_pedido" in _plan(daily)
+    assert "PartitionFilters: [isnotnull(mes_pedido" in _plan(daily)
     assert sorted(daily.collect()) == sorted(sales.daily_sales(raw.fact).collect())
-    assert silver.fact.columns == raw.fact.columns
+    assert silver.fact.drop("mes_pedido").columns == raw.fact.columns

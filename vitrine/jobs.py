@@ -58,8 +58,10 @@ def current_order_lines(spark: SparkSession, raw_root: str) -> DataFrame:
 def fact_order(spark: SparkSession, raw_root: str) -> DataFrame:
     """The order fact, published as silver ``fact_pedido`` and read back."""
     shop = Shop(spark, raw_root)
-    return _lakehouse(spark, "silver").replace(shop.fact, "silver", "fact_pedido",
-                                               partition_by=["data_pedido"])
+    published = _lakehouse(spark, "silver").replace(
+        silver.with_order_month(shop.fact), "silver", "fact_pedido",
+        partition_by=[silver.ORDER_MONTH])
+    return published.drop(silver.ORDER_MONTH)
 
 
 def dim_customer(spark: SparkSession, raw_root: str) -> DataFrame:

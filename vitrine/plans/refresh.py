@@ -46,14 +46,15 @@ def layer_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> DataFra
     current = {t: written[("current", t)] for t in CURRENT_FOLDS}
     lookups = written[("current", "lookups")]
 
-    # Orders and the fact are laid out by order date, so date-range queries
-    # over the silver layer prune folders instead of scanning the history.
+    # Orders and the fact are laid out in folders per order month, so
+    # date-range queries over the silver layer skip the months outside it.
     silver_tables = lake.replace_many({
-        ("silver", "pedidos"): silver.silver_orders(current["pedidos"]),
+        ("silver", "pedidos"): silver.with_order_month(silver.silver_orders(current["pedidos"])),
         ("silver", "dim_cliente"): silver.dim_customer(current["clientes"], lookups),
         ("silver", "dim_produto"): silver.dim_product(current["produtos"], lookups),
-        ("silver", "fact_pedido"): silver.fact_order(current["pedidos"], lookups),
-    }, partition_by={("silver", "pedidos"): ["data_pedido"],
-                     ("silver", "fact_pedido"): ["data_pedido"]})
-    monthly = gold.monthly_revenue(silver_tables[("silver", "pedidos")])
+        ("silver", "fact_pedido"): silver.with_order_month(
+            silver.fact_order(current["pedidos"], lookups)),
+    }, partition_by={("silver", "pedidos"): [silver.ORDER_MONTH],
+                     ("silver", "fact_pedido"): [silver.ORDER_MONTH]})
+    monthly = gold.monthly_revenue(silver_tables[("silver", "pedidos")].drop(silver.ORDER_MONTH))
     return lake.replace(monthly, "gold", "faturamento_mensal").orderBy("mes")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.formats import compact_count, currency_br, signed_percent, turnover
 from vitrine.functions.measures import grand_total, mean, percent
 from vitrine.plans.silver import (FACT_CTES, FACT_CUSTOMER_CTES, FACT_PRODUCT_CTES,
-                                  with_ctes)
+                                  ORDER_MONTH, with_ctes)
 
 DEFAULT_START = "2026-04-01"
 DEFAULT_END = "2026-06-30"
@@ -42,8 +42,17 @@ def as_date(value) -> Column:
 
 
 def in_range(fact: DataFrame, start, end) -> DataFrame:
-    """Fact rows with ``data_pedido`` from ``start`` to ``end``, both included."""
-    return fact.where(F.col("data_pedido").between(as_date(start), as_date(end)))
+    """Fact rows with ``data_pedido`` from ``start`` to ``end``, both included.
+
+    A published fact carries its month folder column; the same range is then
+    stated on it too, so Spark skips the months outside the range.
+    """
+    start_d, end_d = as_date(start), as_date(end)
+    rows = fact.where(F.col("data_pedido").between(start_d, end_d))
+    if ORDER_MONTH in fact.columns:
+        rows = rows.where(F.col(ORDER_MONTH).between(F.trunc(start_d, "month"),
+                                                     F.trunc(end_d, "month")))
+    return rows
 
 
 def executive_kpis(fact: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
@@ -65,8 +74,7 @@ def executive_kpis(fact: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
     previous = day.between(prev_start, prev_end)
     delivered = current & (F.col("status_pedido") == "Entregue")
 
-    per_customer = (fact
-                    .where(day.between(F.least(prev_start, start_d), end_d))
+    per_customer = (in_range(fact, F.least(prev_start, start_d), end_d)
                     .groupBy("id_cliente")
                     .agg(F.count_if(current).alias("orders"),
                          F.sum(F.when(current, total)).alias("revenue"),

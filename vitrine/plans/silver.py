@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 from vitrine.model import MONEY
 from vitrine.operators.cdc import distinct_lookups
 
+# Month of the order date: the folder layout of published order tables, so a
+# date-range filter prunes whole months (see ``with_order_month``).
+ORDER_MONTH = "mes_pedido"
 DELIVERED = "Entregue"
 NOT_DELIVERED = "Não Entregue"
 YES_LABEL = "Sim"
 
 
+def with_order_month(orders: DataFrame) -> DataFrame:
+    """Add ``mes_pedido`` (first day of the order's month) as a layout column."""
+    return orders.withColumn(ORDER_MONTH, F.trunc("data_pedido", "month"))
+
+
 def code_labels(lookups: DataFrame, table: str, label: str, key: str) -> DataFrame:
     """The ``(key, label)`` pairs of one code table, re-deliveries removed."""
     return (distinct_lookups(lookups)
