@@ -109,7 +109,7 @@ class Lakehouse:
             version = (current[0] if current else 0) + 1
         path = self.new_folder(layer, name, version)
         if partition_by:
-            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            parts = self._write_tasks()
             # A row hash after the partition columns lets the range bounds split
             # one very busy value over several tasks.
             spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
@@ -121,6 +121,14 @@ class Lakehouse:
         self.commit(layer, name, version, [path], df.columns)
         return path
 
+    def _write_tasks(self) -> int:
+        """Tasks for a partitioned write: the session's shuffle partition count."""
+        setting = self.spark.conf.get("spark.sql.shuffle.partitions", "200")
+        try:
+            return max(1, int(setting))
+        except ValueError:
+            return self.spark.sparkContext.defaultParallelism
+
     def new_folder(self, layer: str, name: str, version: int) -> str:
         """A fresh folder for (part of) a new version; nothing is logged yet."""
         return f"{self.location(layer, name)}/v{version:09d}-{uuid.uuid4().hex[:8]}"
