@@ -17,6 +17,7 @@ CASES = [
     (jobs.delivery_headline, delivery.DELIVERY_HEADLINE_SQL, True),
     (jobs.top_delivery_states, delivery.TOP_DELIVERY_STATES_SQL, True),
     (jobs.delivery_time_quantiles, delivery.DELIVERY_TIME_QUANTILES_SQL, True),
+    (jobs.delivery_state_report, delivery.DELIVERY_STATE_REPORT_SQL, True),
 ]
 
 

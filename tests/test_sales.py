@@ -19,6 +19,8 @@ CASES = [
     (jobs.revenue_moving_avg, sales.REVENUE_MOVING_AVG_SQL, True),
     (jobs.channel_revenue_index, sales.CHANNEL_REVENUE_INDEX_SQL, True),
     (jobs.top_city_state_share, sales.TOP_CITY_STATE_SHARE_SQL, True),
+    (jobs.kpi_report, sales.KPI_REPORT_SQL, False),
+    (jobs.product_leaderboard, sales.PRODUCT_LEADERBOARD_SQL, True),
 ]
 
 

@@ -22,11 +22,6 @@ def mean(c: str | Column) -> Column:
     return F.try_divide(F.sum(x).cast("double"), F.count(x))
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as double, NULL when the denominator is 0."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
 def percent(numerator: Column, denominator: Column) -> Column:
     """``numerator * 100 / denominator`` as double, NULL when the denominator is 0."""
     return F.try_divide(numerator.cast("double") * F.lit(100.0), denominator.cast("double"))

@@ -241,3 +241,16 @@ SELECT estado, CAST(max(total) AS BIGINT) AS entregas,
        min(d) FILTER (WHERE upto >= ceil(total * 0.5)) AS mediana,
        min(d) FILTER (WHERE upto >= ceil(total * 0.9)) AS p90
 FROM ranked GROUP BY estado ORDER BY entregas DESC, estado NULLS LAST""")
+
+DELIVERY_STATE_REPORT_SQL = with_ctes(*FACT_CUSTOMER_CTES, select=f"""
+SELECT estado AS "Estado", total_entregas AS "Entregas",
+       format('{{:.1f}}', tempo_medio) || ' dias' AS "Tempo Médio",
+       format('{{:.1f}}', taxa_rapida) || '%' AS "Entrega Rápida",
+       coalesce('R$ ' || translate(format('{{:,.2f}}', frete_medio), ',.', '.,'), 'R$ 0,00')
+         AS "Frete Médio"
+FROM (SELECT c.estado, count(*) AS total_entregas, avg(f.dias_em_transporte) AS tempo_medio,
+             count(*) FILTER (WHERE f.dias_em_transporte <= 3) * 100.0 / count(*) AS taxa_rapida,
+             avg(CAST(f.frete AS DOUBLE)) AS frete_medio
+      FROM fact f JOIN dim_customer c ON c.id_cliente = f.id_cliente
+      WHERE f.{_RANGE} AND f.data_entrega IS NOT NULL GROUP BY c.estado)
+ORDER BY total_entregas DESC, estado NULLS LAST""")

@@ -399,3 +399,29 @@ FROM (SELECT c.estado, c.cidade, sum(f.total_pedido) AS receita_total
       WHERE f.{_RANGE} GROUP BY c.estado, c.cidade
       ORDER BY receita_total DESC, estado NULLS LAST, cidade NULLS LAST LIMIT 5)
 GROUP BY estado ORDER BY receita DESC, estado NULLS LAST""")
+
+_CURRENCY = "coalesce('R$ ' || translate(format('{{:,.2f}}', CAST({x} AS DOUBLE)), ',.', '.,'), 'R$ 0,00')"
+
+KPI_REPORT_SQL = f"""
+SELECT k.*,
+       k.pedidos_entregues * 100.0 / nullif(k.total_pedidos, 0) AS taxa_entrega,
+       {_CURRENCY.format(x="k.receita_30d")} AS receita_fmt,
+       {_CURRENCY.format(x="k.ticket_medio")} AS ticket_fmt,
+       coalesce(replace(format('{{:+.1f}}', k.variacao_receita), '.', ',') || '%', '0,0%')
+         AS variacao_fmt,
+       CASE WHEN k.total_pedidos IS NULL THEN '0'
+            WHEN k.total_pedidos >= 1000000 THEN format('{{:.1f}}', k.total_pedidos / 1e6) || 'M'
+            WHEN k.total_pedidos >= 1000 THEN format('{{:.1f}}', k.total_pedidos / 1e3) || 'K'
+            ELSE CAST(k.total_pedidos AS VARCHAR) END AS pedidos_fmt
+FROM ({EXECUTIVE_KPIS_SQL}) k"""
+
+PRODUCT_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY receita_total DESC, nome_produto NULLS LAST,
+                                categoria NULLS LAST, marca NULLS LAST, estoque NULLS LAST)
+            AS INTEGER) AS posicao,
+       substr(nome_produto, 1, 30) AS produto,
+       {_CURRENCY.format(x="receita_total")} AS receita,
+       unidades_vendidas AS unidades,
+       format('{{:.2f}}', giro_estoque) || 'x' AS giro
+FROM ({TOP_PRODUCTS_SQL}) t
+ORDER BY posicao LIMIT 10"""
