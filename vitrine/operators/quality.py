@@ -48,61 +48,117 @@ def column_rules(df: DataFrame, table: str) -> DataFrame:
                 F.col("violations").cast("bigint").alias("violations"))
 
 
-def duplicate_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows whose (non-NULL) value of ``columns`` occurs more than once, as a count."""
-    present = df
+def _stacked(df: DataFrame, items: list[tuple[str, str, F.Column]]) -> DataFrame:
+    """One row per input row and item: ``(rule, column_name, value)``, NULL values dropped."""
+    entries = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name"),
+                                 value.alias("value"))
+                        for rule, name, value in items])
+    return (df.select(F.explode(entries).alias("e")).select("e.*")
+            .where(F.col("value").isNotNull()))
+
+
+def _key_value(columns: list[str]) -> F.Column:
+    """A key as text: the value itself, or an unambiguous JSON form for composite keys.
+
+    NULL when any part is NULL, since NULL takes part in no key or unique rule.
+    """
+    if len(columns) == 1:
+        return F.col(columns[0]).cast("string")
+    present = F.lit(True)
     for c in columns:
-        present = present.where(F.col(c).isNotNull())
-    return (present.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("v")))
+        present = present & F.col(c).isNotNull()
+    return F.when(present, F.to_json(F.struct(*[F.col(c) for c in columns])))
 
 
-def key_rules(df: DataFrame, table: str) -> list[DataFrame]:
-    """Primary-key and unique-value violations of one table."""
+def key_rules(df: DataFrame, table: str) -> DataFrame:
+    """Primary-key and unique-value violations of one table, in one grouped count.
+
+    Every key and unique column set is stacked into ``(rule, column_name,
+    value)`` rows and counted together; rows whose value occurs more than once
+    are violations. Partial aggregation absorbs a value shared by many rows.
+    """
     key = ["lookup", "id"] if table == "lookups" else ["id"]
-    out = [_rows(duplicate_rows(df, key), table, ", ".join(key), "primary_key", F.col("v"))]
-    for columns in UNIQUE.get(table, ()):
-        out.append(_rows(duplicate_rows(df, list(columns)), table, ", ".join(columns),
-                         "unique", F.col("v")))
-    return out
+    items = [("primary_key", ", ".join(key), _key_value(key))]
+    items += [("unique", ", ".join(cols), _key_value(list(cols))) for cols in UNIQUE.get(table, ())]
+    counts = (_stacked(df, items).groupBy("rule", "column_name", "value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return (counts.where(F.col("n") > 1).groupBy("rule", "column_name")
+            .agg(F.sum("n").alias("violations"))
+            .select(F.lit(table).alias("table_name"), "column_name", "rule", "violations"))
 
 
 def foreign_key_rules(tables: dict[str, DataFrame], codes: DataFrame) -> list[DataFrame]:
-    """Rows whose non-NULL reference names no row of the referenced table."""
+    """Rows whose non-NULL reference names no row of the referenced table.
+
+    References are counted per distinct value first, so each anti join sees
+    one row per value however many rows share a hot one. All code-table
+    references of a table are stacked and checked with a single anti join
+    against the (broadcast-sized) code rows.
+    """
     out = []
-    for (table, column), target in FOREIGN_KEYS.items():
-        if target in CODE_TABLES:
-            keys = codes.where(F.col("lookup") == target).select(F.col("id").alias("_k"))
-        else:
+    for table in dict.fromkeys(t for t, _ in FOREIGN_KEYS):
+        code_refs = [(target, column) for (t, column), target in FOREIGN_KEYS.items()
+                     if t == table and target in CODE_TABLES]
+        if code_refs:
+            refs = (_stacked(tables[table], [(target, column, F.col(column).cast("int"))
+                                             for target, column in code_refs])
+                    .groupBy("rule", "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+            keys = codes.select(F.col("lookup").alias("_lookup"), F.col("id").alias("_id"))
+            missing = refs.join(keys, (refs["rule"] == keys["_lookup"])
+                                & (refs["value"] == keys["_id"]), "left_anti")
+            out.append(missing.groupBy("column_name").agg(F.sum("n").alias("violations"))
+                       .select(F.lit(table).alias("table_name"), "column_name",
+                               F.lit("foreign_key").alias("rule"), "violations"))
+        for (t, column), target in FOREIGN_KEYS.items():
+            if t != table or target in CODE_TABLES:
+                continue
             keys = tables[target].select(F.col("id").alias("_k"))
-        # Count references per distinct value first: the anti join then sees one
-        # row per value, however many rows share a hot value.
-        refs = (tables[table].where(F.col(column).isNotNull())
-                .groupBy(column).agg(F.count(F.lit(1)).alias("_n")))
-        missing = refs.join(keys, refs[column] == keys["_k"], "left_anti")
-        out.append(_rows(missing.agg(F.sum("_n").alias("v")), table, column,
-                         "foreign_key", F.col("v")))
+            refs = (tables[table].where(F.col(column).isNotNull())
+                    .groupBy(column).agg(F.count(F.lit(1)).alias("_n")))
+            missing = refs.join(keys, refs[column] == keys["_k"], "left_anti")
+            out.append(_rows(missing.agg(F.sum("_n").alias("v")), table, column,
+                             "foreign_key", F.col("v")))
     return out
 
 
+def expected_rules() -> list[tuple[str, str, str]]:
+    """Every (table_name, column_name, rule) the check reports, violations or not."""
+    rules = []
+    for table in ("clientes", "produtos", "pedidos", "itenspedido", "lookups"):
+        rules += [(table, c, "not_null") for c in model_columns(table)
+                  if c not in NULLABLE.get(table, frozenset())]
+        rules += [(table, c, "max_length") for c in MAX_LENGTH.get(table, {})]
+        rules.append((table, "lookup, id" if table == "lookups" else "id", "primary_key"))
+        rules += [(table, ", ".join(cols), "unique") for cols in UNIQUE.get(table, ())]
+    rules += [(table, column, "foreign_key") for (table, column) in FOREIGN_KEYS]
+    return rules
+
+
 def check_constraints(customers: DataFrame, products: DataFrame, orders: DataFrame,
                       lines: DataFrame, codes: DataFrame) -> DataFrame:
     """Every constraint of the source model with its violation count.
 
     ``customers``, ``products``, ``orders`` and ``lines`` are current state;
     ``codes`` is the distinct ``(lookup, id, nome)`` rows of the code tables.
+    Rules without violations are reported with 0.
     """
     tables = {"clientes": customers, "produtos": products, "pedidos": orders,
               "itenspedido": lines, "lookups": codes}
     parts: list[DataFrame] = []
     for table, df in tables.items():
         parts.append(column_rules(df, table))
-        parts.extend(key_rules(df, table))
+        parts.append(key_rules(df, table))
     parts.extend(foreign_key_rules(tables, codes))
-    result = parts[0]
+    found = parts[0]
     for part in parts[1:]:
-        result = result.unionByName(part)
-    return result.orderBy(*RESULT_COLUMNS[:3])
+        found = found.unionByName(part)
+    spark = customers.sparkSession
+    every = spark.createDataFrame(expected_rules(), "table_name string, column_name string, "
+                                                    "rule string")
+    return (every.join(found, ["table_name", "column_name", "rule"], "left")
+            .select("table_name", "column_name", "rule",
+                    F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
+            .orderBy(*RESULT_COLUMNS[:3]))
 
 
 def _check_constraints_sql() -> str:
