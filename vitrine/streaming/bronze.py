@@ -68,8 +68,13 @@ def start_bronze_ingest(spark: SparkSession, raw_root: str, table: str, bronze_r
 
 
 def register_bronze_table(spark: SparkSession, database: str, table: str, location: str) -> None:
-    """Expose a bronze folder as a catalog table tagged ``quality = bronze``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    """Expose a bronze folder as a catalog table tagged ``quality = bronze``.
+
+    The database is created next to the bronze folders when it does not exist
+    yet, so registering writes nothing into a default warehouse.
+    """
+    parent = location.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{parent}'")
     props = ", ".join(f"'{k}' = '{v}'" for k, v in BRONZE_PROPERTIES.items())
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     spark.sql(f"CREATE TABLE `{database}`.`{table}` USING parquet LOCATION '{location}' "
