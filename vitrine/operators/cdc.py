@@ -88,3 +88,34 @@ def distinct_lookups(lookups: DataFrame) -> DataFrame:
     the distinct runs in a single task instead of a shuffle.
     """
     return lookups.select("lookup", "id", "nome").coalesce(1).distinct()
+
+
+# Largest code-table row count still treated as a broadcast-sized lookup.
+MAX_CODE_ROWS = 10_000
+
+
+class CodeTables:
+    """The shop's code tables (distinct ``lookups`` rows) with a proven size bound.
+
+    Code labels are joined onto the largest tables (every order gets a
+    channel, status and delivered label). Left to a shuffled join, a code
+    column with five values would hash all orders into five partitions, so the
+    labels are broadcast explicitly, whatever the session's broadcast
+    threshold, once their row count has been checked against
+    ``MAX_CODE_ROWS``; beyond that bound they are joined like any table.
+    """
+
+    def __init__(self, lookups: DataFrame, max_rows: int = MAX_CODE_ROWS):
+        self.rows = distinct_lookups(lookups)
+        self.bounded = self.rows.limit(max_rows + 1).count() <= max_rows
+
+    @classmethod
+    def of(cls, lookups) -> "CodeTables":
+        """``lookups`` itself when already checked, else a checked wrapper of it."""
+        return lookups if isinstance(lookups, CodeTables) else cls(lookups)
+
+    def labels(self, table: str, label: str, key: str) -> DataFrame:
+        """The ``(key, label)`` pairs of one code table."""
+        pairs = (self.rows.where(F.col("lookup") == table)
+                 .select(F.col("id").alias(key), F.col("nome").alias(label)))
+        return F.broadcast(pairs) if self.bounded else pairs

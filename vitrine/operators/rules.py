@@ -110,7 +110,7 @@ def product_name(marca: Column, modelo: Column) -> Column:
     return F.concat(marca, F.lit(" "), modelo)
 
 
-def product_costing(products: DataFrame, lookups: DataFrame) -> DataFrame:
+def product_costing(products: DataFrame, lookups) -> DataFrame:
     """Product name from brand and model; cost price from price and margin."""
     from vitrine.plans.silver import code_labels
     brands = code_labels(lookups, "marcas", "marca", "id_marca")

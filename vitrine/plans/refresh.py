@@ -44,7 +44,7 @@ def layer_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> DataFra
         ("current", "lookups"): cdc.distinct_lookups(spark.read.parquet(f"{bronze_root}/lookups")),
     })
     current = {t: written[("current", t)] for t in CURRENT_FOLDS}
-    lookups = written[("current", "lookups")]
+    lookups = cdc.CodeTables(written[("current", "lookups")])
 
     # Orders and the fact are laid out in folders per order month, so
     # date-range queries over the silver layer skip the months outside it.

@@ -2,10 +2,11 @@
 
 All sales, customer and delivery analytics read these frames. They are plain
 projections of the current state (see ``vitrine.operators.cdc``) with code
-labels attached. Code tables are a few dozen rows, so Spark's size-based join
-selection broadcasts them; the customer and product dimensions grow with the
-business and are left to the planner (broadcast while small, shuffled joins
-beyond ``spark.sql.autoBroadcastJoinThreshold``).
+labels attached. Code tables are a few dozen rows; after a row-count check
+they are broadcast explicitly (``operators.cdc.CodeTables``), so a low-
+cardinality code column never becomes a shuffle key. The customer and product
+dimensions grow with the business and are left to the planner (broadcast
+while small, shuffled joins beyond ``spark.sql.autoBroadcastJoinThreshold``).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.model import MONEY
-from vitrine.operators.cdc import distinct_lookups
+from vitrine.operators.cdc import CodeTables
 
 # Month of the order date: the folder layout of published order tables, so a
 # date-range filter prunes whole months (see ``with_order_month``).
@@ -29,11 +30,14 @@ def with_order_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(ORDER_MONTH, F.trunc("data_pedido", "month"))
 
 
-def code_labels(lookups: DataFrame, table: str, label: str, key: str) -> DataFrame:
-    """The ``(key, label)`` pairs of one code table, re-deliveries removed."""
-    return (distinct_lookups(lookups)
-            .where(F.col("lookup") == table)
-            .select(F.col("id").alias(key), F.col("nome").alias(label)))
+def code_labels(lookups, table: str, label: str, key: str) -> DataFrame:
+    """The ``(key, label)`` pairs of one code table, re-deliveries removed.
+
+    ``lookups`` is the raw ``lookups`` frame or an already checked
+    ``CodeTables``; the pairs come back broadcast-hinted when the code tables
+    are within their size bound.
+    """
+    return CodeTables.of(lookups).labels(table, label, key)
 
 
 def silver_orders(orders: DataFrame, bronze_stamp: DataFrame | None = None) -> DataFrame:
@@ -51,8 +55,9 @@ def silver_orders(orders: DataFrame, bronze_stamp: DataFrame | None = None) -> D
                        "ingestion_ts_utc")
 
 
-def dim_customer(customers: DataFrame, lookups: DataFrame) -> DataFrame:
+def dim_customer(customers: DataFrame, lookups) -> DataFrame:
     """Customer dimension: one row per current customer, gender labelled."""
+    lookups = CodeTables.of(lookups)
     genders = code_labels(lookups, "generocliente", "genero", "id_genero")
     return (customers
             .join(genders, "id_genero", "left")
@@ -62,8 +67,9 @@ def dim_customer(customers: DataFrame, lookups: DataFrame) -> DataFrame:
                     "email", "cidade", "estado", "genero", "data_cadastro"))
 
 
-def dim_product(products: DataFrame, lookups: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame, lookups) -> DataFrame:
     """Product dimension: one row per current product, category and brand labelled."""
+    lookups = CodeTables.of(lookups)
     categories = code_labels(lookups, "categorias", "categoria", "id_categoria")
     brands = code_labels(lookups, "marcas", "marca", "id_marca")
     return (products
@@ -73,7 +79,7 @@ def dim_product(products: DataFrame, lookups: DataFrame) -> DataFrame:
                     "categoria", "marca", "estoque"))
 
 
-def fact_order(orders: DataFrame, lookups: DataFrame) -> DataFrame:
+def fact_order(orders: DataFrame, lookups) -> DataFrame:
     """Order fact: one row per current order with ``total >= 0``.
 
     Labels channel and status, derives ``status_entrega`` from the delivered
@@ -81,6 +87,7 @@ def fact_order(orders: DataFrame, lookups: DataFrame) -> DataFrame:
     stored delivery precedes dispatch, NULL while either date is missing).
     Orders whose customer or product is unknown stay.
     """
+    lookups = CodeTables.of(lookups)
     channels = code_labels(lookups, "canalvenda", "canal_venda", "id_canalvenda")
     statuses = code_labels(lookups, "status", "status_pedido", "id_status")
     delivered = code_labels(lookups, "entregue", "entregue_label", "id_entregue")

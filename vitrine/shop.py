@@ -29,6 +29,11 @@ class Shop:
     def lookups(self) -> DataFrame:
         return self.raw.lookups
 
+    @cached_property
+    def codes(self) -> cdc.CodeTables:
+        """The code tables, size-checked once for all the joins of this shop."""
+        return cdc.CodeTables(self.lookups)
+
     @cached_property
     def current_orders(self) -> DataFrame:
         return cdc.current_orders(self.raw.pedidos)
@@ -47,15 +52,15 @@ class Shop:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return silver.fact_order(self.current_orders, self.lookups)
+        return silver.fact_order(self.current_orders, self.codes)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return silver.dim_customer(self.current_customers, self.lookups)
+        return silver.dim_customer(self.current_customers, self.codes)
 
     @cached_property
     def products(self) -> DataFrame:
-        return silver.dim_product(self.current_products, self.lookups)
+        return silver.dim_product(self.current_products, self.codes)
 
 
 class SilverShop:
