@@ -52,3 +52,16 @@ def test_queries_over_published_silver_prune_dates(spark, small_root, tmp_path):
     assert "PartitionFilters: [isnotnull(mes_pedido" in _plan(daily)
     assert sorted(daily.collect()) == sorted(sales.daily_sales(raw.fact).collect())
     assert silver.fact.drop("mes_pedido").columns == raw.fact.columns
+
+
+def test_code_labels_never_shuffle_the_fact(spark, small_root):
+    """Even with size-based broadcasting switched off, code tables stay broadcast."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(Shop(spark, small_root).fact)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    for column in ("id_canalvenda", "id_status", "id_entregue"):
+        assert f"hashpartitioning({column}" not in plan
+    assert plan.count("BroadcastHashJoin") == 3
