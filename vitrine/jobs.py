@@ -446,17 +446,11 @@ def shop_load_run(spark: SparkSession, raw_root: str) -> DataFrame:
     """One loader run on the current state: adds a tenth of each table, reconciles, checks."""
     shop = Shop(spark, raw_root)
     lake = _lakehouse(spark, "shop")
-    lake.replace_many({(load_run.LAYER, name): df.drop("change_seq") for name, df in (
+    loaded = lake.replace_many({(load_run.LAYER, name): df.drop("change_seq") for name, df in (
         ("clientes", shop.current_customers), ("produtos", shop.current_products),
         ("pedidos", shop.current_orders), ("itenspedido", shop.current_lines))})
-    sizes = {r["t"]: r["n"] for r in
-             shop.current_customers.agg(F.count(F.lit(1)).alias("n")).select(
-                 F.lit("c").alias("t"), "n")
-             .unionByName(shop.current_orders.agg(F.count(F.lit(1)).alias("n"))
-                          .select(F.lit("o").alias("t"), "n"))
-             .unionByName(shop.current_lines.agg(F.count(F.lit(1)).alias("n"))
-                          .select(F.lit("l").alias("t"), "n")).collect()}
+    tenth = {name: max(1, loaded[(load_run.LAYER, name)].count() // 10)
+             for name in ("clientes", "pedidos", "itenspedido")}
     return load_run.shop_load_run(spark, lake, shop.lookups,
-                                  new_customers=max(1, sizes["c"] // 10), new_products=0,
-                                  new_orders=max(1, sizes["o"] // 10),
-                                  new_lines=max(1, sizes["l"] // 10))
+                                  new_customers=tenth["clientes"], new_products=0,
+                                  new_orders=tenth["pedidos"], new_lines=tenth["itenspedido"])
