@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.formats import currency_br, days_text, percent_text
 from vitrine.functions.measures import grand_total, mean, percent
 from vitrine.plans.sales import DEFAULT_END, DEFAULT_START, in_range
+from vitrine.session import reusable
 from vitrine.plans.silver import FACT_CTES, FACT_CUSTOMER_CTES, with_ctes
 
 FAST_DAYS = 3
@@ -122,8 +123,8 @@ def delivery_state_report(by_state: DataFrame) -> DataFrame:
 
 def delivery_dashboard(fact: DataFrame, customers: DataFrame, start=DEFAULT_START,
                        end=DEFAULT_END) -> dict[str, DataFrame]:
-    """Every view of the delivery page over one persisted, range-filtered fact."""
-    window = in_range(fact, start, end).persist()
+    """Every view of the delivery page over one materialised, range-filtered fact."""
+    window = reusable(in_range(fact, start, end))
     by_channel = delivery_time_by_channel(window, start, end)
     by_state = delivery_by_state(window, customers, start, end)
     return {

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.formats import compact_count, currency_br, signed_percent, turnover
 from vitrine.functions.measures import grand_total, mean, percent
+from vitrine.session import reusable
 from vitrine.plans.silver import (FACT_CTES, FACT_CUSTOMER_CTES, FACT_PRODUCT_CTES,
                                   ORDER_MONTH, with_ctes)
 
@@ -267,12 +268,11 @@ def sales_dashboard(fact: DataFrame, customers: DataFrame, products: DataFrame,
     """Every view of the sales page over one persisted, range-filtered fact.
 
     The fact is cut to the widest range any view needs (the KPI comparison
-    period reaches ``COMPARISON_SHIFT_DAYS`` back) and persisted once, so the
-    six queries share one scan of it.
+    period reaches ``COMPARISON_SHIFT_DAYS`` back) and materialised once
+    (``session.reusable``), so the six queries share one computation of it.
     """
     start_d = as_date(start)
-    window = fact.where(F.col("data_pedido").between(
-        F.date_sub(start_d, COMPARISON_SHIFT_DAYS), as_date(end))).persist()
+    window = reusable(in_range(fact, F.date_sub(start_d, COMPARISON_SHIFT_DAYS), end))
     kpis = executive_kpis(window, start, end, as_of)
     daily = daily_sales(window, start, end)
     regions = sales_by_region(window, customers, start, end)

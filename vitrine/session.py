@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on; callers may override any of them.
 DEFAULT_CONF = {
@@ -68,3 +68,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     other's output.
     """
     return f"{shared_root(spark)}/vitrine-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` computed once for several consumers, with its lineage cut.
+
+    With a checkpoint folder configured the rows are written there
+    (``checkpoint``), so they survive lost executors and hold no executor
+    memory; without one they are persisted (memory, spilling to disk).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
