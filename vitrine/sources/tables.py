@@ -58,10 +58,10 @@ class Lakehouse:
         return f"{self.location(layer, name)}/_versions"
 
     def _latest(self, layer: str, name: str, below: int | None = None):
-        log = self._log(layer, name)
-        if not path_exists(self.spark, log):
+        try:
+            entries = self.spark.read.schema(LOG_SCHEMA).parquet(self._log(layer, name))
+        except AnalysisException:
             return None
-        entries = self.spark.read.schema(LOG_SCHEMA).parquet(log)
         if below is not None:
             entries = entries.where(F.col("version") < below)
         row = (entries.orderBy(F.desc("version"), F.desc("written_at"))
