@@ -35,15 +35,6 @@ LOG_SCHEMA = T.StructType([
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet data set."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 class Lakehouse:
     """Versioned Parquet tables grouped in layers under ``root``."""
 
