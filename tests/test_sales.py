@@ -20,6 +20,7 @@ CASES = [
     (jobs.channel_revenue_index, sales.CHANNEL_REVENUE_INDEX_SQL, True),
     (jobs.top_city_state_share, sales.TOP_CITY_STATE_SHARE_SQL, True),
     (jobs.kpi_report, sales.KPI_REPORT_SQL, False),
+    (jobs.brand_turnover, sales.BRAND_TURNOVER_SQL, True),
     (jobs.product_leaderboard, sales.PRODUCT_LEADERBOARD_SQL, True),
 ]
 

@@ -158,6 +158,12 @@ def top_products(spark: SparkSession, raw_root: str) -> DataFrame:
     return sales.top_products(shop.fact, shop.products)
 
 
+def brand_turnover(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Units sold against stock per brand and category."""
+    shop = Shop(spark, raw_root)
+    return sales.brand_turnover(shop.fact, shop.products)
+
+
 def channel_performance(spark: SparkSession, raw_root: str) -> DataFrame:
     """Sales and delivery success per channel."""
     return sales.channel_performance(Shop(spark, raw_root).fact)

@@ -198,6 +198,31 @@ def channel_performance(fact: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -
             .orderBy(F.desc("receita_total"), F.asc_nulls_last("canal_venda")))
 
 
+def brand_turnover(fact: DataFrame, products: DataFrame, start=DEFAULT_START,
+                   end=DEFAULT_END) -> DataFrame:
+    """Units sold against stock per brand and category over a date range.
+
+    Every product of the catalogue counts towards its group's stock, sold or
+    not; units and revenue come from the orders in the range (whole order to
+    its header product). ``giro_estoque`` is units over stock, 0 without
+    stock. Sorted by turnover, highest first.
+    """
+    per_product = _per_key(in_range(fact, start, end), "id_produto")
+    catalogue = products.select("id_produto", "marca", "categoria", "estoque")
+    return (catalogue.join(per_product, "id_produto", "left")
+            .groupBy("marca", "categoria")
+            .agg(F.count(F.lit(1)).alias("produtos"),
+                 F.sum("estoque").cast("bigint").alias("estoque_total"),
+                 F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("unidades_vendidas"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("receita_total"))
+            .withColumn("giro_estoque",
+                        F.when(F.col("estoque_total") > 0,
+                               F.col("unidades_vendidas").cast("double") / F.col("estoque_total"))
+                        .otherwise(F.lit(0.0)))
+            .orderBy(F.desc("giro_estoque"), F.asc_nulls_last("marca"),
+                     F.asc_nulls_last("categoria")))
+
+
 # Derived views ---------------------------------------------------------------
 
 def revenue_moving_avg(daily: DataFrame, window_rows: int = 7) -> DataFrame:
@@ -425,3 +450,15 @@ SELECT CAST(row_number() OVER (ORDER BY receita_total DESC, nome_produto NULLS L
        format('{{:.2f}}', giro_estoque) || 'x' AS giro
 FROM ({TOP_PRODUCTS_SQL}) t
 ORDER BY posicao LIMIT 10"""
+
+BRAND_TURNOVER_SQL = with_ctes(*FACT_PRODUCT_CTES, select=f"""
+SELECT p.marca, p.categoria, count(*) AS produtos, sum(p.estoque) AS estoque_total,
+       coalesce(sum(s.units), 0) AS unidades_vendidas,
+       CAST(coalesce(sum(s.revenue), 0) AS DECIMAL(28,2)) AS receita_total,
+       CASE WHEN sum(p.estoque) > 0 THEN coalesce(sum(s.units), 0) / sum(p.estoque)
+            ELSE 0 END AS giro_estoque
+FROM dim_product p
+LEFT JOIN (SELECT id_produto, sum(quantidade) AS units, sum(total_pedido) AS revenue
+           FROM fact WHERE {_RANGE} GROUP BY id_produto) s ON s.id_produto = p.id_produto
+GROUP BY p.marca, p.categoria
+ORDER BY giro_estoque DESC, marca NULLS LAST, categoria NULLS LAST""")
