@@ -3,9 +3,10 @@
 The source database rejected bad rows at insert time; the replicated data is
 not checked, so this job reports ``(table_name, column_name, rule,
 violations)`` for every rule, zero counts included. Per table, all not-null
-and length rules share one aggregation pass; each key or unique rule is one
-grouped count (partial aggregation absorbs hot values); each foreign key is
-one anti join against the referenced keys.
+and length rules share one aggregation pass, all key and unique rules share
+one grouped count (partial aggregation absorbs hot values), and all
+code-table references share one anti join; each reference to another entity
+table is one anti join of its distinct values against the parent keys.
 """
 
 from __future__ import annotations
