@@ -149,20 +149,21 @@ def line_totals(lines: DataFrame) -> DataFrame:
                  F.sum(F.col("subtotal").cast(MONEY)).cast(MONEY).alias("_subtotal")))
 
 
-def reconcile_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders with quantity, subtotal, freight, discount and total re-derived from lines.
+RECONCILED = ("quantidade", "subtotal", "frete", "valor_desconto", "total")
 
-    Orders with at least one line get the sums of their lines and the pricing
-    rule; orders without lines keep all five values as stored. Every other
-    column passes through unchanged, so the result has the orders' schema.
-    Lines that name no order are ignored. Re-applying it changes nothing.
+
+def _with_line_values(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders plus ``_has_lines`` and ``_new_<column>`` for the five reconciled columns.
+
+    One pass: the line totals (aggregated per order) and the customer's state
+    are joined onto the orders; the order side keeps its partitioning by id,
+    so the line-total join adds no shuffle of the orders.
     """
     totals = line_totals(lines)
     joined = (orders
               .join(totals, orders["id"] == F.col("_oid"), "left")
               .join(_customer_state(customers).withColumnRenamed("estado", "_estado"),
                     F.col("id_cliente") == F.col("_cid"), "left"))
-    has_lines = F.col("_oid").isNotNull()
     subtotal = F.col("_subtotal")
     frete = freight(F.col("_estado"))
     desconto = discount(subtotal)
@@ -173,33 +174,42 @@ def reconcile_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame)
         "valor_desconto": desconto,
         "total": order_total(subtotal, frete, desconto),
     }
-    return joined.select(*[
-        (F.when(has_lines, new[c]).otherwise(F.col(c)).cast(orders.schema[c].dataType).alias(c)
-         if c in new else F.col(c))
-        for c in orders.columns])
+    return joined.select(
+        *orders.columns, F.col("_oid").isNotNull().alias("_has_lines"),
+        *[new[c].cast(orders.schema[c].dataType).alias(f"_new_{c}") for c in RECONCILED])
 
 
-RECONCILED = ("quantidade", "subtotal", "frete", "valor_desconto", "total")
+def reconcile_orders(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with quantity, subtotal, freight, discount and total re-derived from lines.
+
+    Orders with at least one line get the sums of their lines and the pricing
+    rule; orders without lines keep all five values as stored. Every other
+    column passes through unchanged, so the result has the orders' schema.
+    Lines that name no order are ignored. Re-applying it changes nothing.
+    """
+    both = _with_line_values(orders, lines, customers)
+    return both.select(*[
+        F.when(F.col("_has_lines"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+        if c in RECONCILED else F.col(c)
+        for c in orders.columns])
 
 
 def reconcile_drift(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders whose stored amounts differ from what reconciliation gives.
 
-    Only orders with lines can differ (the others are left as stored).
+    Only orders with lines can differ (the others are left as stored); values
+    are compared as ``decimal(18,2)``, a NULL against a value counting as a
+    difference.
     """
-    stored = orders.select("id", *[F.col(c).alias(f"stored_{c}") for c in RECONCILED])
-    totals = line_totals(lines)
-    with_lines = orders.join(totals, orders["id"] == F.col("_oid"), "left_semi")
-    new = reconcile_orders(with_lines, lines, customers) \
-        .select("id", *[F.col(c).alias(f"new_{c}") for c in RECONCILED])
+    both = _with_line_values(orders, lines, customers)
     differs = None
     for c in RECONCILED:
-        cond = ~F.col(f"stored_{c}").eqNullSafe(F.col(f"new_{c}"))
+        cond = ~F.col(c).eqNullSafe(F.col(f"_new_{c}"))
         differs = cond if differs is None else differs | cond
-    cols = ["id"]
+    cols = [F.col("id")]
     for c in RECONCILED:
-        cols += [f"stored_{c}", f"new_{c}"]
-    return stored.join(new, "id").where(differs).select(*cols)
+        cols += [F.col(c).alias(f"stored_{c}"), F.col(f"_new_{c}").alias(f"new_{c}")]
+    return both.where(F.col("_has_lines") & differs).select(*cols)
 
 
 # Reference SQL (DuckDB) over the raw tables, registered as views under their names.
