@@ -100,10 +100,18 @@ def bronze_refresh(spark: SparkSession, raw_root: str, bronze_root: str, checkpo
     Returns ``(table_name, rows)``: each bronze table's row count after the
     refresh, counted by Spark over the table.
     """
-    queries = [start_bronze_ingest(spark, raw_root, t, bronze_root, checkpoint_root)
-               for t in tables]
-    for query in queries:
-        query.awaitTermination()
+    queries = []
+    try:
+        for t in tables:
+            queries.append(start_bronze_ingest(spark, raw_root, t, bronze_root, checkpoint_root))
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        # A failed table stops the refresh; its siblings are stopped too and
+        # resume from their checkpoints on the next run.
+        for query in queries:
+            if query.isActive:
+                query.stop()
     counts = None
     for t in tables:
         location = f"{bronze_root}/{t}"
