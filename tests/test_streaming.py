@@ -156,3 +156,20 @@ def test_batch_rewrites_only_touched_id_ranges(spark, small_root, work):
     changed = [p for p in after if p not in before.values()]
     assert len(changed) == 1 and changed[0].endswith("bucket=0")
     _same(lake.read("current", "pedidos"), current_orders(raw))
+
+
+def test_bronze_restart_after_stop_is_exactly_once(spark, small_root, work):
+    import time
+    root, parts = _raw_root(small_root, parts=3)
+    for p in parts:
+        _arrive(root, "pedidos", p)
+    args = (spark, root, "pedidos", f"{work}/bronze", f"{work}/ckpt")
+    query = bronze.start_bronze_ingest(*args, available_now=False, max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    first = spark.read.parquet(f"{work}/bronze/pedidos").count()
+    assert 0 < first < read_raw(spark, root, "pedidos").count()
+    resumed = bronze.bronze_ingest(*args)
+    _same(resumed.drop("ingestion_ts_utc"), read_raw(spark, root, "pedidos"))
