@@ -97,3 +97,19 @@ def test_sales_dashboard_runs(spark, small_root):
     out = jobs.sales_dashboard(spark, small_root)
     views = {r.view for r in out.select("view").distinct().collect()}
     assert {"kpis", "daily", "categories", "regions", "products", "channels"} <= views
+
+
+def test_unlimited_shares_sum_to_100(spark, odd_root):
+    from vitrine.plans import delivery, rfv
+    from vitrine.shop import Shop
+    shop = Shop(spark, odd_root)
+    shares = [
+        sales.top_categories(shop.fact, shop.products, limit=1000).agg(F.sum("percentual_receita")),
+        sales.top_city_state_share(sales.sales_by_region(shop.fact, shop.customers), n=10_000)
+        .agg(F.sum("percentual")),
+        delivery.delivery_status_mix(shop.fact).agg(F.sum("percentual")),
+        rfv.rfv_segment_summary(rfv.rfv_table(shop.customers, shop.fact))
+        .agg(F.sum("percentual_clientes")),
+    ]
+    for total in shares:
+        assert total.first()[0] == pytest.approx(100.0)
