@@ -77,7 +77,8 @@ def register_bronze_table(spark: SparkSession, database: str, table: str, locati
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{parent}'")
     props = ", ".join(f"'{k}' = '{v}'" for k, v in BRONZE_PROPERTIES.items())
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-    spark.sql(f"CREATE TABLE `{database}`.`{table}` USING parquet LOCATION '{location}' "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet "
+              f"LOCATION '{location}' "
               f"TBLPROPERTIES ({props})")
 
 
