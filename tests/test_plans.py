@@ -65,3 +65,23 @@ def test_code_labels_never_shuffle_the_fact(spark, small_root):
     for column in ("id_canalvenda", "id_status", "id_entregue"):
         assert f"hashpartitioning({column}" not in plan
     assert plan.count("BroadcastHashJoin") == 3
+
+
+def test_silver_backed_queries_equal_raw_backed(spark, small_root, tmp_path):
+    from vitrine.plans import delivery, rfv
+    from vitrine.plans.refresh import layer_refresh
+    from vitrine.shop import SilverShop
+    layer_refresh(spark, small_root, str(tmp_path)).collect()
+    silver, raw = SilverShop(spark, str(tmp_path)), Shop(spark, small_root)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()),
+                      key=lambda t: tuple((v is None, str(v)) for v in t))
+
+    assert rows(rfv.rfv_table(silver.customers, silver.fact)) == \
+        rows(rfv.rfv_table(raw.customers, raw.fact))
+    assert rows(sales.executive_kpis(silver.fact)) == rows(sales.executive_kpis(raw.fact))
+    assert rows(delivery.delivery_by_state(silver.fact, silver.customers)) == \
+        rows(delivery.delivery_by_state(raw.fact, raw.customers))
+    assert rows(sales.top_products(silver.fact, silver.products)) == \
+        rows(sales.top_products(raw.fact, raw.products))
