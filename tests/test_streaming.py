@@ -78,6 +78,11 @@ def test_bronze_ingest_is_incremental_and_exactly_once(spark, odd_root, work):
     assert props.get("quality") == "bronze"
 
 
+def test_bronze_refresh_matches_reference(spark, small_root, work, oracle):
+    oracle(bronze.bronze_refresh(spark, small_root, f"{work}/bronze", f"{work}/ckpt"),
+           bronze.BRONZE_REFRESH_SQL, small_root)
+
+
 def test_bronze_refresh_counts(spark, small_root, work):
     out = {r.table_name: r.rows for r in
            bronze.bronze_refresh(spark, small_root, f"{work}/bronze", f"{work}/ckpt").collect()}

@@ -121,3 +121,9 @@ def bronze_refresh(spark: SparkSession, raw_root: str, bronze_root: str, checkpo
             .select(F.lit(t).alias("table_name"), "rows")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+# Reference SQL (DuckDB) for ``bronze_refresh`` over the raw tables: after a
+# refresh each bronze table holds every raw row once.
+BRONZE_REFRESH_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_TABLES)
