@@ -135,7 +135,9 @@ class Lakehouse:
                 partition_by: list[str] | None = None) -> DataFrame:
         """Publish ``df`` as the table's new content and return it read back."""
         path = self.write_version(df, layer, name, partition_by=partition_by)
-        return self.spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
+        # The schema is known, so reading back needs no footer inference.
+        return (self.spark.read.schema(df.schema).parquet(path)
+                .select(*[F.col(f"`{c}`") for c in df.columns]))
 
     def replace_many(self, frames: dict[tuple[str, str], DataFrame],
                      partition_by: dict[tuple[str, str], list[str]] | None = None
