@@ -19,30 +19,32 @@ from vitrine.session import reusable
 DIMENSIONS = ("source", "lang", "topic")
 KEEP = 0.6          # expected share of all tokens in the sample
 EVENNESS = 0.8      # targets are the shares now to this power: 1 keeps them, 0 makes all equal
-TOLERANCE = 1e-4    # largest change of a weight, relative to its tokens, at which raking stops
+TOLERANCE = 1e-3    # largest change of a weight, relative to its tokens, at which raking stops
 TURNS = 5           # turns a job
-MOST_JOBS = 12
+MOST_JOBS = 8
 BROADCAST_CELLS = 200_000
 
-# Subject areas, first match wins; texts that match none are "general".
+# Subject areas and what marks them in lower case, first match wins; other texts are "general".
 TOPICS = (
-    ("legal", r"(?i)\b(licen[cs]ed?|copyright|warranty|lizenz|licencia)\b"),
-    ("contact", r"[\w.+-]+@[\w-]+\.\w|\(\d{2,4}\) ?\d{3}"),
-    ("tabular", r"\S \| \S+ \| \S"),
-    ("code", r"[{};]\s*\n|</\w+>"),
+    ("legal", ("license", "licence", "copyright", "warranty", "lizenz", "licencia")),
+    ("contact", ("@", "phone", "tel.")),
+    ("tabular", (" | ", "\t")),
+    ("code", ("</", "{\n", ";\n")),
 )
 
 
 def topic(text: Column) -> Column:
     """The subject area of a text by the rules in ``TOPICS``; null counts as general."""
-    return reduce(lambda rest, rule: F.when(text.rlike(rule[1]), rule[0]).otherwise(rest),
-                  reversed(TOPICS), F.lit("general"))
+    low = F.lower(text)
+    return reduce(lambda rest, rule: F.when(reduce(lambda a, b: a | b, [low.contains(x) for x in rule[1]]), rule[0])
+                  .otherwise(rest), reversed(TOPICS), F.lit("general"))
 
 
 def tokens(text: Column) -> Column:
-    """Number of words of a text, its weight in the mix; null and empty texts weigh 0."""
-    text = F.trim(F.translate(F.coalesce(text, F.lit("")), "\t\n\r", "   "))
-    return F.when(text == "", 0).otherwise(F.size(F.split(text, " "))).cast("bigint")
+    """Number of words parted by spaces, a text's weight in the mix; null and blank texts weigh 0."""
+    text = F.trim(F.coalesce(text, F.lit("")))
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+    return F.when(text == "", 0).otherwise(spaces + 1).cast("bigint")
 
 
 def described(docs: DataFrame) -> DataFrame:
