@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import batches, hashing
+from vitrine.llm import batches, hashing, sharing
 from vitrine.llm.graphs import connected_components
 from vitrine.session import reusable
 
@@ -38,45 +38,17 @@ WORDS = 5
 PERCENT = 75
 POSTINGS_A_BLOCK = 1_000_000
 
-_BLOCKS = "bucket int, keys binary, docs binary, sets binary, sizes binary"
 _DOCS = "doc_id bigint, n_shingles bigint, set_id bigint, shared array<bigint>"
 
 
-def _blocks(bucket: np.ndarray, buckets: int, base: int, **columns: np.ndarray) -> list[dict]:
-    """One row of packed columns a bucket; ``bucket`` says where each value goes."""
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    sorted_columns = {k: v[order] for k, v in columns.items()}
-    return [{"bucket": base + b, **{k: batches.planes(v[lo:hi]) for k, v in sorted_columns.items()}}
-            for b, (lo, hi) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)) if hi > lo]
-
-
 def _post(size: int, buckets: int):
-    """Task that posts shingles by hash, and set sizes by document.
-
-    A shingle that several documents of one block hold is already known to be
-    shared: those postings go straight to their documents, and one posting
-    without a document stands for them, so no shingle's list outgrows the number
-    of blocks.
-    """
-    fields = [("bucket", pa.int32()), *((k, pa.binary()) for k in ("keys", "docs", "sets", "sizes"))]
-
+    """Task that posts shingles by hash, and set sizes by document."""
     def flush(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         docs, sizes = np.array(ids, np.int64), np.array([len(s) for s in sets], np.int64)
         with np.errstate(over="ignore"):
             marks = np.array([hashing.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-        rows = _blocks(docs % buckets, buckets, buckets, docs=docs, sets=marks, sizes=sizes)
-        keys, owners = np.concatenate(sets) >> np.uint64(16), np.repeat(docs, sizes)
-        order = np.argsort(keys, kind="stable")
-        keys, owners = keys[order], owners[order]
-        first = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
-        alone = first & np.r_[first[1:], True][:len(keys)]
-        known = ~alone
-        rows += _blocks(owners[known] % buckets, buckets, buckets, keys=keys[known], docs=owners[known])
-        owners = np.where(alone, owners, -1)[first]
-        keys = keys[first]
-        rows += _blocks((keys % np.uint64(buckets)).astype(np.int64), buckets, 0, keys=keys, docs=owners)
-        return pa.RecordBatch.from_pylist(rows, pa.schema(fields))
+        rows = sharing.rows(docs % buckets, buckets, buckets, docs=docs, sets=marks, sizes=sizes)
+        return sharing.batch(rows + sharing.post(np.concatenate(sets) >> np.uint64(16), np.repeat(docs, sizes), buckets))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sets, count = [], [], 0
@@ -95,23 +67,6 @@ def _post(size: int, buckets: int):
     return run
 
 
-def _return_shared(buckets: int):
-    """Group task: hand shingles that more than one posting has back to their documents."""
-    def run(table: pa.Table) -> pa.Table:
-        bucket = table.column("bucket")[0].as_py()
-        if bucket >= buckets:
-            return table
-        keys = batches.joined(table.column("keys"), np.uint64)
-        docs = batches.joined(table.column("docs"), np.int64)
-        order = np.argsort(keys, kind="stable")
-        keys, docs = keys[order], docs[order]
-        same = keys[1:] == keys[:-1]
-        keep = (np.r_[same, False] | np.r_[False, same]) & (docs >= 0)
-        rows = _blocks(docs[keep] % buckets, buckets, buckets, keys=keys[keep], docs=docs[keep])
-        return pa.Table.from_pylist(rows, table.schema)
-    return run
-
-
 def _gather(percent: int):
     """Group task: each document's set size, and its shared shingles if a partner is possible."""
     def run(table: pa.Table) -> pa.Table:
@@ -144,8 +99,8 @@ def shared_shingles(docs: DataFrame, size: int = WORDS, percent: int = PERCENT)
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (docs.where("doc_id is not null").select("doc_id", "text")
-            .mapInArrow(_post(size, buckets), _BLOCKS)
-            .groupBy("bucket").applyInArrow(_return_shared(buckets), _BLOCKS)
+            .mapInArrow(_post(size, buckets), sharing.BLOCKS)
+            .groupBy("bucket").applyInArrow(sharing.give_back(buckets), sharing.BLOCKS)
             .groupBy("bucket").applyInArrow(_gather(percent), _DOCS))
 
 
