@@ -10,9 +10,10 @@ A document's set is its distinct runs of five words. The join has three parts:
 2. **Heavy-light candidates.** In hash order, two similar sets meet early. Small
    sets are posted under every pair of their first shingles (fixed-size
    subsets); large sets, and the small ones near the boundary, under every
-   single one (inverted lists). The boundary is where the postings and list
+   single one (inverted lists), far enough that similar sets have at least
+   ``COMMON`` lists in common, which a shared passage alone does not give. The boundary is where the postings and list
    scans that the two ways need together are fewest.
-3. **Links.** First each document is compared with the most typical member of
+3. **Links.** First each document is compared with a few typical members of
    its lists only, which joins groups of copies without pairing them off. Then
    every remaining pair of a list whose members are still apart is compared, so
    no link between different groups is lost. All comparisons are exact.
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm import batches, hashing, sharing
@@ -36,6 +37,9 @@ from vitrine.session import reusable
 
 WORDS = 5
 PERCENT = 75
+COMMON = 16  # single first shingles that a pair must have in common
+LEADERS = 16         # typical members of a long list
+FIRST_PARTNERS = 6   # of them that a document is compared with before all that remain apart
 POSTINGS_A_BLOCK = 1_000_000
 
 _DOCS = "doc_id bigint, n_shingles bigint, set_id bigint, shared array<bigint>"
@@ -112,10 +116,10 @@ def cheapest_boundary(sets: DataFrame) -> int:
     scan of its list. Costs are summed by quarter powers of two of the set size,
     so only some two hundred sums reach the driver.
     """
-    singles = sets.select(F.explode(F.expr("slice(shared, 1, slack + 1)")).alias("key"))
+    singles = sets.select(F.explode(F.expr("slice(shared, 1, slack + least)")).alias("key"))
     scan = singles.agg(F.count("*") / F.greatest(F.approx_count_distinct("key"), F.lit(1))).first()[0] or 1.0
     steps = (sets.groupBy(F.floor(F.log2("n_shingles") * 4).alias("step"))
-             .agg(F.sum(F.expr("(slack + 2) * (slack + 1) / 2")), F.sum(F.expr("slack + 1"))).collect())
+             .agg(F.sum(F.expr("(slack + 2) * (slack + 1) / 2")), F.sum(F.expr("slack + least"))).collect())
 
     def cost(boundary: int) -> float:
         return sum(pairs * (step < boundary) + scan * single * (step >= boundary - 2)
@@ -125,15 +129,20 @@ def cheapest_boundary(sets: DataFrame) -> int:
 
 
 def _postings(sets: DataFrame, boundary: int) -> DataFrame:
-    """``(key, doc_id, n_shingles)``: small sets under pairs of first shingles, large ones under singles."""
+    """Small sets under pairs of first shingles, large ones under singles.
+
+    ``weight`` says how much of the common lists that a pair needs, ``least``, a
+    list counts for: one of pairs is enough.
+    """
+    columns = ["doc_id", "n_shingles", "least"]
     first = F.slice("shared", 1, F.col("slack") + 2)
     pairs = F.flatten(F.transform(first, lambda x, i: F.transform(
         F.slice(first, i + 2, F.size(first)), lambda y: F.xxhash64(x, y))))
-    singles = F.slice("shared", 1, F.col("slack") + 1)
+    singles = F.slice("shared", 1, F.col("slack") + F.col("least"))
     return (sets.where(F.col("n_shingles") < boundary)
-            .select(F.explode(pairs).alias("key"), "doc_id", "n_shingles")
+            .select(F.explode(pairs).alias("key"), *columns, F.lit(COMMON).alias("weight"))
             .union(sets.where(F.col("n_shingles") * 100 >= boundary * PERCENT)
-                   .select(F.explode(singles).alias("key"), "doc_id", "n_shingles")))
+                   .select(F.explode(singles).alias("key"), *columns, F.lit(1).alias("weight"))))
 
 
 def _fits(a: str, b: str) -> F.Column:
@@ -150,36 +159,64 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * PERCENT).select("a", "b"))
 
 
-def _typical_pairs(posts: DataFrame) -> DataFrame:
-    """Each document with the most typical member that it meets in most of its lists.
+def _common(rows: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of ``rows`` with enough lists in common, and how many."""
+    return (rows.where(_fits("n_a", "n_b")).groupBy("a", "b")
+            .agg(F.sum("weight").alias("count"), F.min("needed").alias("needed")).where("count >= needed"))
+
 
-    Typical is whose lists are longest on average: the text that others were
-    made from, rather than one of its variants.
+def _first_pairs(posts: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each document of ``posts`` with those leaders of its lists that it has most lists in common with.
+
+    A list has one leader for every eight members, and ``LEADERS`` at most: the
+    one of largest ``order`` among those with the same seat.
     """
-    weight = posts.groupBy("doc_id").agg(F.avg("members").alias("weight"))
-    lead = (posts.join(weight, "doc_id").groupBy("key")
-            .agg(F.max(F.struct("weight", "doc_id", "n_shingles")).alias("lead")))
-    return (posts.join(lead, "key").where("doc_id <> lead.doc_id")
-            .where(_fits("n_shingles", "lead.n_shingles"))
-            .groupBy(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b")).count()
-            .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    seat = F.pmod(F.xxhash64("doc_id"), F.least(F.lit(LEADERS), F.ceil(F.col("members") / 8)))
+    lead = (leaders.groupBy("key", seat.alias("seat"))
+            .agg(F.max(F.struct("order", "doc_id", "n_shingles", "least")).alias("lead")))
+    best = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    rows = posts.join(lead, "key").where("doc_id <> lead.doc_id").select(
+        F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("lead.doc_id").alias("b"),
+        F.col("lead.n_shingles").alias("n_b"), "weight", F.least("least", "lead.least").alias("needed"))
+    return (_common(rows).withColumn("place", F.row_number().over(best))
+            .where(F.col("place") <= FIRST_PARTNERS).select("a", "b"))
 
 
-def _open_pairs(posts: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs that share a list, may be similar by size, and are not yet in one group.
+def _typical_pairs(posts: DataFrame) -> DataFrame:
+    """First pairs with the most typical members: those whose lists have the most members in all."""
+    typical = posts.groupBy("doc_id").agg(F.sum("members").alias("order"))
+    return _first_pairs(posts, posts.join(typical, "doc_id"))
 
-    A list's largest group is set against the rest only, so lists whose members
-    are linked already cost nothing.
-    """
+
+def _mixed(posts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lists whose members are not all in one group yet, with each member's group and the list's largest."""
     posts = (posts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("root", F.coalesce("root", "doc_id")))
     mixed = (posts.groupBy("key", "root").count()
              .groupBy("key").agg(F.count("*").alias("groups"), F.max_by("root", F.struct("count", "root")).alias("main"))
              .where("groups > 1"))
-    posts = posts.join(mixed, "key").select("key", "root", "main", "doc_id", "n_shingles")
-    others = posts.where("root <> main").toDF("key", "root_b", "main_b", "b", "n_b")
-    return (posts.join(others, "key").where("root <> root_b").where(_fits("n_shingles", "n_b"))
-            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
+    return posts.join(mixed, "key")
+
+
+def _joining_pairs(mixed: DataFrame) -> DataFrame:
+    """First pairs of documents outside a list's largest group with some members of it."""
+    order = F.xxhash64("doc_id", F.lit("joining"))
+    return _first_pairs(mixed.where("root <> main"), mixed.where("root = main").withColumn("order", order))
+
+
+def _open_pairs(mixed: DataFrame) -> DataFrame:
+    """All pairs that share enough lists and are not yet in one group.
+
+    A list's largest group is set against the rest only, so what is linked
+    already costs nothing.
+    """
+    one = mixed.select("key", "root", "main", "weight", "least", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"))
+    two = mixed.where("root <> main").select("key", F.col("root").alias("root_b"), F.col("least").alias("least_b"),
+                                             F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))
+    rows = one.join(two, "key").where("root <> root_b and (root = main or a < b)")  # two others meet twice
+    rows = rows.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "n_a", "n_b", "weight",
+                       F.least("least", "least_b").alias("needed"))
+    return _common(rows).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -197,15 +234,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     need = F.ceil(F.col("n_shingles") * PERCENT / 100)
     sets = reusable(docs.where("shared is not null").join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id")
                     .withColumn("slack", (F.size("shared") - need).cast("int"))
-                    .select("doc_id", "n_shingles", "shared", "slack"))
+                    .withColumn("least", F.least(F.lit(COMMON), need).cast("int"))
+                    .select("doc_id", "n_shingles", "shared", "slack", "least"))
     posts = _postings(sets, cheapest_boundary(sets))
     lists = posts.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     posts = reusable(posts.join(lists, "key"))
     links = reusable(_links(_typical_pairs(posts), sets))
     groups = connected_components(links)
-    more = reusable(_links(_open_pairs(posts, groups), sets))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    for pairs in (_joining_pairs, _open_pairs):
+        more = reusable(_links(pairs(_mixed(posts, groups)), sets))
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links)
     return (docs.join(firsts, "set_id", "left").join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("root", F.when(F.col("n_shingles") > 0, F.col("first_id")),
                                                        "doc_id").alias("component_id")))
