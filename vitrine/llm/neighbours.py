@@ -103,6 +103,8 @@ def _probes(candidates: DataFrame, queries: DataFrame, nearest: int) -> int:
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
     true = (candidates.mapInArrow(best, "query bigint, score double, embedding array<double>")
             .withColumn("place", place).where(F.col("place") <= nearest).collect())
+    if not true:
+        return 1
     order = np.argsort(axes(wanted, 1 << 20), axis=2)  # place of every axis for each query
     bucket = axes(np.array([r.embedding for r in true]))[:, :, 0]
     first = order[:, [r.query for r in true]][np.arange(TABLES)[:, None], np.arange(len(true)), bucket].min(axis=0)
