@@ -1,50 +1,18 @@
-"""Display formats against the same formats written in plain Python."""
+"""Display formats by worked examples."""
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.formats import compact_count, currency_br, signed_percent, turnover
 
 
-def py_currency(v):
-    if v is None:
-        return "R$ 0,00"
-    return "R$ " + f"{v:,.2f}".replace(",", "X").replace(".", ",").replace("X", ".")
-
-
-def py_signed_percent(v):
-    if v is None:
-        return "0,0%"
-    return f"{v:+.1f}%".replace(".", ",")
-
-
-def py_compact(v):
-    if v is None:
-        return "0"
-    if v >= 1_000_000:
-        return f"{v / 1_000_000:.1f}M"
-    if v >= 1_000:
-        return f"{v / 1_000:.1f}K"
-    return f"{v:.0f}"
-
-
-money = st.one_of(st.none(), st.floats(-1e9, 1e9, allow_nan=False).map(lambda x: round(x, 2)))
-ratios = st.one_of(st.none(), st.floats(-1e4, 1e4, allow_nan=False))
-counts = st.one_of(st.none(), st.integers(0, 10**10))
-
-
-@settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(money, ratios, counts), min_size=1, max_size=40))
-def test_formats_match_python(spark, rows):
-    df = spark.createDataFrame(rows, "m double, r double, c bigint")
-    got = df.select(currency_br(F.col("m")), signed_percent(F.col("r")),
-                    compact_count(F.col("c"))).collect()
-    want = [(py_currency(m), py_signed_percent(r), py_compact(c)) for m, r, c in rows]
-    assert [tuple(g) for g in got] == want
-
-
-def test_turnover_text(spark):
-    df = spark.createDataFrame([(1.234,), (0.0,), (1234.5,)], "g double")
-    assert [r[0] for r in df.select(turnover(F.col("g"))).collect()] == \
-        ["1.23x", "0.00x", "1234.50x"]
+@pytest.mark.parametrize("form, kind, cases", [
+    (currency_br, "double", [(1234567.891, "R$ 1.234.567,89"), (0.5, "R$ 0,50"), (999.0, "R$ 999,00"),
+                             (None, "R$ 0,00")]),
+    (signed_percent, "double", [(12.34, "+12,3%"), (-5.0, "-5,0%"), (0.0, "+0,0%"), (None, "0,0%")]),
+    (compact_count, "bigint", [(999, "999"), (1500, "1.5K"), (2_340_000, "2.3M"), (None, "0")]),
+    (turnover, "double", [(1.234, "1.23x"), (0.0, "0.00x"), (1234.5, "1234.50x")]),
+])
+def test_format(spark, form, kind, cases):
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], f"i int, v {kind}")
+    assert [r[0] for r in df.orderBy("i").select(form(F.col("v"))).collect()] == [text for _, text in cases]

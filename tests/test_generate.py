@@ -62,3 +62,17 @@ def test_products_and_checks(spark, small_root, tmp_path):
                         - F.col("valor_desconto")).count() == 0
     per_order = lines.groupBy("id_pedido").count()
     assert per_order.count() < 2000
+
+
+def test_draws_reach_past_32_bits(spark):
+    most = 5_000_000_000
+    drawn = spark.range(2000).select(generate.Draws(1, F.col("id")).whole("x", 1, most).alias("x"))
+    assert 2**31 < drawn.agg(F.max("x")).first()[0] <= most
+
+
+def test_states_are_drawn_evenly(spark, small_root):
+    rows = generate.generate_customers(spark, 6000, Shop(spark, small_root).lookups, seed=3)
+    counts = [r["count"] for r in rows.groupBy("estado").count().collect()]
+    assert max(counts) < 1.3 * min(counts)
+    pairs = {(r.estado, r.cidade) for r in rows.select("estado", "cidade").distinct().collect()}
+    assert pairs == set(generate.PLACES)

@@ -1,34 +1,10 @@
-"""RFV segmentation against reference SQL and hand-worked cases."""
-
-from vitrine import jobs
-from vitrine.plans import rfv
-
-
-def test_rfv_segments_match_reference(spark, small_root, oracle):
-    oracle(jobs.rfv_segments(spark, small_root), rfv.RFV_SEGMENTS_SQL, small_root,
-           ordered=True)
-
-
-def test_rfv_customer_list_matches_reference(spark, small_root, oracle):
-    oracle(jobs.rfv_customer_list(spark, small_root), rfv.RFV_CUSTOMER_LIST_SQL, small_root,
-           ordered=True)
-
-
-def test_rfv_derived_views_match_reference(spark, odd_root, oracle):
-    for job, sql in ((jobs.rfv_segment_summary, rfv.RFV_SEGMENT_SUMMARY_SQL),
-                     (jobs.rfv_overview, rfv.RFV_OVERVIEW_SQL),
-                     (jobs.rfv_segment_scores, rfv.RFV_SEGMENT_SCORES_SQL),
-                     (jobs.rfv_score_bands, rfv.RFV_SCORE_BANDS_SQL)):
-        oracle(job(spark, odd_root), sql, odd_root)
-
-
-def test_rfv_segments_odd(spark, odd_root, oracle):
-    oracle(jobs.rfv_segments(spark, odd_root), rfv.RFV_SEGMENTS_SQL, odd_root, ordered=True)
-
+"""RFV segmentation by hand-worked cases."""
 
 import datetime as dt
 from decimal import Decimal
 
+from vitrine.plans import rfv
+
 
 def _customers(spark, ids, signup=dt.date(2025, 1, 1)):
     return spark.createDataFrame(

@@ -92,3 +92,11 @@ def test_fulfilment_keeps_inverted_dates(spark, odd_root):
     out = jobs.fulfilment_state(spark, odd_root)
     bad = out.where((F.col("id_status") != 4) & F.col("data_entrega").isNotNull()).count()
     assert bad == 0
+
+
+def test_email_with_a_line_break_does_not_conform(spark):
+    rows = spark.createDataFrame(
+        [(1, "Ana", "Lima", "analima1234@example.com"), (2, "Ana", "Lima", "analima1234@example.com\n"),
+         (3, "Ana", "Lima", "Analima1234@example.com"), (4, "Ana", "Lima", None)],
+        "id bigint, nome string, sobrenome string, email string")
+    assert [r.email_ok for r in rules.customer_contacts(rows).orderBy("id").collect()] == [True, False, False, False]

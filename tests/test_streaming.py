@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.model import RAW_TABLES
+from vitrine.model import RAW_SCHEMAS, RAW_TABLES
 from vitrine.operators.cdc import current_orders
 from vitrine.plans import gold
 from vitrine.plans.refresh import layer_refresh
@@ -74,10 +74,32 @@ def test_bronze_ingest_is_incremental_and_exactly_once(spark, odd_root, work):
     assert after.where(F.col("ingestion_ts_utc").isNull()).count() == 0
     again = bronze.bronze_ingest(*args)
     assert again.count() == raw.count()
-    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES bronze.pedidos").collect()}
+    props = {r.key: r.value for r in spark.sql(
+        f"SHOW TBLPROPERTIES {bronze.bronze_database(f'{work}/bronze')}.pedidos").collect()}
     assert props.get("quality") == "bronze"
 
 
+def test_bronze_ingest_leaves_other_tables_alone(spark, small_root, work):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bronze LOCATION '{work}/other'")
+    spark.sql("CREATE TABLE bronze.pedidos USING parquet AS SELECT 1 AS mine")
+    try:
+        bronze.bronze_ingest(spark, small_root, "pedidos", f"{work}/bronze", f"{work}/ckpt")
+        with pytest.raises(ValueError, match="another table"):
+            bronze.bronze_ingest(spark, small_root, "pedidos", f"{work}/b", f"{work}/c", database="bronze")
+        assert [r.mine for r in spark.table("bronze.pedidos").collect()] == [1]
+    finally:
+        spark.sql("DROP DATABASE bronze CASCADE")
+
+
+def test_change_streams_over_an_empty_table_are_empty(spark, work):
+    folder = f"{work}/raw/pedidos.parquet"
+    spark.createDataFrame([], RAW_SCHEMAS["pedidos"]).write.parquet(folder)
+    orders = changes.order_changes_stream_merge(spark, f"{work}/raw", f"{work}/lake", f"{work}/c1")
+    assert orders.count() == 0 and "id_cliente" in orders.columns
+    revenue = changes.streaming_monthly_revenue(spark, f"{work}/raw", f"{work}/lake", f"{work}/c2")
+    assert revenue.columns == ["mes", "qtd_pedidos", "receita_total", "ticket_medio"] and revenue.count() == 0
+
+
 def test_bronze_refresh_matches_reference(spark, small_root, work, oracle):
     oracle(bronze.bronze_refresh(spark, small_root, f"{work}/bronze", f"{work}/ckpt"),
            bronze.BRONZE_REFRESH_SQL, small_root)

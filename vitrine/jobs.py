@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import quality, rules
-from vitrine.operators.cdc import distinct_lookups
+from vitrine.operators.cdc import current_rows, distinct_lookups
 from vitrine.plans import delivery, generate, gold, load_run, refresh, rfv, sales, silver
 from vitrine.session import work_dir
 from vitrine.shop import Shop
@@ -32,20 +32,20 @@ def _lakehouse(spark: SparkSession, purpose: str) -> Lakehouse:
 
 def cdc_current_orders(spark: SparkSession, raw_root: str) -> DataFrame:
     """Current orders, written as a new snapshot of the current-orders table."""
-    shop = Shop(spark, raw_root)
-    return _lakehouse(spark, "current").replace(shop.current_orders, "current", "pedidos")
+    rows = current_rows(Shop(spark, raw_root).raw.pedidos, "pedidos", whole=True)
+    return _lakehouse(spark, "current").replace(rows, "current", "pedidos")
 
 
 def cdc_current_customers(spark: SparkSession, raw_root: str) -> DataFrame:
     """Current customers, written as a new snapshot of the current-customers table."""
-    shop = Shop(spark, raw_root)
-    return _lakehouse(spark, "current").replace(shop.current_customers, "current", "clientes")
+    rows = current_rows(Shop(spark, raw_root).raw.clientes, "clientes", whole=True)
+    return _lakehouse(spark, "current").replace(rows, "current", "clientes")
 
 
 def cdc_current_products(spark: SparkSession, raw_root: str) -> DataFrame:
     """Current products, written as a new snapshot of the current-products table."""
-    shop = Shop(spark, raw_root)
-    return _lakehouse(spark, "current").replace(shop.current_products, "current", "produtos")
+    rows = current_rows(Shop(spark, raw_root).raw.produtos, "produtos", whole=True)
+    return _lakehouse(spark, "current").replace(rows, "current", "produtos")
 
 
 def current_order_lines(spark: SparkSession, raw_root: str) -> DataFrame:

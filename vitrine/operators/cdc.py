@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.model import CHANGE_COLUMNS, MONEY, MONEY_COLUMNS
@@ -46,14 +46,26 @@ def to_money(column: str) -> F.Column:
     return F.col(column).cast(MONEY)
 
 
-def current_rows(changes: DataFrame, table: str) -> DataFrame:
+def latest_rows(changes: DataFrame, key: str = "id", seq: str = "change_seq") -> DataFrame:
+    """As ``latest_versions``, for callers that want whole rows with their texts.
+
+    Spark keeps each task's best version of a key before the shuffle, and
+    carries the row once instead of once a column.
+    """
+    newest = Window.partitionBy(key).orderBy(F.desc(seq))
+    return (changes.withColumn("_version", F.row_number().over(newest)).where("_version = 1").drop("_version"))
+
+
+def current_rows(changes: DataFrame, table: str, whole: bool = False) -> DataFrame:
     """Current state of a raw table, money as ``decimal(18,2)``.
 
+    ``whole`` says that the caller wants all columns, texts included.
+
     Keeps the stored column order without ``change_op`` and ``replicated_at``,
     and the ``change_seq`` of the winning version last.
     """
     data_columns = [c for c in changes.columns if c not in CHANGE_COLUMNS]
-    folded = latest_versions(changes, "id", "change_seq", data_columns)
+    folded = latest_rows(changes) if whole else latest_versions(changes, "id", "change_seq", data_columns)
     money = set(MONEY_COLUMNS.get(table, ()))
     return folded.select(
         *[to_money(c).alias(c) if c in money else F.col(c) for c in data_columns],

@@ -121,7 +121,7 @@ def product_costing(products: DataFrame, lookups) -> DataFrame:
 
 
 # What follows the stem in a conforming e-mail: four digits, '@', a lower-case domain.
-EMAIL_SUFFIX_PATTERN = "[0-9]{4}@[a-z0-9-]+(\\.[a-z0-9-]+)+$"
+EMAIL_SUFFIX_PATTERN = r"^[0-9]{4}@[a-z0-9-]+(\.[a-z0-9-]+)+\z"
 
 
 def email_stem(nome: Column, sobrenome: Column) -> Column:
@@ -136,9 +136,8 @@ def customer_contacts(customers: DataFrame) -> DataFrame:
     change of case and no spaces.
     """
     stem = email_stem(F.col("nome"), F.col("sobrenome"))
-    # The stem holds only [a-z0-9], so it is safe to splice into the pattern.
-    pattern = F.concat(F.lit("^"), stem, F.lit(EMAIL_SUFFIX_PATTERN))
-    ok = F.coalesce(F.regexp_like(F.col("email"), pattern), F.lit(False))
+    rest = F.substring(F.col("email"), F.length(stem) + 1, F.length("email"))
+    ok = F.coalesce(F.col("email").startswith(stem) & rest.rlike(EMAIL_SUFFIX_PATTERN), F.lit(False))
     return customers.select("id", stem.alias("email_stem"), ok.alias("email_ok"))
 
 

@@ -88,9 +88,13 @@ class Draws:
 
     def integer(self, field: str, low, high) -> Column:
         """An integer from ``low`` to ``high``, both included (columns or numbers)."""
+        return self.whole(field, low, high).cast("int")
+
+    def whole(self, field: str, low, high) -> Column:
+        """As ``integer``, for numbers that may exceed 32 bits."""
         lo = low if isinstance(low, Column) else F.lit(low)
         hi = high if isinstance(high, Column) else F.lit(high)
-        return (lo + F.floor(self.uniform(field) * (hi - lo + 1))).cast("int")
+        return (lo + F.floor(self.uniform(field) * (hi - lo + 1))).cast("bigint")
 
     def digits(self, field: str, count: int) -> Column:
         """A string of ``count`` decimal digits."""
@@ -132,7 +136,7 @@ def cpf_from_key(key: Column) -> Column:
     The nine base digits are an invertible affine map of the key modulo 10**9
     (the multiplier is coprime with 10), followed by the two check digits.
     """
-    base = F.pmod(key * F.lit(387_420_489) + F.lit(123_456_789), F.lit(10 ** 9))
+    base = F.pmod(F.pmod(key, F.lit(10 ** 9)) * F.lit(387_420_489) + F.lit(123_456_789), F.lit(10 ** 9))
     d = [_digit(base, i) for i in range(1, 10)]
     s1 = sum((d[i] * F.lit(10 - i) for i in range(9)), F.lit(0))
     c1 = F.when(F.pmod(s1, F.lit(11)) < 2, F.lit(0)).otherwise(F.lit(11) - F.pmod(s1, F.lit(11)))
@@ -174,9 +178,9 @@ def generate_customers(spark: SparkSession, n: int, lookups: DataFrame, seed: in
     particle = F.when(r.uniform("has_particle") < 0.3,
                       F.concat(r.choice("particle", SURNAME_PARTICLES), F.lit(" ")))
     surname = F.concat(F.coalesce(particle, F.lit("")), r.choice("surname", SURNAMES))
-    place = r.integer("place", 1, len(PLACES))
-    states = F.array(*[F.lit(s) for s, _ in PLACES])
-    cities = F.array(*[F.lit(c) for _, c in PLACES])
+    state = r.choice("state", sorted({s for s, _ in PLACES}))
+    city = F.coalesce(*[F.when(state == s, r.choice("city", [c for x, c in PLACES if x == s]))
+                        for s in sorted({s for s, _ in PLACES})])
     as_of_d = F.lit(as_of).cast("date") if isinstance(as_of, str) else F.lit(as_of)
     out = rows.select(
         F.col("id"), first.alias("nome"), surname.alias("sobrenome"),
@@ -188,8 +192,8 @@ def generate_customers(spark: SparkSession, n: int, lookups: DataFrame, seed: in
         F.concat_ws(" ", r.choice("street_type", STREET_TYPES), r.choice("street", SURNAMES),
                     r.integer("number", 1, 3000).cast("string")).alias("endereco"),
         r.choice("district", DISTRICTS).alias("bairro"),
-        F.element_at(cities, place).alias("cidade"),
-        F.element_at(states, place).alias("estado"),
+        city.alias("cidade"),
+        state.alias("estado"),
         F.concat(r.digits("cep_a", 5), F.lit("-"), r.digits("cep_b", 3)).alias("cep"),
         F.date_sub(as_of_d, r.integer("signup", 0, 730)).alias("data_cadastro"),
         r.weighted("opt_in", OPT_IN_WEIGHTS).cast("int").alias("id_emailmarketing"))
@@ -266,8 +270,8 @@ def generate_orders(spark: SparkSession, n: int, customers: DataFrame, products:
     status = r.integer("status", 1, counts.get("status", 5))
     drafted = rows.select(
         "id",
-        r.integer("customer", 1, n_cust).cast("bigint").alias("_cpos"),
-        r.integer("product", 1, n_prod).cast("bigint").alias("_ppos"),
+        r.whole("customer", 1, n_cust).alias("_cpos"),
+        r.whole("product", 1, n_prod).alias("_ppos"),
         r.integer("qty", 1, 2).alias("quantidade"),
         r.amount("subtotal", *PRICE_RANGE).alias("subtotal"),
         ordered.alias("data_pedido"),
@@ -310,8 +314,8 @@ def generate_order_items(spark: SparkSession, n: int, orders: DataFrame, product
     r = Draws(seed, F.col("id"))
     drafted = rows.select(
         "id",
-        r.integer("order", 1, n_ord).cast("bigint").alias("_opos"),
-        r.integer("product", 1, n_prod).cast("bigint").alias("_ppos"),
+        r.whole("order", 1, n_ord).alias("_opos"),
+        r.whole("product", 1, n_prod).alias("_ppos"),
         r.integer("qty", 1, 2).alias("quantidade"),
         r.amount("unit_price", *PRICE_RANGE).alias("preco_unitario"))
     return (drafted

@@ -57,7 +57,7 @@ def shop_load_run(spark: SparkSession, lake: Lakehouse, lookups: DataFrame,
 
     reconciled = lake.replace(rules.reconcile_orders(orders, lines, customers), LAYER, "pedidos")
     report = quality.check_constraints(customers, products, reconciled, lines, codes)
-    lake.replace(report, LAYER, "constraint_report")
+    report = lake.replace(report, LAYER, "constraint_report")
     violations = report.groupBy("table_name").agg(F.sum("violations").alias("violations"))
     sizes = None
     for name, df in (("clientes", customers), ("produtos", products), ("pedidos", reconciled),

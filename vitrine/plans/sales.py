@@ -300,12 +300,12 @@ def sales_dashboard(fact: DataFrame, customers: DataFrame, products: DataFrame,
     window = reusable(in_range(fact, F.date_sub(start_d, COMPARISON_SHIFT_DAYS), end))
     kpis = executive_kpis(window, start, end, as_of)
     daily = daily_sales(window, start, end)
-    regions = sales_by_region(window, customers, start, end)
+    regions = reusable(sales_by_region(window, customers, start, end))
     top = top_products(window, products, start, end)
-    channels = channel_performance(window, start, end)
+    channels = reusable(channel_performance(window, start, end))
     return {
         "kpis": kpi_report(kpis),
-        "daily": revenue_moving_avg(daily),
+        "daily": daily.join(revenue_moving_avg(daily).select("data", "media_movel"), "data"),
         "categories": top_categories(window, products, start, end),
         "regions": regions,
         "city_state_share": top_city_state_share(regions),
@@ -318,7 +318,8 @@ def sales_dashboard(fact: DataFrame, customers: DataFrame, products: DataFrame,
 def page_rows(views: dict[str, DataFrame]) -> DataFrame:
     """A page's views as one frame of ``(view, payload)`` JSON rows."""
     frames = [df.select(F.lit(name).alias("view"),
-                        F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+                        F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                                  {"ignoreNullFields": "false"})
                         .alias("payload"))
               for name, df in views.items()]
     out = frames[0]

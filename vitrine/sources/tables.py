@@ -51,7 +51,9 @@ class Lakehouse:
     def _latest(self, layer: str, name: str, below: int | None = None):
         try:
             entries = self.spark.read.schema(LOG_SCHEMA).parquet(self._log(layer, name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if below is not None:
             entries = entries.where(F.col("version") < below)

@@ -14,6 +14,9 @@ trigger.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,35 +70,51 @@ def start_bronze_ingest(spark: SparkSession, raw_root: str, table: str, bronze_r
     return writer.start()
 
 
+def bronze_database(bronze_root: str) -> str:
+    """The catalog database of a bronze folder: one of its own, the same on every refresh."""
+    return "bronze_" + hashlib.sha256(bronze_root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def register_bronze_table(spark: SparkSession, database: str, table: str, location: str) -> None:
     """Expose a bronze folder as a catalog table tagged ``quality = bronze``.
 
     The database is created next to the bronze folders when it does not exist
-    yet, so registering writes nothing into a default warehouse.
+    yet, so registering writes nothing into a default warehouse. A table that is
+    there already stays as it is; if it lies elsewhere, that is an error.
     """
+    if spark.catalog.tableExists(f"`{database}`.`{table}`"):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`").collect()
+        there = next((r.data_type for r in rows if r.col_name == "Location"), "")
+        if _plain_path(there) != _plain_path(location):
+            raise ValueError(f"{database}.{table} is another table, at {there}; choose another database")
+        return
     parent = location.rstrip("/").rsplit("/", 1)[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{parent}'")
     props = ", ".join(f"'{k}' = '{v}'" for k, v in BRONZE_PROPERTIES.items())
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet "
               f"LOCATION '{location}' "
               f"TBLPROPERTIES ({props})")
 
 
+def _plain_path(location: str) -> str:
+    """A location without a local scheme and final slash, to compare it with another."""
+    return re.sub(r"^file:/+", "/", location).rstrip("/")
+
+
 def bronze_ingest(spark: SparkSession, raw_root: str, table: str, bronze_root: str,
-                  checkpoint_root: str, database: str = "bronze",
+                  checkpoint_root: str, database: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run one incremental ingest to completion and return the bronze table."""
     query = start_bronze_ingest(spark, raw_root, table, bronze_root, checkpoint_root,
                                 max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     location = f"{bronze_root}/{table}"
-    register_bronze_table(spark, database, table, location)
+    register_bronze_table(spark, database or bronze_database(bronze_root), table, location)
     return spark.read.parquet(location)
 
 
 def bronze_refresh(spark: SparkSession, raw_root: str, bronze_root: str, checkpoint_root: str,
-                   tables=RAW_TABLES, database: str = "bronze") -> DataFrame:
+                   tables=RAW_TABLES, database: str | None = None) -> DataFrame:
     """Refresh the whole bronze layer: one ingest per raw table, run together.
 
     Returns ``(table_name, rows)``: each bronze table's row count after the
@@ -116,7 +135,7 @@ def bronze_refresh(spark: SparkSession, raw_root: str, bronze_root: str, checkpo
     counts = None
     for t in tables:
         location = f"{bronze_root}/{t}"
-        register_bronze_table(spark, database, t, location)
+        register_bronze_table(spark, database or bronze_database(bronze_root), t, location)
         one = spark.read.parquet(location).agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(t).alias("table_name"), "rows")
         counts = one if counts is None else counts.unionByName(one)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitrine.model import RAW_SCHEMAS
 from vitrine.operators.cdc import current_orders, latest_versions
 from vitrine.plans.gold import REVENUE, month_start_utc
 from vitrine.sources.tables import Lakehouse
@@ -51,6 +52,9 @@ def _previous(lake: Lakehouse, layer: str, name: str, batch_id: int) -> DataFram
     prev = lake.version_before(layer, name, batch_id)
     return lake.read_version(prev) if prev else None
 
+# Raw files that one micro-batch takes, so that a long history comes in several.
+FILES_A_BATCH = 64
+
 
 def bucket_of(key: str = "id", width: int = BUCKET_WIDTH):
     """The id-range bucket of a key column."""
@@ -122,11 +126,16 @@ def start_order_merge(spark: SparkSession, raw_root: str, lake: Lakehouse, check
 
 def order_changes_stream_merge(spark: SparkSession, raw_root: str, lake_root: str,
                                checkpoint: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume all order changes that have arrived and return the current-orders snapshot."""
+                               max_files_per_trigger: int | None = FILES_A_BATCH) -> DataFrame:
+    """Consume all order changes that have arrived and return the current-orders snapshot.
+
+    A log without rows gives an empty snapshot.
+    """
     lake = Lakehouse(spark, lake_root)
     start_order_merge(spark, raw_root, lake, checkpoint,
                       max_files_per_trigger).awaitTermination()
+    if lake.current_version(CURRENT_LAYER, "pedidos") is None:
+        return current_orders(spark.createDataFrame([], RAW_SCHEMAS["pedidos"]))
     return lake.read(CURRENT_LAYER, "pedidos")
 
 
@@ -216,9 +225,15 @@ def start_streaming_revenue(spark: SparkSession, raw_root: str, lake: Lakehouse,
 
 def streaming_monthly_revenue(spark: SparkSession, raw_root: str, lake_root: str,
                               checkpoint: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume all order changes that have arrived and return gold monthly revenue."""
+                              max_files_per_trigger: int | None = FILES_A_BATCH) -> DataFrame:
+    """Consume all order changes that have arrived and return gold monthly revenue.
+
+    A log without rows gives no months.
+    """
     lake = Lakehouse(spark, lake_root)
     start_streaming_revenue(spark, raw_root, lake, checkpoint,
                             max_files_per_trigger).awaitTermination()
+    if lake.current_version(GOLD_LAYER, "faturamento_mensal_stream") is None:
+        return spark.createDataFrame(
+            [], "mes timestamp, qtd_pedidos bigint, receita_total decimal(28,2), ticket_medio double")
     return lake.read(GOLD_LAYER, "faturamento_mensal_stream").orderBy("mes")
