@@ -8,6 +8,7 @@ work on that with numpy.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,6 +40,14 @@ def flat_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def release_memory() -> None:
+    """Give the system back what finished batches held, since workers live on for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
     """The column's texts in chunks of about ``chunk_bytes``; no text is cut."""
     data, bounds = flat_texts(texts)
@@ -48,6 +57,7 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Tex
         last = min(max(last, first + 1), len(bounds) - 1)
         yield Texts(first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
         first = last
+    release_memory()
 
 
 def planes(values: np.ndarray) -> bytes:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from vitrine.llm.batches import text_chunks
 
 MOST_WORDS = 300_000     # words that a worker remembers
-BATCH_BYTES = 8 << 20    # texts encoded at once
+BATCH_BYTES = 2 << 20    # texts encoded at once
 JOINED_WORDS = 500       # plain words that the library gets as one text
 
 _CUT = "\x1f"  # parts words while they are sorted out; a text that has it is encoded whole
