@@ -111,6 +111,17 @@ def test_shared_passages(docs):
     assert found == {7 * i for i in range(25, 57)}
 
 
+def test_passage_of_lines_known_from_other_texts(spark):
+    draw = random.Random(8)
+    words = lambda count: " ".join(f"w{draw.randrange(10**6)}" for _ in range(count))
+    one, two = words(30), words(30)
+    texts = [f"{words(40)} {x} {words(40)}" for x in (one, two, f"{one} {two}", f"{one} {two}")]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id bigint, text string").repartition(parts, "doc_id")
+        found = [(r.doc_id, r.source_id, r.start, r.words) for r in passages.shared_passages(docs).collect()]
+        assert found == [(4, 3, 40, 60)]
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
     tokenizer, start, want = Tokenizer.from_file(path), 0, []

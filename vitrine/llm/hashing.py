@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-_BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
+_INVERSE = pow(BASE, -1, 1 << 64)
 _SPACES = b" \t\n\r\x0b\x0c"
 
 
@@ -49,7 +49,7 @@ def running_hash(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """Prefix sums from which ``span_hashes`` gets the hash of any stretch of ``data``."""
     sums = np.zeros(len(data) + 1, np.uint64)
     with np.errstate(over="ignore"):
-        np.cumsum((_FOLDED if fold_case else _EXACT)[data] * powers(_BASE, len(data)), out=sums[1:])
+        np.cumsum((_FOLDED if fold_case else _EXACT)[data] * powers(BASE, len(data)), out=sums[1:])
     return sums
 
 
