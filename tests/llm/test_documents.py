@@ -122,6 +122,26 @@ def test_passage_of_lines_known_from_other_texts(spark):
         assert found == [(4, 3, 40, 60)]
 
 
+@pytest.mark.parametrize(("length", "changed"), [
+    (59, {4, 54}), (60, set(range(4, 60, 5))), (200, set(range(4, 200, 5))), (59, set(range(3, 59, 4)))])
+def test_passage_with_changed_words(spark, length, changed):
+    draw = random.Random(9)
+    words = lambda count: [f"w{draw.randrange(10**6)}" for _ in range(count)]
+    shared = words(length)
+    other = [f"{x}x" if i in changed else x for i, x in enumerate(shared)]
+    docs = spark.createDataFrame([(i, " ".join(words(40) + x + words(40))) for i, x in enumerate((shared, other))],
+                                 "doc_id bigint, text string")
+    found = [(r.doc_id, r.source_id, r.start, r.words) for r in passages.shared_passages(docs).collect()]
+    kept = max(i for i in range(length) if i not in changed) + 1
+    assert found == [(1, 0, 40, kept)]
+
+
+def test_passage_ends_pass_added_and_missing_words():
+    here, there = (memoryview(np.array(x, np.uint16)) for x in ([1, 2, 3, 4, 5, 6, 7, 8], [1, 2, 3, 9, 4, 5, 6, 7, 8]))
+    assert passages.extended(here, there, 0, 0, 1, 1) == (8, 9)
+    assert passages.extended(there, here, 8, 7, -1, 1) == (9, 8)
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
     tokenizer, start, want = Tokenizer.from_file(path), 0, []
