@@ -136,6 +136,12 @@ def test_passage_with_changed_words(spark, length, changed):
     assert found == [(1, 0, 40, kept)]
 
 
+def test_repetitive_texts_share_one_passage(spark):
+    docs = spark.createDataFrame([(i, "one two " * 200) for i in range(3)], "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.source_id, r.start, r.words) for r in passages.shared_passages(docs).collect())
+    assert found == [(1, 0, 0, 400), (2, 0, 0, 400)]
+
+
 def test_passage_ends_pass_added_and_missing_words():
     here, there = (memoryview(np.array(x, np.uint16)) for x in ([1, 2, 3, 4, 5, 6, 7, 8], [1, 2, 3, 9, 4, 5, 6, 7, 8]))
     assert passages.extended(here, there, 0, 0, 1, 1) == (8, 9)
