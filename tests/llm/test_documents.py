@@ -202,3 +202,21 @@ def test_mix_meets_feasible_targets(spark):
     assert sums(0) == pytest.approx({"a": 0.7, "b": 0.3}, abs=0.01)
     assert sums(1) == pytest.approx({"x": 0.6, "y": 0.4}, abs=0.01)
     assert all(0 <= r.probability <= 1 for r in raked)
+
+
+def test_mix_counts_words_and_bounds_topic_marks(spark):
+    # Made-up texts and address.
+    want = [("one\ttwo\nthree  four\r\n", 4, "general"), (" \n\t", 0, "general"), (None, 0, "general"),
+            ("a hotel. and a microphone", 5, "general"), ("ask a.b@example.org now", 3, "contact"),
+            ("Copyright\nby nobody", 3, "legal"), ("copyrighted", 1, "general")]
+    texts = spark.createDataFrame([(i, x[0]) for i, x in enumerate(want)], "i int, text string")
+    found = texts.orderBy("i").select("text", mixing.tokens(texts.text), mixing.topic(texts.text)).collect()
+    assert [tuple(r) for r in found] == want
+
+
+def test_mix_tells_of_unsettled_weights(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_JOBS", 1)
+    monkeypatch.setattr(mixing, "TOLERANCE", -1.0)
+    cells = spark.createDataFrame([("a", 5)], "source string, n_tokens bigint")
+    with pytest.warns(UserWarning, match="still change"):
+        mixing.rake(cells, {"source": spark.createDataFrame([("a", 1.0)], "value string, target double")})

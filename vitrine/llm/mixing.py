@@ -9,6 +9,7 @@ gives at most all it has, and what it lacks is made up by the others.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,32 +20,29 @@ from vitrine.session import reusable
 DIMENSIONS = ("source", "lang", "topic")
 KEEP = 0.6          # expected share of all tokens in the sample
 EVENNESS = 0.8      # targets are the shares now to this power: 1 keeps them, 0 makes all equal
-TOLERANCE = 1e-3    # largest change of a weight, relative to its tokens, at which raking stops
+TOLERANCE = 1e-4    # largest change of a weight, relative to its tokens, at which raking stops
 TURNS = 5           # turns a job
-MOST_JOBS = 8
+MOST_JOBS = 12
 BROADCAST_CELLS = 200_000
 
-# Subject areas and what marks them in lower case, first match wins; other texts are "general".
+# Subject areas, first match wins; texts that match none are "general".
 TOPICS = (
-    ("legal", ("license", "licence", "copyright", "warranty", "lizenz", "licencia")),
-    ("contact", ("@", "phone", "tel.")),
-    ("tabular", (" | ", "\t")),
-    ("code", ("</", "{\n", ";\n")),
+    ("legal", r"(?i)\b(licen[cs]ed?|copyright|warranty|lizenz|licencia)\b"),
+    ("contact", r"[\w.+-]@[\w-]+\.\w|\(\d{2,4}\) ?\d{3}"),
+    ("tabular", r"\S \| \S+ \| \S"),
+    ("code", r"[{};]\s*\n|</\w+>"),
 )
 
 
 def topic(text: Column) -> Column:
     """The subject area of a text by the rules in ``TOPICS``; null counts as general."""
-    low = F.lower(text)
-    return reduce(lambda rest, rule: F.when(reduce(lambda a, b: a | b, [low.contains(x) for x in rule[1]]), rule[0])
-                  .otherwise(rest), reversed(TOPICS), F.lit("general"))
+    return reduce(lambda rest, rule: F.when(text.rlike(rule[1]), rule[0]).otherwise(rest),
+                  reversed(TOPICS), F.lit("general"))
 
 
 def tokens(text: Column) -> Column:
-    """Number of words parted by spaces, a text's weight in the mix; null and blank texts weigh 0."""
-    text = F.trim(F.coalesce(text, F.lit("")))
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
-    return F.when(text == "", 0).otherwise(spaces + 1).cast("bigint")
+    """Number of words parted by white space, a text's weight in the mix; null and blank texts weigh 0."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint")
 
 
 def described(docs: DataFrame) -> DataFrame:
@@ -89,6 +87,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP) ->
         change = cells.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.col("n_tokens"))).first()[0]
         if (change or 0) <= TOLERANCE:
             break
+    else:
+        warnings.warn(f"weights still change by {change:.2g} of their tokens after {MOST_JOBS * TURNS} turns", stacklevel=2)
     return cells.select(*targets, "weight", (F.col("weight") / F.col("n_tokens")).alias("probability"))
 
 
