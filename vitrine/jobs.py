@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import quality, rules
 from vitrine.operators.cdc import current_rows, distinct_lookups
-from vitrine.plans import delivery, generate, gold, load_run, refresh, rfv, sales, silver
-from vitrine.session import work_dir
-from vitrine.shop import Shop
+from vitrine.plans import (baskets, cohorts, cube, delivery, generate, gold, load_run, margin, people, refresh,
+                           repurchase, restatement, rfv, sales, silver)
+from vitrine.session import reusable, work_dir
+from vitrine.shop import Shop, SilverShop
 from vitrine.sources import codes, jdbc
 from vitrine.sources.raw import read_raw
 from vitrine.sources.tables import Lakehouse
@@ -202,6 +203,57 @@ def sales_dashboard(spark: SparkSession, raw_root: str) -> DataFrame:
     return sales.page_rows(sales.sales_dashboard(shop.fact, shop.customers, shop.products))
 
 
+def gold_sales_cube(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Publish the silver star schema and build the gold sales cube from it."""
+    shop, lake = Shop(spark, raw_root), _lakehouse(spark, "cube")
+    lake.replace_many({("silver", "fact_pedido"): silver.with_order_month(shop.fact),
+                       ("silver", "dim_cliente"): shop.customers, ("silver", "dim_produto"): shop.products},
+                      partition_by={("silver", "fact_pedido"): [silver.ORDER_MONTH]})
+    published = SilverShop(spark, lake.root)
+    return lake.replace(cube.sales_cube(published.fact, published.customers, published.products),
+                        "gold", "cubo_vendas")
+
+
+def gross_margin(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Margin per month and brand, lines costed at the price in force when they were sold."""
+    shop = Shop(spark, raw_root)
+    return margin.gross_margin(shop.raw.itenspedido, shop.raw.produtos, shop.fact, shop.products)
+
+
+def revenue_restatement(spark: SparkSession, raw_root: str) -> DataFrame:
+    """What every month-end report said about each order month's revenue."""
+    return restatement.revenue_restatement(Shop(spark, raw_root).raw.pedidos)
+
+
+def basket_affinity(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Products bought together in one order, with confidence and lift."""
+    shop = Shop(spark, raw_root)
+    return baskets.basket_affinity(shop.current_lines, shop.current_orders)
+
+
+# Customers over time ---------------------------------------------------------
+
+def customer_master(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Accounts of one person merged; the account-to-person table is published as silver ``mapa_pessoas``."""
+    shop = Shop(spark, raw_root)
+    customers = reusable(shop.current_customers.select("id", "nome", "sobrenome", "email", "cpf", "change_seq"))
+    persons = _lakehouse(spark, "people").replace(people.person_ids(customers), "silver", "mapa_pessoas")
+    return people.customer_master(customers, shop.fact, persons)
+
+
+def cohort_retention(spark: SparkSession, raw_root: str) -> DataFrame:
+    """How many customers of each first-purchase month buy in every later month."""
+    return cohorts.cohort_retention(Shop(spark, raw_root).fact)
+
+
+def repurchase_scores(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each customer's chance to buy again within 90 days."""
+    shop = Shop(spark, raw_root)
+    # Training and scoring read the orders several times.
+    orders = reusable(shop.fact.select("id_cliente", "data_pedido"))
+    return repurchase.repurchase_scores(shop.customers, orders)
+
+
 # Delivery ------------------------------------------------------------------
 
 def delivery_time_by_channel(spark: SparkSession, raw_root: str) -> DataFrame:
