@@ -6,7 +6,8 @@ that is the texts' suffixes in order of their first words and the word before
 each. A phrase is a stretch of neighbouring suffixes. Knowing the word before
 each suffix extends all phrases to the left at once, and the order of the
 suffixes extends them to the right, so every distinct phrase comes out once per
-index, with its count. The counts are then added up over all tasks.
+index, with its count. The phrases travel in compressed lists, dealt by their
+first two words, and where a phrase's lists meet its counts are added up.
 
 Phrases are short, so suffixes are only put in order as deep as the longest one.
 """
@@ -28,8 +29,10 @@ LONGEST = 3  # words
 LEAST = 10  # occurrences
 PERCENT = 50
 TOP = 2000
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 8 << 20  # text in one index
+BUCKET_BYTES = 16 << 20  # text whose phrases are added up together
 UNKNOWN = "und"
+LISTS = "lang string, bucket int, phrases binary, size int, counts binary"
 
 _STOPS = np.zeros(256, np.int32)
 _STOPS[list(b".,;:!?\n\x0b\x0c\r")] = 1
@@ -88,35 +91,74 @@ class PhraseIndex:
             yield held[inside], np.diff(np.r_[first, len(marks)])[inside]
 
 
-def numbered_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Word numbers with 0 after each piece, and the words that the numbers from 1 on stand for."""
+def numbered_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Word numbers with 0 after each piece, the words that the numbers from 1 on stand for, and their hashes."""
     plain = _PLAIN[data]
     begins, ends, before = hashing.words(plain, starts)
     keys = hashing.span_hashes(hashing.running_hash(plain), begins, ends)
-    _, example, number = np.unique(keys, return_index=True, return_inverse=True)
+    keys, example, number = np.unique(keys, return_index=True, return_inverse=True)
     piece = np.cumsum(_STOPS[data])[begins]
     last = np.r_[piece[1:] != piece[:-1], True][:len(begins)]
     last[before[1:][before[1:] > 0] - 1] = True
     raw = plain.tobytes()
     words = pa.array([raw[a:b] for a, b in zip(begins[example].tolist(), ends[example].tolist(), strict=True)], pa.binary())
-    return np.insert(number + 1, np.flatnonzero(last) + 1, 0), words.cast(pa.string())
+    return np.insert(number + 1, np.flatnonzero(last) + 1, 0), words.cast(pa.string()), keys
+
+
+def packed(phrases: pa.Array, counts: np.ndarray) -> dict:
+    """A list of phrases, each ended by a line feed, and their counts as compressed bytes."""
+    text = phrases.buffers()[2]
+    bounds = np.frombuffer(phrases.buffers()[1], np.int32)[phrases.offset:][[0, len(phrases)]].tolist()
+    return {"phrases": pa.compress(text[bounds[0]:bounds[1]], "zstd", asbytes=True), "size": bounds[1] - bounds[0],
+            "counts": batches.planes(counts)}
+
+
+def unpacked(phrases: bytes, size: int) -> pa.Array:
+    """The phrases that ``packed`` has written."""
+    text = pa.decompress(phrases, size, "zstd")
+    ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 10).astype(np.int32) + 1
+    lines = pa.StringArray.from_buffers(len(ends), pa.py_buffer(np.r_[np.int32(0), ends]), text)
+    return lines
+
+
+def _count(longest: int, buckets: int):
+    """Task that lists each index's phrases with their counts; the empty phrase counts all words."""
+    def lists(lang: str, chunk: batches.Texts) -> Iterator[dict]:
+        text, words, keys = numbered_words(chunk.data, chunk.starts)
+        yield {"lang": lang, "bucket": 0, **packed(pa.array(["\n"]), np.array([np.count_nonzero(text)]))}
+        for held, counts in PhraseIndex(text, longest).phrases():
+            with np.errstate(over="ignore"):
+                start = hashing.mix(sum((keys[x - 1] * np.uint64(3 + i) for i, x in enumerate(held.T[:2])), np.uint64(0)))
+            bucket = (start % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            parts = [words.take(pa.array(x[order] - 1)) for x in held.T]
+            phrases = pc.binary_join_element_wise(pc.binary_join_element_wise(*parts, " "), "\n", "")
+            counts, cuts = counts[order], np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+            for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                if hi > lo:
+                    yield {"lang": lang, "bucket": b, **packed(phrases[lo:hi], counts[lo:hi])}
 
-
-def _counts(longest: int):
-    """Task that gives ``(lang, phrase, count)`` per index; the empty phrase counts all words."""
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("lang", pa.string()), ("bucket", pa.int32()), ("phrases", pa.binary()), ("size", pa.int32()),
+                            ("counts", pa.binary())])
         for batch in rows:
             for lang in pc.unique(batch.column(0)).to_pylist():
                 texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
                 for chunk in batches.text_chunks(texts, SHARD_BYTES):
-                    text, words = numbered_words(chunk.data, chunk.starts)
-                    found = [(pa.array([""]), pa.array([np.count_nonzero(text)], pa.int64()))]
-                    for held, counts in PhraseIndex(text, longest).phrases():
-                        parts = [words.take(pa.array(x - 1)) for x in held.T]
-                        found.append((pc.binary_join_element_wise(*parts, " "), pa.array(counts)))
-                    for phrases, counts in found:
-                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases, counts],
-                                                         ["lang", "phrase", "count"])
+                    yield pa.RecordBatch.from_pylist(list(lists(lang, chunk)), schema)
+    return run
+
+
+def _add_up(least: int):
+    """Group task that sums the counts of one bucket's phrases and keeps the frequent ones."""
+    def run(table: pa.Table) -> pa.Table:
+        phrases = pa.chunked_array([unpacked(p.as_py(), n.as_py()) for p, n in zip(table["phrases"], table["size"])])
+        counts = pa.array(batches.joined(table["counts"], np.int64))
+        sums = pa.table({"phrase": phrases, "f": counts}).group_by("phrase", use_threads=False).aggregate([("f", "sum")])
+        kept = sums.filter(pc.or_(pc.greater_equal(sums["f_sum"], least), pc.equal(sums["phrase"], "\n")))
+        return pa.table({"lang": pa.repeat(table["lang"][0], len(kept)),
+                         "phrase": pc.binary_slice(kept["phrase"].cast(pa.binary()), 0, -1).cast(pa.string()),
+                         "f": kept["f_sum"]})
     return run
 
 
@@ -127,8 +169,9 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     frequent phrase are frequent themselves, so they are always there.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    return (texts.mapInArrow(_counts(longest), "lang string, phrase string, count bigint")
-            .groupBy("lang", "phrase").agg(F.sum("count").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == "")))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return (texts.mapInArrow(_count(longest, size // BUCKET_BYTES + 1), LISTS)
+            .groupBy("lang", "bucket").applyInArrow(_add_up(least), "lang string, phrase string, f bigint"))
 
 
 def _slice(start: int, length: int) -> Column:
