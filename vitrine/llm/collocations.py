@@ -29,8 +29,8 @@ LONGEST = 3  # words
 LEAST = 10  # occurrences
 PERCENT = 50
 TOP = 2000
-SHARD_BYTES = 8 << 20  # text in one index
-BUCKET_BYTES = 16 << 20  # text whose phrases are added up together
+SHARD_BYTES = 4 << 20  # text in one index
+BUCKET_BYTES = 8 << 20  # text whose phrases are added up together
 UNKNOWN = "und"
 LISTS = "lang string, bucket int, phrases binary, size int, counts binary"
 
@@ -54,7 +54,7 @@ class PhraseIndex:
         names, size = text, int(text.max(initial=0)) + 1
         for i in range(1, depth):
             names = np.unique(names * np.int64(size) + self.text[i:len(text) + i], return_inverse=True)[1]
-        self.order = np.argsort(names, kind="stable")
+        self.order = np.argsort(names, kind="stable").astype(np.int32)
         self.before = self.text[self.order - 1]
 
     def words(self) -> np.ndarray:
@@ -102,7 +102,7 @@ def numbered_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa
     last[before[1:][before[1:] > 0] - 1] = True
     raw = plain.tobytes()
     words = pa.array([raw[a:b] for a, b in zip(begins[example].tolist(), ends[example].tolist(), strict=True)], pa.binary())
-    return np.insert(number + 1, np.flatnonzero(last) + 1, 0), words.cast(pa.string()), keys
+    return np.insert(number.astype(np.int32) + 1, np.flatnonzero(last) + 1, 0), words.cast(pa.string()), keys
 
 
 def packed(phrases: pa.Array, counts: np.ndarray) -> dict:
@@ -146,6 +146,7 @@ def _count(longest: int, buckets: int):
                 texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
                 for chunk in batches.text_chunks(texts, SHARD_BYTES):
                     yield pa.RecordBatch.from_pylist(list(lists(lang, chunk)), schema)
+                    batches.release_memory()
     return run
 
 
@@ -156,6 +157,8 @@ def _add_up(least: int):
         counts = pa.array(batches.joined(table["counts"], np.int64))
         sums = pa.table({"phrase": phrases, "f": counts}).group_by("phrase", use_threads=False).aggregate([("f", "sum")])
         kept = sums.filter(pc.or_(pc.greater_equal(sums["f_sum"], least), pc.equal(sums["phrase"], "\n")))
+        del phrases, counts, sums
+        batches.release_memory()
         return pa.table({"lang": pa.repeat(table["lang"][0], len(kept)),
                          "phrase": pc.binary_slice(kept["phrase"].cast(pa.binary()), 0, -1).cast(pa.string()),
                          "f": kept["f_sum"]})
