@@ -200,3 +200,66 @@ def test_bronze_restart_after_stop_is_exactly_once(spark, small_root, work):
     assert 0 < first < read_raw(spark, root, "pedidos").count()
     resumed = bronze.bronze_ingest(*args)
     _same(resumed.drop("ingestion_ts_utc"), read_raw(spark, root, "pedidos"))
+
+
+def test_refresh_rewrites_only_touched_months(spark, small_root, work):
+    from vitrine.shop import Shop, SilverShop
+    from vitrine.sources.tables import Lakehouse
+    root, parts = _raw_root(small_root, parts=1)
+    _arrive(root, "pedidos", parts[0])
+    layer_refresh(spark, root, work).collect()
+    lake = Lakehouse(spark, work)
+
+    def months(name):
+        return {p.rsplit("=", 1)[1]: p for p in lake.current_version("silver", name)[1]}
+
+    before = {name: months(name) for name in ("pedidos", "fact_pedido")}
+    customers = lake.current_version("silver", "dim_cliente")
+    # Made-up corrections: some February orders change their total, and one moves to May.
+    new = f"{work}/new.parquet"
+    duckdb.connect().execute(f"""COPY (
+        SELECT * EXCLUDE (n)
+                 REPLACE (9e17::BIGINT + id AS change_seq, 12.5::DOUBLE AS total,
+                          CASE WHEN n = 1 THEN DATE '2026-05-03' ELSE data_pedido END AS data_pedido) FROM (
+            SELECT *, row_number() OVER (ORDER BY id) AS n FROM (
+                SELECT * FROM read_parquet('{small_root}/pedidos.parquet')
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_seq DESC) = 1)
+            WHERE data_pedido BETWEEN DATE '2026-02-01' AND DATE '2026-02-28') WHERE n < 6) TO '{new}' (FORMAT parquet)""")
+    _arrive(root, "pedidos", new)
+    revenue = layer_refresh(spark, root, work)
+    for name, old in before.items():
+        now = months(name)
+        assert {m for m in now if now[m] != old.get(m)} == {"2026-02-01", "2026-05-01"} and set(old) <= set(now)
+    assert lake.current_version("silver", "dim_cliente") == customers
+    shop = Shop(spark, root)
+    _same(SilverShop(spark, work).fact.drop("mes_pedido"), shop.fact)
+    _same(revenue.drop("ticket_medio"), gold.monthly_revenue(shop.current_orders.where("total >= 0")).drop("ticket_medio"))
+
+
+def test_refresh_follows_new_labels(spark, small_root, work):
+    from vitrine.shop import Shop, SilverShop
+    root = tempfile.mkdtemp(prefix="raw-")
+    for table in RAW_TABLES:
+        if table != "lookups":
+            shutil.copy(f"{small_root}/{table}.parquet", f"{root}/{table}.parquet")
+    os.makedirs(f"{root}/lookups.parquet")
+    # The label of one sales channel arrives only after the first refresh.
+    for name, which in (("first", "NOT"), ("second", "")):
+        duckdb.connect().execute(f"""COPY (SELECT * FROM read_parquet('{small_root}/lookups.parquet')
+            WHERE {which} (lookup = 'canalvenda' AND id = 2)) TO '{root}/lookups.parquet/{name}.parquet' (FORMAT parquet)""")
+        layer_refresh(spark, root, work).collect()
+        fact = SilverShop(spark, work).fact
+        assert (fact.where("canal_venda is null").count() > 0) == (name == "first")
+        _same(fact.drop("mes_pedido"), Shop(spark, root).fact)
+
+
+def test_refresh_without_rows(spark, small_root, work):
+    from vitrine.shop import SilverShop
+    root = tempfile.mkdtemp(prefix="raw-")
+    for table in RAW_TABLES:
+        limit = "" if table == "lookups" else "LIMIT 0"
+        duckdb.connect().execute(f"""COPY (SELECT * FROM read_parquet('{small_root}/{table}.parquet') {limit})
+            TO '{root}/{table}.parquet' (FORMAT parquet)""")
+    assert layer_refresh(spark, root, work).count() == 0
+    silver = SilverShop(spark, work)
+    assert silver.fact.count() == silver.customers.count() == silver.products.count() == 0

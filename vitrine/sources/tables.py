@@ -34,6 +34,10 @@ LOG_SCHEMA = T.StructType([
 # value still lands in bounded files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Folder name of a write whose parts (for example months) are replaced one by one.
+# As a partition column it lets Spark read parts of several writes as one table.
+WRITTEN = "written"
+
 
 class Lakehouse:
     """Versioned Parquet tables grouped in layers under ``root``."""
@@ -72,7 +76,11 @@ class Lakehouse:
 
     def read_version(self, entry) -> DataFrame:
         """The rows of one logged version, columns in their written order."""
-        return self.spark.read.parquet(*entry[1]).select(*[F.col(f"`{c}`") for c in entry[2]])
+        reader = self.spark.read
+        parts = [path for path in entry[1] if f"/{WRITTEN}=" in path]
+        if parts:
+            reader = reader.option("basePath", parts[0].split(f"/{WRITTEN}=")[0])
+        return reader.parquet(*entry[1]).select(*[F.col(f"`{c}`") for c in entry[2]])
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
@@ -102,18 +110,40 @@ class Lakehouse:
             version = (current[0] if current else 0) + 1
         path = self.new_folder(layer, name, version)
         if partition_by:
-            parts = self._write_tasks()
-            # A row hash after the partition columns lets the range bounds split
-            # one very busy value over several tasks.
-            spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-            (df.repartitionByRange(parts, *partition_by, spread)
-             .write.mode("overwrite").partitionBy(*partition_by)
-             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
+            self._write_partitioned(df, path, partition_by)
         else:
             df.write.mode("overwrite").parquet(path)
         self.commit(layer, name, version, [path], df.columns)
         return path
 
+    def _write_partitioned(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
+        # A row hash after the partition columns lets the range bounds split
+        # one very busy value over several tasks.
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        (df.repartitionByRange(self._write_tasks(), *partition_by, spread)
+         .write.mode("overwrite").partitionBy(*partition_by)
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
+
+    def replace_parts(self, df: DataFrame, layer: str, name: str, version: int, part: str,
+                      values: list) -> None:
+        """Log ``version``: that before it, with ``df`` in place of the rows whose ``part`` is in ``values``.
+
+        Only the folders of those values are written; the others stay part of
+        the table. ``df`` must hold no other value. Meant for columns with few
+        values, such as months.
+        """
+        before = self.version_before(layer, name, version)
+        folder = f"{self.location(layer, name)}/{WRITTEN}=v{version:09d}-{uuid.uuid4().hex[:8]}"
+        self._write_partitioned(df, folder, [part])
+        held = self.spark.read.schema(df.schema).parquet(folder).select(part).distinct().collect()
+        replaced = {f"{part}={value}" for value in values}
+        kept = [path for path in (before[1] if before else []) if path.rsplit("/", 1)[1] not in replaced]
+        paths = kept + sorted(f"{folder}/{part}={row[0]}" for row in held)
+        if not paths:
+            paths = [self.new_folder(layer, name, version)]
+            df.limit(0).write.parquet(paths[0])
+        self.commit(layer, name, version, paths, df.columns)
+
     def _write_tasks(self) -> int:
         """Tasks for a partitioned write: the session's shuffle partition count."""
         setting = self.spark.conf.get("spark.sql.shuffle.partitions", "200")

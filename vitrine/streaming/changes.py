@@ -35,12 +35,13 @@ CURRENT_LAYER = "current"
 GOLD_LAYER = "gold"
 BUCKET_WIDTH = 1 << 20
 _BUCKET = "bucket"
+BUCKET_FILES = 8  # tasks that write one id range together
 
 
 def merge_latest(snapshot: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Upsert ``changes`` into ``snapshot``: per id, the larger ``change_seq`` wins."""
     if snapshot is None:
-        return latest_versions(changes.select(*changes.columns))
+        return latest_versions(changes)
     columns = snapshot.columns
     both = snapshot.unionByName(changes.select(*columns))
     return latest_versions(both, "id", "change_seq",
@@ -88,7 +89,7 @@ def write_buckets(lake: Lakehouse, layer: str, name: str, version: int, rows: Da
     """Write rewritten buckets and log a version of them plus the untouched ones."""
     folder = lake.new_folder(layer, name, version)
     (rows.withColumn(_BUCKET, bucket_of("id", width))
-     .repartition(_BUCKET)
+     .repartition(_BUCKET, F.pmod(F.xxhash64("id"), F.lit(BUCKET_FILES)))
      .write.mode("overwrite").partitionBy(_BUCKET).parquet(folder))
     kept = {b: p for b, p in folders.items() if b not in set(buckets)}
     kept.update({b: f"{folder}/{_BUCKET}={b}" for b in buckets})
