@@ -76,3 +76,18 @@ def test_states_are_drawn_evenly(spark, small_root):
     assert max(counts) < 1.3 * min(counts)
     pairs = {(r.estado, r.cidade) for r in rows.select("estado", "cidade").distinct().collect()}
     assert pairs == set(generate.PLACES)
+
+
+def test_each_brand_has_its_own_models(spark, small_root):
+    rows = generate.generate_products(spark, 3000, Shop(spark, small_root).lookups).select("id_marca", "modelo").distinct().collect()
+    assert len({r.modelo for r in rows}) == len(rows) == 10 * generate.BRAND_MODELS
+
+
+def test_tax_numbers_avoid_stored_customers(spark, small_root):
+    lookups = Shop(spark, small_root).lookups
+    plain = generate.generate_customers(spark, 50, lookups, first_id=1)
+    # Stored customers hold the numbers of the first draw and some of the second.
+    stored = plain.unionByName(generate.generate_customers(spark, 20, lookups, first_id=51))
+    fresh = generate.generate_customers(spark, 50, lookups, first_id=1, stored=stored.select("cpf")).collect()
+    assert not {r.cpf for r in fresh} & {r.cpf for r in stored.collect()}
+    assert len({r.cpf for r in fresh}) == 50 and all(_cpf_ok(r.cpf) for r in fresh)

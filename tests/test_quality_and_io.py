@@ -27,6 +27,20 @@ def test_check_constraints_finds_odd_rows(spark, odd_root):
     assert got[("pedidos", "id", "primary_key")] == 0
 
 
+def test_check_constraints_counts_missing_dates_and_repeated_keys(spark, small_root):
+    shop = Shop(spark, small_root)
+    # Made-up faults: a row without a sequence number and a repeated tax number.
+    people = (shop.current_customers.where("id <= 5").withColumn("cpf", F.lit("1"))
+              .withColumn("change_seq", F.when(F.col("id") > 1, F.col("change_seq"))))
+    report = quality.check_constraints(people, shop.current_products, shop.current_orders, shop.raw.itenspedido.limit(3),
+                                       shop.lookups.distinct())
+    got = {(r.table_name, r.column_name, r.rule): r.violations for r in report.collect()}
+    assert got[("clientes", "change_seq", "not_null")] == 1 and got[("clientes", "cpf", "unique")] == 5
+    assert got[("clientes", "email", "unique")] == 0
+    assert {t for t, c, _ in got if c in ("change_seq", "replicated_at")} == {
+        "clientes", "produtos", "pedidos", "itenspedido", "lookups"}
+
+
 def test_seed_lookups_skips_tables_with_rows(spark, small_root, tmp_path):
     lake = Lakehouse(spark, str(tmp_path))
     lookups = Shop(spark, small_root).lookups

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import quality, rules
-from vitrine.operators.cdc import current_rows, distinct_lookups
+from vitrine.operators.cdc import current_rows
 from vitrine.plans import (baskets, cohorts, cube, delivery, generate, gold, load_run, margin, people, refresh,
                            repurchase, restatement, rfv, sales, silver)
 from vitrine.session import reusable, work_dir
@@ -453,8 +453,8 @@ def check_constraints(spark: SparkSession, raw_root: str) -> DataFrame:
         ("current", "clientes"): shop.current_customers,
         ("current", "produtos"): shop.current_products,
         ("current", "pedidos"): shop.current_orders,
-        ("current", "itenspedido"): shop.current_lines,
-        ("current", "lookups"): distinct_lookups(shop.lookups),
+        ("current", "itenspedido"): current_rows(shop.raw.itenspedido, "itenspedido"),
+        ("current", "lookups"): shop.lookups.distinct(),
     })
     return quality.check_constraints(t[("current", "clientes")], t[("current", "produtos")],
                                      t[("current", "pedidos")], t[("current", "itenspedido")],
@@ -474,7 +474,7 @@ def generate_customers(spark: SparkSession, raw_root: str) -> DataFrame:
     """A new cohort of customers, as many as the shop has, with unique e-mail and CPF."""
     shop = Shop(spark, raw_root)
     n, top = _count_and_max(shop.raw.clientes)
-    return generate.generate_customers(spark, n, shop.lookups, first_id=top + 1)
+    return generate.generate_customers(spark, n, shop.lookups, first_id=top + 1, stored=shop.raw.clientes)
 
 
 def generate_products(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -3,14 +3,15 @@
 The source database rejected bad rows at insert time; the replicated data is
 not checked, so this job reports ``(table_name, column_name, rule,
 violations)`` for every rule, zero counts included. Per table, all not-null
-and length rules share one aggregation pass, all key and unique rules share
-one grouped count (partial aggregation absorbs hot values), and all
-code-table references share one anti join; each reference to another entity
+and length rules share one aggregation pass, each key is counted on its own
+column (partial aggregation absorbs hot values), and all code-table references share one anti join; each reference to another entity
 table is one anti join of its distinct values against the parent keys.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +20,18 @@ from vitrine.model import (CODE_TABLES, FOREIGN_KEYS, MAX_LENGTH, NULLABLE, RAW_
 RESULT_COLUMNS = ("table_name", "column_name", "rule", "violations")
 
 
-def model_columns(table: str) -> list[str]:
-    """The source model's columns of a table (no change-capture columns)."""
-    if table == "lookups":
-        return ["lookup", "id", "nome"]
-    return [c for c in RAW_SCHEMAS[table].fieldNames()
-            if c not in ("change_op", "change_seq", "replicated_at")]
+def checked_columns(table: str) -> list[str]:
+    """The columns that current rows of a table have: the source model's and what dates the row.
+
+    Rows of change logs keep their ``change_seq``, code rows their ``replicated_at``.
+    """
+    left_out = ("change_op",) if table == "lookups" else ("change_op", "replicated_at")
+    return [c for c in RAW_SCHEMAS[table].fieldNames() if c not in left_out]
+
+
+def required_columns(table: str, present: list[str]) -> list[str]:
+    """The columns among ``present`` that may not be NULL."""
+    return [c for c in checked_columns(table) if c in present and c not in NULLABLE.get(table, frozenset())]
 
 
 def _rows(df: DataFrame, table: str, column: str, rule: str, violations) -> DataFrame:
@@ -36,9 +43,8 @@ def _rows(df: DataFrame, table: str, column: str, rule: str, violations) -> Data
 def column_rules(df: DataFrame, table: str) -> DataFrame:
     """Not-null and maximum-length violations of one table, in one pass."""
     checks = []
-    for column in model_columns(table):
-        if column not in NULLABLE.get(table, frozenset()):
-            checks.append((column, "not_null", F.count_if(F.col(column).isNull())))
+    for column in required_columns(table, df.columns):
+        checks.append((column, "not_null", F.count_if(F.col(column).isNull())))
     for column, limit in MAX_LENGTH.get(table, {}).items():
         checks.append((column, "max_length", F.count_if(F.char_length(column) > limit)))
     counted = df.agg(*[expr.alias(f"c{i}") for i, (_, _, expr) in enumerate(checks)])
@@ -58,34 +64,19 @@ def _stacked(df: DataFrame, items: list[tuple[str, str, F.Column]]) -> DataFrame
             .where(F.col("value").isNotNull()))
 
 
-def _key_value(columns: list[str]) -> F.Column:
-    """A key as text: the value itself, or an unambiguous JSON form for composite keys.
-
-    NULL when any part is NULL, since NULL takes part in no key or unique rule.
-    """
-    if len(columns) == 1:
-        return F.col(columns[0]).cast("string")
-    present = F.lit(True)
-    for c in columns:
-        present = present & F.col(c).isNotNull()
-    return F.when(present, F.to_json(F.struct(*[F.col(c) for c in columns])))
-
-
 def key_rules(df: DataFrame, table: str) -> DataFrame:
-    """Primary-key and unique-value violations of one table, in one grouped count.
+    """Primary-key and unique-value violations of one table: rows whose value occurs more than once.
 
-    Every key and unique column set is stacked into ``(rule, column_name,
-    value)`` rows and counted together; rows whose value occurs more than once
-    are violations. Partial aggregation absorbs a value shared by many rows.
+    Each key is counted on its own column, so the scan reads nothing else and
+    keys keep their type. A key with a NULL part takes part in no rule. Partial
+    aggregation absorbs a value that many rows share.
     """
-    key = ["lookup", "id"] if table == "lookups" else ["id"]
-    items = [("primary_key", ", ".join(key), _key_value(key))]
-    items += [("unique", ", ".join(cols), _key_value(list(cols))) for cols in UNIQUE.get(table, ())]
-    counts = (_stacked(df, items).groupBy("rule", "column_name", "value")
-              .agg(F.count(F.lit(1)).alias("n")))
-    return (counts.where(F.col("n") > 1).groupBy("rule", "column_name")
-            .agg(F.sum("n").alias("violations"))
-            .select(F.lit(table).alias("table_name"), "column_name", "rule", "violations"))
+    keys = [("primary_key", ("lookup", "id") if table == "lookups" else ("id",))]
+    keys += [("unique", columns) for columns in UNIQUE.get(table, ())]
+    counted = [_rows(df.select(*columns).dropna().groupBy(*columns).agg(F.count("*").alias("n")).where("n > 1")
+                     .agg(F.sum("n").alias("n")), table, ", ".join(columns), rule, F.col("n"))
+               for rule, columns in keys]
+    return reduce(DataFrame.unionByName, counted)
 
 
 def foreign_key_rules(tables: dict[str, DataFrame], codes: DataFrame) -> list[DataFrame]:
@@ -122,12 +113,11 @@ def foreign_key_rules(tables: dict[str, DataFrame], codes: DataFrame) -> list[Da
     return out
 
 
-def expected_rules() -> list[tuple[str, str, str]]:
+def expected_rules(tables: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
     """Every (table_name, column_name, rule) the check reports, violations or not."""
     rules = []
-    for table in ("clientes", "produtos", "pedidos", "itenspedido", "lookups"):
-        rules += [(table, c, "not_null") for c in model_columns(table)
-                  if c not in NULLABLE.get(table, frozenset())]
+    for table, df in tables.items():
+        rules += [(table, c, "not_null") for c in required_columns(table, df.columns)]
         rules += [(table, c, "max_length") for c in MAX_LENGTH.get(table, {})]
         rules.append((table, "lookup, id" if table == "lookups" else "id", "primary_key"))
         rules += [(table, ", ".join(cols), "unique") for cols in UNIQUE.get(table, ())]
@@ -139,8 +129,9 @@ def check_constraints(customers: DataFrame, products: DataFrame, orders: DataFra
                       lines: DataFrame, codes: DataFrame) -> DataFrame:
     """Every constraint of the source model with its violation count.
 
-    ``customers``, ``products``, ``orders`` and ``lines`` are current state;
-    ``codes`` is the distinct ``(lookup, id, nome)`` rows of the code tables.
+    ``customers``, ``products``, ``orders`` and ``lines`` are current state and
+    ``codes`` the distinct rows of the code tables. What dates a row
+    (``change_seq``, for codes ``replicated_at``) is checked where it is present.
     Rules without violations are reported with 0.
     """
     tables = {"clientes": customers, "produtos": products, "pedidos": orders,
@@ -154,7 +145,7 @@ def check_constraints(customers: DataFrame, products: DataFrame, orders: DataFra
     for part in parts[1:]:
         found = found.unionByName(part)
     spark = customers.sparkSession
-    every = spark.createDataFrame(expected_rules(), "table_name string, column_name string, "
+    every = spark.createDataFrame(expected_rules(tables), "table_name string, column_name string, "
                                                     "rule string")
     return (every.join(found, ["table_name", "column_name", "rule"], "left")
             .select("table_name", "column_name", "rule",
@@ -164,14 +155,15 @@ def check_constraints(customers: DataFrame, products: DataFrame, orders: DataFra
 
 def _check_constraints_sql() -> str:
     """Reference SQL (DuckDB) for ``check_constraints`` over the raw tables."""
-    from vitrine.plans.silver import (CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE,
-                                      CURRENT_ORDERS_CTE, CURRENT_PRODUCTS_CTE, with_ctes)
+    from vitrine.plans.silver import CURRENT_CUSTOMERS_CTE, CURRENT_ORDERS_CTE, CURRENT_PRODUCTS_CTE, with_ctes
+    lines = """current_lines AS (
+  SELECT * FROM itenspedido QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_seq DESC) = 1)"""
     source = {"clientes": "current_customers", "produtos": "current_products",
               "pedidos": "current_orders", "itenspedido": "current_lines", "lookups": "codes"}
     parts = []
     for table, view in source.items():
-        for column in model_columns(table):
-            if column not in NULLABLE.get(table, frozenset()):
+        for column in checked_columns(table):
+            if column not in NULLABLE[table]:
                 parts.append(f"SELECT '{table}', '{column}', 'not_null', count(*) FILTER "
                              f"(WHERE {column} IS NULL) FROM {view}")
         for column, limit in MAX_LENGTH.get(table, {}).items():
@@ -196,7 +188,7 @@ def _check_constraints_sql() -> str:
                      f"WHERE {column} IS NOT NULL AND {column} NOT IN ({keys})")
     union = "\nUNION ALL ".join(parts)
     return with_ctes(CURRENT_CUSTOMERS_CTE, CURRENT_PRODUCTS_CTE, CURRENT_ORDERS_CTE,
-                     CURRENT_LINES_CTE, "codes AS (SELECT DISTINCT lookup, id, nome FROM lookups)",
+                     lines, "codes AS (SELECT DISTINCT * FROM lookups)",
                      select=f"SELECT col0 AS table_name, col1 AS column_name, col2 AS rule, "
                             f"CAST(col3 AS BIGINT) AS violations FROM (\n{union}) "
                             f"AS t(col0, col1, col2, col3) ORDER BY 1, 2, 3")

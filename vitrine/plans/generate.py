@@ -74,6 +74,10 @@ PRICE_RANGE = (97.0, 345.0)
 MARGIN_RANGE = (0.40, 0.60)
 
 
+MODELS = tuple(name + suffix for name in MODEL_NAMES for suffix in MODEL_SUFFIXES)
+BRAND_MODELS = 6  # models that each brand has to itself
+
+
 class Draws:
     """Deterministic pseudo-random column expressions keyed by ``(seed, field, key)``."""
 
@@ -164,10 +168,30 @@ def _code_counts(lookups: DataFrame) -> dict[str, int]:
             distinct_lookups(lookups).groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def free_tax_numbers(customers: DataFrame, stored: DataFrame, step: int) -> DataFrame:
+    """``customers`` with another tax number for those whose number a ``stored`` customer has.
+
+    New numbers come from keys ``step`` further on, which no other new customer
+    uses while ids and steps stay below 10**9; whoever meets a stored number
+    again moves on again.
+    """
+    taken = stored.select(F.regexp_replace("cpf", "[^0-9]", "").alias("_number")).distinct()
+    number = F.regexp_replace("cpf", "[^0-9]", "")
+    turn = 1
+    while not (clashes := customers.join(taken, number == F.col("_number"), "left_semi")).isEmpty():
+        moved = clashes.withColumn("cpf", cpf_from_key(F.col("id") + F.lit(turn * step)))
+        customers = customers.join(taken, number == F.col("_number"), "left_anti").unionByName(moved)
+        turn += 1
+    return customers
+
+
 def generate_customers(spark: SparkSession, n: int, lookups: DataFrame, seed: int = 42,
                        as_of: str | dt.date = "2026-06-30", first_id: int = 1,
-                       partitions: int | None = None) -> DataFrame:
-    """``n`` customers with ids from ``first_id``, in the shop's source schema."""
+                       partitions: int | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """``n`` customers with ids from ``first_id``, in the shop's source schema.
+
+    None gets a tax number that a customer of ``stored`` has.
+    """
     counts = _code_counts(lookups)
     rows = spark.range(first_id, first_id + n, numPartitions=partitions)
     r = Draws(seed, F.col("id"))
@@ -202,14 +226,18 @@ def generate_customers(spark: SparkSession, n: int, lookups: DataFrame, seed: in
                      F.lpad(F.pmod(F.col("id"), F.lit(10_000)).cast("string"), 4, "0"),
                      F.lit("@"), Draws(seed, F.col("id")).choice("provider", EMAIL_PROVIDERS),
                      F.floor(F.col("id") / F.lit(10_000)).cast("string"), F.lit(".com.br"))
-    return out.select("id", "nome", "sobrenome", "id_genero", "id_estadocivil",
-                      email.alias("email"), "cpf", "telefone", "endereco", "bairro", "cidade",
-                      "estado", "cep", "data_cadastro", "id_emailmarketing")
+    out = out.select("id", "nome", "sobrenome", "id_genero", "id_estadocivil",
+                     email.alias("email"), "cpf", "telefone", "endereco", "bairro", "cidade",
+                     "estado", "cep", "data_cadastro", "id_emailmarketing")
+    return out if stored is None else free_tax_numbers(out, stored, n)
 
 
 def generate_products(spark: SparkSession, n: int, lookups: DataFrame, seed: int = 42,
                       first_id: int = 1, partitions: int | None = None) -> DataFrame:
-    """``n`` products with ids from ``first_id``, in the shop's source schema."""
+    """``n`` products with ids from ``first_id``, in the shop's source schema.
+
+    Each brand has models of its own; a product is one of its brand's.
+    """
     counts = _code_counts(lookups)
     rows = spark.range(first_id, first_id + n, numPartitions=partitions)
     r = Draws(seed, F.col("id"))
@@ -218,6 +246,8 @@ def generate_products(spark: SparkSession, n: int, lookups: DataFrame, seed: int
         .when(gender == 2, r.weighted("size_f", list(zip(*SIZES[2])))) \
         .otherwise(r.weighted("size_u", list(zip(*SIZES[3]))))
     words = F.concat_ws(" ", *[r.choice(f"word{i}", DESCRIPTION_WORDS) for i in range(12)])
+    brand = r.integer("brand", 1, counts.get("marcas", 1))
+    model = (brand - 1) * BRAND_MODELS + r.integer("model", 0, BRAND_MODELS - 1)
     base = rows.select(
         "id", ean13_from_key(F.col("id")).alias("sku"),
         F.substring(F.concat(F.upper(F.substring(words, 1, 1)), F.substring(words, 2, 400),
@@ -228,8 +258,8 @@ def generate_products(spark: SparkSession, n: int, lookups: DataFrame, seed: int
         size.alias("tamanho"),
         r.integer("stock", 0, 100).alias("estoque"),
         r.integer("category", 1, counts.get("categorias", 1)).alias("id_categoria"),
-        r.integer("brand", 1, counts.get("marcas", 1)).alias("id_marca"),
-        F.concat(r.choice("model", MODEL_NAMES), r.choice("suffix", MODEL_SUFFIXES)).alias("modelo"),
+        brand.alias("id_marca"),
+        F.element_at(F.array(*map(F.lit, MODELS)), F.pmod(model, F.lit(len(MODELS))) + 1).alias("modelo"),
         gender.cast("int").alias("id_genero"),
         r.choice("colour", COLOURS).alias("cor"))
     brands = code_labels(lookups, "marcas", "_marca", "id_marca")

@@ -44,7 +44,8 @@ def shop_load_run(spark: SparkSession, lake: Lakehouse, lookups: DataFrame,
     codes = seed_lookups(lookups, lake, LAYER)
 
     customers = _add(lake, "clientes", generate.generate_customers(
-        spark, new_customers, lookups, seed, as_of, first_id=_max_id(lake, "clientes") + 1))
+        spark, new_customers, lookups, seed, as_of, first_id=_max_id(lake, "clientes") + 1,
+        stored=lake.read(LAYER, "clientes") if lake.exists(LAYER, "clientes") else None))
     if not lake.exists(LAYER, "produtos") or lake.read(LAYER, "produtos").isEmpty():
         lake.replace(generate.generate_products(spark, new_products, lookups, seed), LAYER,
                      "produtos")
