@@ -65,3 +65,40 @@ def test_segment_filter_and_sample(spark, small_root):
     s2 = {r.id_cliente for r in rfv.rfv_sample(table.repartition(7), 40, seed=5).collect()}
     assert len(s1) == 40 and s1 == s2
     assert rfv.rfv_sample(table, 10_000, seed=5).count() == table.count()
+
+
+def test_views_of_scored_customers(spark):
+    # Made-up customers: segment, orders, spend, mean ticket, days since the last order, scores.
+    rows = [(1, "VIP a", 4, "400.00", 100.0, 5, 5, 4, 3), (2, "VIP a", 2, "100.00", 50.0, 9, 4, 3, 2),
+            (3, "b", 1, "100.00", 100.0, 40, 3, 1, 2), (4, "b", 0, "0.00", None, None, 1, 1, 1)]
+    table = spark.createDataFrame(
+        [(i, f"n{i}", f"e{i}", "c", "SP", s, f, Decimal(v), t, d, r, q, m, r + q + m) for i, s, f, v, t, d, r, q, m in rows],
+        "id_cliente bigint, nome_completo string, email string, cidade string, estado string, segmento_cliente string, "
+        "frequencia_compras bigint, valor_total_gasto decimal(28,2), ticket_medio double, dias_ultima_compra int, "
+        "score_recencia int, score_frequencia int, score_valor int, rfv_score_total int")
+    assert [tuple(r) for r in rfv.rfv_segment_summary(table).collect()] == [
+        ("VIP a", 2, Decimal("500.00"), 75.0, 50.0), ("b", 2, Decimal("100.00"), 100.0, 50.0)]
+    assert tuple(rfv.rfv_overview(table).first()) == (4, 2, Decimal("600.00"), 150.0, 250 / 3, 1.75, 2, 50.0)
+    assert [tuple(r) for r in rfv.rfv_segment_scores(table).collect()] == [("VIP a", 4.5, 3.5, 2.5), ("b", 2.0, 1.0, 1.5)]
+    assert [tuple(r)[1:] for r in rfv.rfv_score_bands(table).orderBy("id_cliente").collect()] == [
+        ("score-alto", "score-alto", "score-medio"), ("score-alto", "score-medio", "score-baixo"),
+        ("score-medio", "score-baixo", "score-baixo"), ("score-baixo",) * 3]
+    first = {key: [r.Cliente for r in rfv.rfv_customer_list(table, key, 4).collect()] for key in rfv.LIST_SORTS}
+    assert first == {"valor": ["n1", "n2", "n3", "n4"], "frequencia": ["n1", "n2", "n3", "n4"],
+                     "score": ["n1", "n2", "n3", "n4"], "recencia": ["n1", "n2", "n3", "n4"]}
+    last = rfv.rfv_customer_list(table, "recencia", 4).collect()[-1]
+    assert tuple(last) == ("n4", "e4", "c", "SP", "b", 0, 0, Decimal("0.00"))
+
+
+def test_page_shows_what_the_single_queries_give(spark, small_root):
+    import json
+    from vitrine import jobs
+    about = lambda text: round(float(text), 6)
+    shown = {}
+    for row in jobs.rfv_dashboard(spark, small_root).collect():
+        shown.setdefault(row.view, []).append(json.loads(row.payload, parse_float=about))
+    for view, job in (("summary", jobs.rfv_segment_summary), ("overview", jobs.rfv_overview), ("scores", jobs.rfv_segment_scores),
+                      ("list", jobs.rfv_customer_list), ("bands", jobs.rfv_score_bands), ("sample", jobs.rfv_sample)):
+        alone = [json.loads(x, parse_float=about) for x in job(spark, small_root).toJSON().collect()]
+        named = [{k: v for k, v in row.items() if v is not None} for row in shown[view]]
+        assert sorted(map(str, named)) == sorted(map(str, alone))

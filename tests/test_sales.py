@@ -93,10 +93,20 @@ def test_top_categories_share_taken_before_limit(spark):
     assert rows[0].percentual_receita == pytest.approx(50.0)
 
 
-def test_sales_dashboard_runs(spark, small_root):
-    out = jobs.sales_dashboard(spark, small_root)
-    views = {r.view for r in out.select("view").distinct().collect()}
-    assert {"kpis", "daily", "categories", "regions", "products", "channels"} <= views
+def test_sales_page_shows_what_the_single_queries_give(spark, small_root):
+    import json
+    about = lambda text: round(float(text), 6)
+    shown = {}
+    for row in jobs.sales_dashboard(spark, small_root).collect():
+        shown.setdefault(row.view, []).append({k: v for k, v in json.loads(row.payload, parse_float=about).items() if v is not None})
+    for view, job in (("kpis", jobs.kpi_report), ("categories", jobs.top_categories), ("regions", jobs.sales_by_region),
+                      ("city_state_share", jobs.top_city_state_share), ("products", jobs.product_leaderboard),
+                      ("channels", jobs.channel_performance), ("channel_index", jobs.channel_revenue_index)):
+        alone = [json.loads(x, parse_float=about) for x in job(spark, small_root).toJSON().collect()]
+        assert sorted(map(str, shown.pop(view))) == sorted(map(str, alone))
+    average = {r["data"]: r.get("media_movel") for r in shown.pop("daily")}
+    assert average == {str(r.data): r.media_movel and about(r.media_movel) for r in jobs.revenue_moving_avg(spark, small_root).collect()}
+    assert not shown
 
 
 def test_unlimited_shares_sum_to_100(spark, odd_root):

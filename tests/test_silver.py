@@ -1,6 +1,7 @@
 """Current state and the silver star schema against reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine import jobs
 from vitrine.plans import silver
@@ -31,6 +32,13 @@ def test_current_orders_one_row_per_id(spark, odd_root):
     assert shop.current_orders.count() == ids
 
 
+def test_silver_orders_drop_negative_totals_only(spark, small_root):
+    orders = Shop(spark, small_root).current_orders.where("id <= 3").withColumn(
+        "total", F.when(F.col("id") == 1, F.lit(-0.01)).when(F.col("id") == 2, F.lit(0.0)).otherwise(5.0))
+    kept = silver.silver_orders(orders.withColumn("ingestion_ts_utc", F.current_timestamp())).collect()
+    assert sorted((r.id, str(r.total)) for r in kept) == [(2, "0.00"), (3, "5.00")]
+
+
 def test_fact_job_writes_and_reads_back(spark, small_root, oracle):
     df = jobs.fact_order(spark, small_root)
     oracle(df, silver.FACT_ORDER_SQL, small_root)

@@ -2,10 +2,11 @@
 
 ``raw_root`` is the folder holding the raw tables as ``<table>.parquet``.
 Every job reads the whole raw tables it needs, builds the current state and
-the silver frames as one lazy plan, and runs the query with its default
-parameters. Jobs that must leave a table behind write it under a fresh folder
-of the application's shared root (see ``vitrine.session.work_dir``) and
-return what they read back.
+the silver frames as one lazy plan, and runs the query. The sales, customer and
+delivery queries also accept the folder of a published lake, and pass options
+such as ``start``, ``end`` or ``limit`` on to the query. Jobs that must leave a
+table behind write it under a fresh folder of the application's shared root (see
+``vitrine.session.work_dir``) and return what they read back.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from vitrine.operators.cdc import current_rows
 from vitrine.plans import (baskets, cohorts, cube, delivery, generate, gold, load_run, margin, people, refresh,
                            repurchase, restatement, rfv, sales, silver)
 from vitrine.session import reusable, work_dir
-from vitrine.shop import Shop, SilverShop
+from vitrine.shop import Shop, SilverShop, open_shop
 from vitrine.sources import codes, jdbc
 from vitrine.sources.raw import read_raw
 from vitrine.sources.tables import Lakehouse
@@ -79,128 +80,129 @@ def dim_product(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # Customer segmentation -----------------------------------------------------
 
-def rfv_segments(spark: SparkSession, raw_root: str) -> DataFrame:
+def rfv_segments(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """RFV scores, segment and action for every customer, biggest spenders first."""
-    shop = Shop(spark, raw_root)
-    return rfv.rfv_segments(shop.customers, shop.fact)
+    shop = open_shop(spark, raw_root)
+    return rfv.rfv_segments(shop.customers, shop.fact, **options)
 
 
-def rfv_segment_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+def rfv_segment_summary(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Customers, revenue, mean ticket and share per RFV segment."""
-    shop = Shop(spark, raw_root)
-    return rfv.rfv_segment_summary(rfv.rfv_table(shop.customers, shop.fact))
+    shop = open_shop(spark, raw_root)
+    return rfv.rfv_segment_summary(rfv.rfv_table(shop.customers, shop.fact, **options))
 
 
-def rfv_overview(spark: SparkSession, raw_root: str) -> DataFrame:
+def rfv_overview(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """One row of customer-base figures from the RFV result."""
-    shop = Shop(spark, raw_root)
-    return rfv.rfv_overview(rfv.rfv_table(shop.customers, shop.fact))
+    shop = open_shop(spark, raw_root)
+    return rfv.rfv_overview(rfv.rfv_table(shop.customers, shop.fact, **options))
 
 
-def rfv_segment_scores(spark: SparkSession, raw_root: str) -> DataFrame:
+def rfv_segment_scores(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Mean R, F and V scores per segment."""
-    shop = Shop(spark, raw_root)
-    return rfv.rfv_segment_scores(rfv.rfv_table(shop.customers, shop.fact))
+    shop = open_shop(spark, raw_root)
+    return rfv.rfv_segment_scores(rfv.rfv_table(shop.customers, shop.fact, **options))
 
 
-def rfv_sample(spark: SparkSession, raw_root: str) -> DataFrame:
+def rfv_sample(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """A fixed-size, seeded sample of scored customers for the score matrix."""
-    shop = Shop(spark, raw_root)
-    return rfv.rfv_sample(rfv.rfv_table(shop.customers, shop.fact))
+    shop = open_shop(spark, raw_root)
+    return rfv.rfv_sample(rfv.rfv_table(shop.customers, shop.fact, **options))
 
 
-def rfv_score_bands(spark: SparkSession, raw_root: str) -> DataFrame:
+def rfv_score_bands(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """High, medium and low bands of each customer's three scores."""
-    shop = Shop(spark, raw_root)
-    return rfv.rfv_score_bands(rfv.rfv_table(shop.customers, shop.fact))
+    shop = open_shop(spark, raw_root)
+    return rfv.rfv_score_bands(rfv.rfv_table(shop.customers, shop.fact, **options))
 
 
-def rfv_customer_list(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The top 100 customers by spend as a display table."""
-    shop = Shop(spark, raw_root)
-    return rfv.rfv_customer_list(rfv.rfv_table(shop.customers, shop.fact))
+def rfv_customer_list(spark: SparkSession, raw_root: str, sort_by: str = "valor", n: int = 100,
+                      **options) -> DataFrame:
+    """The top customers, by default 100 by spend, as a display table."""
+    shop = open_shop(spark, raw_root)
+    return rfv.rfv_customer_list(rfv.rfv_table(shop.customers, shop.fact, **options), sort_by, n)
 
 
-def rfv_dashboard(spark: SparkSession, raw_root: str) -> DataFrame:
+def rfv_dashboard(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """The RFV page: every view from one segmentation, as (view, payload) rows."""
-    shop = Shop(spark, raw_root)
-    views = rfv.rfv_dashboard(shop.customers, shop.fact)
+    shop = open_shop(spark, raw_root)
+    views = rfv.rfv_dashboard(shop.customers, shop.fact, **options)
     views.pop("rfv")
     return sales.page_rows(views)
 
 
 # Sales ---------------------------------------------------------------------
 
-def executive_kpis(spark: SparkSession, raw_root: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Period KPIs against the period 90 days earlier."""
-    return sales.executive_kpis(Shop(spark, raw_root).fact)
+    return sales.executive_kpis(open_shop(spark, raw_root).fact, **options)
 
 
-def daily_sales(spark: SparkSession, raw_root: str) -> DataFrame:
+def daily_sales(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Orders, customers, revenue, ticket and units per order day."""
-    return sales.daily_sales(Shop(spark, raw_root).fact)
+    return sales.daily_sales(open_shop(spark, raw_root).fact, **options)
 
 
-def top_categories(spark: SparkSession, raw_root: str) -> DataFrame:
+def top_categories(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Top categories by revenue with their revenue share."""
-    shop = Shop(spark, raw_root)
-    return sales.top_categories(shop.fact, shop.products)
+    shop = open_shop(spark, raw_root)
+    return sales.top_categories(shop.fact, shop.products, **options)
 
 
-def sales_by_region(spark: SparkSession, raw_root: str) -> DataFrame:
+def sales_by_region(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Revenue, customers, orders and units per state and city."""
-    shop = Shop(spark, raw_root)
-    return sales.sales_by_region(shop.fact, shop.customers)
+    shop = open_shop(spark, raw_root)
+    return sales.sales_by_region(shop.fact, shop.customers, **options)
 
 
-def top_products(spark: SparkSession, raw_root: str) -> DataFrame:
+def top_products(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Top product groups by revenue with stock turnover."""
-    shop = Shop(spark, raw_root)
-    return sales.top_products(shop.fact, shop.products)
+    shop = open_shop(spark, raw_root)
+    return sales.top_products(shop.fact, shop.products, **options)
 
 
-def brand_turnover(spark: SparkSession, raw_root: str) -> DataFrame:
+def brand_turnover(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Units sold against stock per brand and category."""
-    shop = Shop(spark, raw_root)
-    return sales.brand_turnover(shop.fact, shop.products)
+    shop = open_shop(spark, raw_root)
+    return sales.brand_turnover(shop.fact, shop.products, **options)
 
 
-def channel_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+def channel_performance(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Sales and delivery success per channel."""
-    return sales.channel_performance(Shop(spark, raw_root).fact)
+    return sales.channel_performance(open_shop(spark, raw_root).fact, **options)
 
 
-def revenue_moving_avg(spark: SparkSession, raw_root: str) -> DataFrame:
+def revenue_moving_avg(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Seven-row moving average of daily revenue."""
-    return sales.revenue_moving_avg(sales.daily_sales(Shop(spark, raw_root).fact))
+    return sales.revenue_moving_avg(sales.daily_sales(open_shop(spark, raw_root).fact, **options))
 
 
-def kpi_report(spark: SparkSession, raw_root: str) -> DataFrame:
+def kpi_report(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """KPIs with delivery rate and display texts."""
-    return sales.kpi_report(sales.executive_kpis(Shop(spark, raw_root).fact))
+    return sales.kpi_report(sales.executive_kpis(open_shop(spark, raw_root).fact, **options))
 
 
-def channel_revenue_index(spark: SparkSession, raw_root: str) -> DataFrame:
+def channel_revenue_index(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Each channel's revenue relative to the largest channel."""
-    return sales.channel_revenue_index(sales.channel_performance(Shop(spark, raw_root).fact))
+    return sales.channel_revenue_index(sales.channel_performance(open_shop(spark, raw_root).fact, **options))
 
 
-def top_city_state_share(spark: SparkSession, raw_root: str) -> DataFrame:
+def top_city_state_share(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """State shares of the five top-selling cities' revenue."""
-    shop = Shop(spark, raw_root)
-    return sales.top_city_state_share(sales.sales_by_region(shop.fact, shop.customers))
+    shop = open_shop(spark, raw_root)
+    return sales.top_city_state_share(sales.sales_by_region(shop.fact, shop.customers, **options))
 
 
-def product_leaderboard(spark: SparkSession, raw_root: str) -> DataFrame:
+def product_leaderboard(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """The ten best-selling product groups as display cards."""
-    shop = Shop(spark, raw_root)
-    return sales.product_leaderboard(sales.top_products(shop.fact, shop.products))
+    shop = open_shop(spark, raw_root)
+    return sales.product_leaderboard(sales.top_products(shop.fact, shop.products, **options))
 
 
-def sales_dashboard(spark: SparkSession, raw_root: str) -> DataFrame:
+def sales_dashboard(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """The sales page: every view over one shared fact scan, as (view, payload) rows."""
-    shop = Shop(spark, raw_root)
-    return sales.page_rows(sales.sales_dashboard(shop.fact, shop.customers, shop.products))
+    shop = open_shop(spark, raw_root)
+    return sales.page_rows(sales.sales_dashboard(shop.fact, shop.customers, shop.products, **options))
 
 
 def gold_sales_cube(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -243,73 +245,73 @@ def customer_master(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, raw_root: str) -> DataFrame:
     """How many customers of each first-purchase month buy in every later month."""
-    return cohorts.cohort_retention(Shop(spark, raw_root).fact)
+    return cohorts.cohort_retention(open_shop(spark, raw_root).fact)
 
 
-def repurchase_scores(spark: SparkSession, raw_root: str) -> DataFrame:
+def repurchase_scores(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Each customer's chance to buy again within 90 days."""
-    shop = Shop(spark, raw_root)
+    shop = open_shop(spark, raw_root)
     # Training and scoring read the orders several times.
     orders = reusable(shop.fact.select("id_cliente", "data_pedido"))
-    return repurchase.repurchase_scores(shop.customers, orders)
+    return repurchase.repurchase_scores(shop.customers, orders, **options)
 
 
 # Delivery ------------------------------------------------------------------
 
-def delivery_time_by_channel(spark: SparkSession, raw_root: str) -> DataFrame:
+def delivery_time_by_channel(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Mean order-to-delivery days per channel, fastest first."""
-    return delivery.delivery_time_by_channel(Shop(spark, raw_root).fact)
+    return delivery.delivery_time_by_channel(open_shop(spark, raw_root).fact, **options)
 
 
-def delivery_status_mix(spark: SparkSession, raw_root: str) -> DataFrame:
+def delivery_status_mix(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Delivered versus not delivered orders with share, transit time and freight."""
-    return delivery.delivery_status_mix(Shop(spark, raw_root).fact)
+    return delivery.delivery_status_mix(open_shop(spark, raw_root).fact, **options)
 
 
-def delivery_by_state(spark: SparkSession, raw_root: str) -> DataFrame:
+def delivery_by_state(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Deliveries, transit time, fast share and freight per state."""
-    shop = Shop(spark, raw_root)
-    return delivery.delivery_by_state(shop.fact, shop.customers)
+    shop = open_shop(spark, raw_root)
+    return delivery.delivery_by_state(shop.fact, shop.customers, **options)
 
 
-def delivery_timeline(spark: SparkSession, raw_root: str) -> DataFrame:
+def delivery_timeline(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Transit time, deliveries and freight per order date."""
-    return delivery.delivery_timeline(Shop(spark, raw_root).fact)
+    return delivery.delivery_timeline(open_shop(spark, raw_root).fact, **options)
 
 
-def delivery_headline(spark: SparkSession, raw_root: str) -> DataFrame:
+def delivery_headline(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Headline delivery figures from the fastest channel."""
     return delivery.delivery_headline(
-        delivery.delivery_time_by_channel(Shop(spark, raw_root).fact))
+        delivery.delivery_time_by_channel(open_shop(spark, raw_root).fact, **options))
 
 
-def top_delivery_states(spark: SparkSession, raw_root: str) -> DataFrame:
+def top_delivery_states(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """The ten states with most deliveries."""
-    shop = Shop(spark, raw_root)
-    return delivery.top_delivery_states(delivery.delivery_by_state(shop.fact, shop.customers))
+    shop = open_shop(spark, raw_root)
+    return delivery.top_delivery_states(delivery.delivery_by_state(shop.fact, shop.customers, **options))
 
 
-def delivery_state_report(spark: SparkSession, raw_root: str) -> DataFrame:
+def delivery_state_report(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Per-state delivery figures formatted for display."""
-    shop = Shop(spark, raw_root)
-    return delivery.delivery_state_report(delivery.delivery_by_state(shop.fact, shop.customers))
+    shop = open_shop(spark, raw_root)
+    return delivery.delivery_state_report(delivery.delivery_by_state(shop.fact, shop.customers, **options))
 
 
-def delivery_dashboard(spark: SparkSession, raw_root: str) -> DataFrame:
+def delivery_dashboard(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """The delivery page: every view over one shared fact scan, as (view, payload) rows."""
-    shop = Shop(spark, raw_root)
-    return sales.page_rows(delivery.delivery_dashboard(shop.fact, shop.customers))
+    shop = open_shop(spark, raw_root)
+    return sales.page_rows(delivery.delivery_dashboard(shop.fact, shop.customers, **options))
 
 
-def approx_daily_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+def approx_daily_customers(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Orders and approximate distinct customers per day over the whole history."""
-    return delivery.approx_daily_customers(Shop(spark, raw_root).fact)
+    return delivery.approx_daily_customers(open_shop(spark, raw_root).fact, **options)
 
 
-def delivery_time_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+def delivery_time_quantiles(spark: SparkSession, raw_root: str, **options) -> DataFrame:
     """Approximate median and 90th percentile of transit days per state."""
-    shop = Shop(spark, raw_root)
-    return delivery.delivery_time_quantiles(shop.fact, shop.customers)
+    shop = open_shop(spark, raw_root)
+    return delivery.delivery_time_quantiles(shop.fact, shop.customers, **options)
 
 
 # Raw, bronze and streaming ----------------------------------------------------

@@ -225,21 +225,22 @@ def brand_turnover(fact: DataFrame, products: DataFrame, start=DEFAULT_START,
 
 # Derived views ---------------------------------------------------------------
 
-def revenue_moving_avg(daily: DataFrame, window_rows: int = 7) -> DataFrame:
-    """Mean revenue of each day's row and the ``window_rows - 1`` rows before it.
+def moving_average(window_rows: int = 7) -> Column:
+    """Mean revenue of each day's row and the ``window_rows - 1`` rows before it, over the daily result.
 
     Rows, not calendar days: days without orders are skipped. NULL until a
-    full window exists. The window runs over the daily result (one row per
-    day), so its single ordering partition stays small.
+    full window exists. There is one row per day, so the single ordering
+    partition stays small.
     """
     w = Window.orderBy("data").rowsBetween(-(window_rows - 1), 0)
     revenue = F.col("receita_total")
-    return (daily.select(
-        "data", "receita_total",
-        F.when(F.count(revenue).over(w) == window_rows,
-               F.try_divide(F.sum(revenue).over(w).cast("double"), F.lit(window_rows)))
-        .alias("media_movel"))
-        .orderBy("data"))
+    return F.when(F.count(revenue).over(w) == window_rows,
+                  F.try_divide(F.sum(revenue).over(w).cast("double"), F.lit(window_rows)))
+
+
+def revenue_moving_avg(daily: DataFrame, window_rows: int = 7) -> DataFrame:
+    """Each day's revenue and its moving average (see ``moving_average``)."""
+    return daily.select("data", "receita_total", moving_average(window_rows).alias("media_movel")).orderBy("data")
 
 
 def kpi_report(kpis: DataFrame) -> DataFrame:
@@ -305,7 +306,7 @@ def sales_dashboard(fact: DataFrame, customers: DataFrame, products: DataFrame,
     channels = reusable(channel_performance(window, start, end))
     return {
         "kpis": kpi_report(kpis),
-        "daily": daily.join(revenue_moving_avg(daily).select("data", "media_movel"), "data"),
+        "daily": daily.withColumn("media_movel", moving_average()),
         "categories": top_categories(window, products, start, end),
         "regions": regions,
         "city_state_share": top_city_state_share(regions),

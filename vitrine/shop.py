@@ -87,3 +87,9 @@ class SilverShop:
     @cached_property
     def products(self) -> DataFrame:
         return self.lake.read("silver", "dim_produto")
+
+
+def open_shop(spark: SparkSession, root: str) -> Shop | SilverShop:
+    """The shop under ``root``: the published star schema where a layer refresh left one, else the raw tables."""
+    published = SilverShop(spark, root)
+    return published if published.lake.exists("silver", "fact_pedido") else Shop(spark, root)
