@@ -201,7 +201,8 @@ def language(spark: SparkSession, model: Model, text: Column) -> Column:
     @F.arrow_udf(_RESULT)
     def run(texts: pa.Array) -> pa.Array:
         return label(sent.value, texts)
-    return run(text)
+    # Spark would run a deterministic function again for each filter on its result.
+    return run.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from vitrine.llm import batches
 
@@ -42,9 +43,10 @@ def post(keys: np.ndarray, docs: np.ndarray, buckets: int, **places: np.ndarray)
     alone = first & np.r_[first[1:], True][:len(keys)]
     known = {k: v[~alone] for k, v in columns.items()}
     found = rows(known["docs"] % buckets, buckets, buckets, keys=keys[~alone], **known)
-    columns["docs"] = np.where(alone, columns["docs"], -1)
-    return found + rows((keys[first] % np.uint64(buckets)).astype(np.int64), buckets, 0, keys=keys[first],
-                        **{k: v[first] for k, v in columns.items()})
+    lot = (keys % np.uint64(buckets)).astype(np.int64)
+    once = first & ~alone
+    return (found + rows(lot[alone], buckets, 0, keys=keys[alone], **{k: v[alone] for k, v in columns.items()})
+            + rows(lot[once], buckets, 0, keys=keys[once]))
 
 
 def give_back(buckets: int):
@@ -55,10 +57,16 @@ def give_back(buckets: int):
         keys = batches.joined(table.column("keys"), np.uint64)
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
-        columns = {k: batches.joined(table.column(k), np.int64)[order] for k in ("docs", "places")
-                   if table.column(k).null_count < len(table)}
+        # Rows without documents stand for postings that have gone back already.
+        owned = np.repeat(table.column("docs").is_valid().to_numpy(), pc.binary_length(table.column("keys")).to_numpy() // 8)
+        columns = {k: np.zeros(len(keys), np.int64) for k in ("docs", "places") if table.column(k).null_count < len(table)}
+        for name, values in columns.items():
+            values[owned] = batches.joined(table.column(name), np.int64)
+            columns[name] = values[order]
         same = keys[1:] == keys[:-1]
-        keep = (np.r_[same, False] | np.r_[False, same])[:len(keys)] & (columns["docs"] >= 0)
+        keep = (np.r_[same, False] | np.r_[False, same])[:len(keys)] & owned[order]
+        if not keep.any():
+            return pa.Table.from_batches([], _SCHEMA)
         kept = {k: v[keep] for k, v in columns.items()}
         return pa.Table.from_batches([batch(rows(kept["docs"] % buckets, buckets, buckets, keys=keys[keep], **kept))])
     return run

@@ -93,6 +93,8 @@ class Encoder:
         whole = pc.or_(pc.match_substring(texts, _CUT), pc.match_substring(texts, "<|"))  # special tokens
         if self.keeps_space:  # runs of white space whose ids are not those of their parts
             whole = pc.or_(whole, pc.or_(pc.match_substring(texts, "  "), pc.match_substring_regex(texts, r"\s $")))
+        else:  # the small form of this letter has two characters, the second of which is no letter
+            whole = pc.or_(whole, pc.match_substring(texts, "\u0130"))
         parts = pc.replace_substring_regex(texts, _WORD_END, rf"\1{_CUT}\2")
         if self.keeps_space:
             parts = pc.replace_substring(parts, " ", f"{_CUT} ")
