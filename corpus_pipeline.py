@@ -3,13 +3,13 @@
 ``STAGES`` lists the steps in order. Each takes the documents that the step
 before kept, as they were stored, and returns the ones that it keeps with the
 columns they came with; the last returns where each document lies in the packed
-training sequences. Documents without a ``doc_id`` go through all steps but are
-never linked to near-duplicates.
+training sequences. Documents without a ``doc_id`` go through all steps like the
+others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import exact_dedup, jaccard_join, language_id, mixing, packing
@@ -30,14 +30,17 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by near-duplicate texts, the one with the smallest ``doc_id``."""
-    found = jaccard_join.near_duplicates(docs)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").select(
-        F.struct(*(F.col(f"`{x}`") for x in docs.columns)).alias("row"), "doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return (rows.withColumn("place", place).where("place = 1").select("row.*")
-            .unionByName(docs.where("doc_id is null")))
+    """One document of each group linked by near-duplicate texts, the one with the smallest ``doc_id``.
+
+    Texts that share a ``doc_id``, or have none, are told apart by a hash of
+    the text; equal texts must be gone already.
+    """
+    again = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id"))
+    own = F.when(F.col("doc_id").isNull() | F.col("shared_id").isNotNull(), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    rows = (docs.select(F.struct("*").alias("row"), "doc_id", "text").join(again, F.col("doc_id") == F.col("shared_id"), "left")
+            .select("row", own.alias("doc_id"), "text"))
+    first = jaccard_join.near_duplicates(rows).where("doc_id = component_id").select("doc_id").distinct()
+    return rows.join(first, "doc_id", "left_semi").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
