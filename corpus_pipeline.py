@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import exact_dedup, jaccard_join, language_id, mixing, packing
-from vitrine.session import work_dir
+from vitrine.session import reusable, work_dir
+
+FEW_IDS = 100_000  # ids that may be sent to every executor
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,12 +37,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Texts that share a ``doc_id``, or have none, are told apart by a hash of
     the text; equal texts must be gone already.
     """
-    again = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id"))
+    again = reusable(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id")))
+    if again.limit(FEW_IDS + 1).count() <= FEW_IDS:
+        again = F.broadcast(again)
     own = F.when(F.col("doc_id").isNull() | F.col("shared_id").isNotNull(), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
-    rows = (docs.select(F.struct("*").alias("row"), "doc_id", "text").join(again, F.col("doc_id") == F.col("shared_id"), "left")
-            .select("row", own.alias("doc_id"), "text"))
-    first = jaccard_join.near_duplicates(rows).where("doc_id = component_id").select("doc_id").distinct()
-    return rows.join(first, "doc_id", "left_semi").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(again, F.col("doc_id") == F.col("shared_id"), "left")
+    first = (jaccard_join.near_duplicates(rows.select(own.alias("doc_id"), "text"))
+             .where("doc_id = component_id").select(F.col("doc_id").alias("own_id")).distinct())
+    return rows.select("row", own.alias("own_id")).join(first, "own_id", "left_semi").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
