@@ -236,14 +236,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
     lists = "doc_id bigint, places binary, keys binary"
-    shared = (docs.where(F.col("doc_id").isNotNull() & (F.length("text") >= LENGTH)).mapInArrow(_post(buckets), sharing.BLOCKS)
+    named = docs.where("doc_id is not null")  # both joins below read one shuffle of these
+    shared = (named.where(F.length("text") >= LENGTH).mapInArrow(_post(buckets), sharing.BLOCKS)
               .groupBy("bucket").applyInArrow(sharing.give_back(buckets), sharing.BLOCKS)
               .groupBy("bucket").applyInArrow(_by_document, lists))
-    marked = (docs.join(shared, "doc_id").mapInArrow(
+    marked = (named.join(shared, "doc_id").mapInArrow(
         _regions(buckets), "shard int, texts binary, sizes binary, docs binary, starts binary")
         .groupBy("shard").applyInArrow(_mark(buckets), sharing.BLOCKS)
         .groupBy("bucket").applyInArrow(_by_document, lists))
-    return docs.join(marked.select("doc_id", "places"), "doc_id", "left").mapInArrow(
+    nameless = docs.where("doc_id is null").withColumn("places", F.lit(None).cast("binary"))
+    return named.join(marked.select("doc_id", "places"), "doc_id", "left").unionByName(nameless).mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
 
