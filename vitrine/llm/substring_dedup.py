@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.llm import batches, hashing, sharing
 
@@ -234,7 +235,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     document. An empty table gives an empty result; other columns are not read.
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
+    if docs.schema["doc_id"].dataType != T.LongType():  # a cast without effect would keep Spark from sharing the shuffle
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     lists = "doc_id bigint, places binary, keys binary"
     named = docs.where("doc_id is not null")  # both joins below read one shuffle of these
     shared = (named.where(F.length("text") >= LENGTH).mapInArrow(_post(buckets), sharing.BLOCKS)
