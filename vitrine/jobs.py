@@ -11,19 +11,21 @@ table behind write it under a fresh folder of the application's shared root (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import quality, rules
+from vitrine.operators import audit, quality, rules
 from vitrine.operators.cdc import current_rows
-from vitrine.plans import (baskets, cohorts, cube, delivery, generate, gold, load_run, margin, people, refresh,
-                           repurchase, restatement, rfv, sales, silver)
+from vitrine.plans import (baskets, cohorts, contacts, cube, delivery, forecast, generate, gold, load_run, margin,
+                           migration, people, refresh, repurchase, restatement, rfv, sales, silver)
 from vitrine.session import reusable, work_dir
 from vitrine.shop import Shop, SilverShop, open_shop
 from vitrine.sources import codes, jdbc
 from vitrine.sources.raw import read_raw
 from vitrine.sources.tables import Lakehouse
-from vitrine.streaming import bronze, changes
+from vitrine.streaming import bronze, changes, history
 
 
 def _lakehouse(spark: SparkSession, purpose: str) -> Lakehouse:
@@ -463,6 +465,52 @@ def check_constraints(spark: SparkSession, raw_root: str) -> DataFrame:
                                      t[("current", "lookups")])
 
 
+def replication_audit(spark: SparkSession, raw_root: str, as_of: str = "2026-06-30T00:00:00Z") -> DataFrame:
+    """Rows that the lake's copy of the shop database missed or held in an old version at ``as_of``."""
+    raw = Shop(spark, raw_root).raw
+    found = []
+    for table in audit.AUDITED:
+        source, replica = audit.replica_as_of(getattr(raw, table), as_of)
+        found.append(audit.differences(source, replica).select(F.lit(table).alias("tabela"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
+# Customer records --------------------------------------------------------------
+
+def customer_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every period of every customer's data, kept up to date from the change stream."""
+    root = work_dir(spark, "history")
+    return history.customer_history(spark, raw_root, root, f"{root}/_checkpoints/history")
+
+
+def clean_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Standardised customers as silver ``clientes``; unusable values go to ``quarantine.clientes``."""
+    checked = reusable(contacts.checked_customers(Shop(spark, raw_root).current_customers))
+    return _lakehouse(spark, "clean").replace_many({
+        ("silver", "clientes"): contacts.clean_customers(checked),
+        ("quarantine", "clientes"): contacts.quarantine(checked)})[("silver", "clientes")]
+
+
+def campaign_audiences(spark: SparkSession, raw_root: str, **options) -> DataFrame:
+    """Addresses that may be written to, published as one mailing list (folder ``lista``) per segment."""
+    shop = Shop(spark, raw_root)
+    lists = contacts.campaign_audiences(shop.current_customers, shop.codes,
+                                        rfv.rfv_table(shop.customers, shop.fact, **options))
+    lists = lists.withColumn("lista", contacts.list_number(F.col("segmento_cliente")))
+    return _lakehouse(spark, "campaigns").replace(lists, "gold", "campanhas", partition_by=["lista"]).drop("lista")
+
+
+def sales_forecast(spark: SparkSession, raw_root: str, **options) -> DataFrame:
+    """Expected revenue per sales channel and day of the coming month, with a range."""
+    return forecast.sales_forecast(open_shop(spark, raw_root).fact, **options)
+
+
+def segment_migration(spark: SparkSession, raw_root: str, **options) -> DataFrame:
+    """Customers that moved from one RFV segment to another between month ends."""
+    shop = open_shop(spark, raw_root)
+    return migration.segment_migration(shop.customers, shop.fact, **options)
+
+
 # Generation ------------------------------------------------------------------
 # Each generator makes as many new rows as the matching table holds today, so a
 # run's work grows with the data; keys continue after the current maxima.
