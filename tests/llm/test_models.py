@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from vitrine.llm import graphs, language_id, neighbours, quality
 
@@ -58,3 +59,20 @@ def test_connected_components(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(50, i) for i in range(51, 70)] + [(5, 5), (70, 71), (71, 70)]
     found = {r.node: r.root for r in graphs.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert found == {**{i: 10 for i in range(10, 41)}, **{i: 50 for i in range(50, 70)}, 70: 70, 71: 70}
+
+
+@pytest.mark.parametrize("count", [1, 2, 15, 60])
+def test_every_query_gets_its_neighbours_in_small_tables(spark, count):
+    vectors = np.random.default_rng(count).normal(size=(count, 24))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)] * 2, "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == ({i: min(20, count - 1) for i in range(count)} if count > 1 else {})
+
+
+def test_small_tables_are_searched_whole(spark):
+    vectors = np.random.default_rng(3).normal(size=(15, 24))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    near = vectors @ vectors.T
+    for r in neighbours.nearest_neighbours(table, table).collect():
+        others = sorted((j for j in range(15) if j != r.query_id), key=lambda j: -near[r.query_id, j])
+        assert r.vec_id == others[r["rank"] - 1] and abs(r.score - near[r.query_id, r.vec_id]) < 1e-12

@@ -29,6 +29,7 @@ RECALL = 0.96         # aimed at, measured on the sample queries
 SAMPLE_QUERIES = 200
 GROUP_ROWS = 20_000   # candidates that one task ranks at once
 QUERY_EVERY = 20
+EVERY = 1 << 20       # more buckets than a table has
 
 
 def _signs(size: int) -> np.ndarray:
@@ -105,7 +106,7 @@ def _probes(candidates: DataFrame, queries: DataFrame, nearest: int) -> int:
             .withColumn("place", place).where(F.col("place") <= nearest).collect())
     if not true:
         return 1
-    order = np.argsort(axes(wanted, 1 << 20), axis=2)  # place of every axis for each query
+    order = np.argsort(axes(wanted, EVERY), axis=2)  # place of every axis for each query
     bucket = axes(np.array([r.embedding for r in true]))[:, :, 0]
     first = order[:, [r.query for r in true]][np.arange(TABLES)[:, None], np.arange(len(true)), bucket].min(axis=0)
     return int(np.sort(first)[min(len(first) - 1, int(np.ceil(RECALL * len(first))))]) + 1
@@ -173,34 +174,46 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
         groups[code] = (group, parts)
         group, filled = (group + parts, 0) if parts > 1 else (group, filled + count)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            wanted = _matrix(batch.column(1))
-            found = axes(wanted, probes)
-            size = 2 * rotated(wanted[:1]).shape[2]
-            for i, name in enumerate(batch.column(0).to_pylist()):
-                asked: dict[int, list[int]] = {}
-                for code in (found[:, i] + np.arange(TABLES)[:, None] * size).ravel().tolist():
-                    first, parts = groups.get(code, (0, 0))
-                    for group in range(first, first + parts):
-                        asked.setdefault(group, []).append(code)
-                rows += [(group, name, i, codes) for group, codes in asked.items()]
-            if rows:
-                at, names, places, codes = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(at, pa.int32()), pa.array(names, pa.int64()), batch.column(1).take(pa.array(places)),
-                     pa.array(codes, pa.list_(pa.int32()))], ["group", "vec_id", "embedding", "codes"])
+    def ask(tables: int, probes: int):
+        """Task that sends each query to the groups of its nearest buckets in the first tables."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = []
+                wanted = _matrix(batch.column(1))
+                found = axes(wanted, probes)[:tables]
+                size = 2 * rotated(wanted[:1]).shape[2]
+                for i, name in enumerate(batch.column(0).to_pylist()):
+                    asked: dict[int, list[int]] = {}
+                    for code in (found[:, i] + np.arange(tables)[:, None] * size).ravel().tolist():
+                        first, parts = groups.get(code, (0, 0))
+                        for group in range(first, first + parts):
+                            asked.setdefault(group, []).append(code)
+                    rows += [(group, name, i, codes) for group, codes in asked.items()]
+                if rows:
+                    at, names, places, codes = zip(*rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(at, pa.int32()), pa.array(names, pa.int64()), batch.column(1).take(pa.array(places)),
+                         pa.array(codes, pa.list_(pa.int32()))], ["group", "vec_id", "embedding", "codes"])
+        return run
 
     deal = F.create_map(*(F.lit(x) for code, (first, _) in groups.items() for x in (code, first))) if groups else None
     parts = F.create_map(*(F.lit(x) for code, (_, n) in groups.items() for x in (code, n))) if groups else None
     at = (deal[F.col("code")] + F.pmod(F.xxhash64("vec_id"), parts[F.col("code")])) if groups else F.lit(0)
-    found = (firsts.mapInArrow(ask, "group int, vec_id bigint, embedding array<double>, codes array<int>").groupBy("group")
-             .cogroup(placed.withColumn("group", at.cast("int")).groupBy("group"))
-             .applyInArrow(_rank(nearest + 1), "first_id bigint, vec_id bigint, score double"))
+    placed = placed.withColumn("group", at.cast("int"))
     best = Window.partitionBy("first_id").orderBy(F.desc("score"), "vec_id")
-    found = (found.groupBy("first_id", "vec_id").agg(F.max("score").alias("score"))
-             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= nearest + 1).drop("place"))
+
+    def search(some: DataFrame, tables: int, probes: int) -> DataFrame:
+        found = (some.mapInArrow(ask(tables, probes), "group int, vec_id bigint, embedding array<double>, codes array<int>")
+                 .groupBy("group").cogroup(placed.groupBy("group"))
+                 .applyInArrow(_rank(nearest + 1), "first_id bigint, vec_id bigint, score double"))
+        return (found.groupBy("first_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("place", F.row_number().over(best)).where(F.col("place") <= nearest + 1).drop("place"))
+    found = reusable(search(firsts, TABLES, probes))
+    # Queries whose buckets hold too few vectors look into every bucket of one table, which holds them all.
+    enough = found.groupBy("first_id").count().where(F.col("count") >= min(nearest + 1, candidates.count()))
+    short = reusable(firsts.join(enough, F.col("vec_id") == F.col("first_id"), "left_anti"))
+    if not short.isEmpty():
+        found = found.join(enough, "first_id", "left_semi").unionByName(search(short, 1, EVERY))
     members = queries.join(firsts.withColumnRenamed("vec_id", "first_id"), "embedding").select(
         F.col("vec_id").alias("query_id"), "first_id")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
