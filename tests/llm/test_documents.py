@@ -78,6 +78,36 @@ def test_near_duplicates(docs, rows):
     assert len(set(group.values())) < len(group)
 
 
+def test_common_passage_brings_no_documents_together(spark):
+    """Only pairs of near copies are compared, though all texts have most of their shingles in common with others."""
+    draw = random.Random(3)
+    words = lambda count: [f"w{draw.randrange(10**6)}" for _ in range(count)]
+    passage, texts = words(60), []
+    for _ in range(30):
+        text = passage + words(60)
+        texts += [" ".join(text), " ".join([*text[:-1], "changed"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sets = jaccard_join.rarest_first(jaccard_join.shared_shingles(docs))
+    near = {r.node: r.root for r in jaccard_join.neighbourhoods(sets).collect()}
+    assert near == {i: i - i % 2 for i in range(60)}
+
+
+def test_blocks_of_a_neighbourhood_lose_no_link(spark):
+    """Each text is similar to the next two only, and any two blocks are compared."""
+    draw = random.Random(4)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(words[10 * i:10 * i + 150])) for i in range(25)], "doc_id bigint, text string")
+    sets = jaccard_join.rarest_first(jaccard_join.shared_shingles(docs)).persist()
+    for block in (3, 2000):
+        links = {(min(r), max(r)) for r in jaccard_join.links(sets, block).collect()}
+        assert all(b - a <= 2 for a, b in links)
+        reached = {0}
+        for _ in range(25):
+            reached |= {x for pair in links if reached & set(pair) for x in pair}
+        assert reached == set(range(25))
+    sets.unpersist()
+
+
 def test_exact_copies(docs, odd, rows):
     low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     digest = {r[0]: hashlib.sha256((r[1] or "").translate(low).encode()).hexdigest() for r in rows}

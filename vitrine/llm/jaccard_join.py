@@ -7,16 +7,16 @@ A document's set is its distinct runs of five words. The join has three parts:
    has none. One exchange of packed shingle hashes finds those that occur in
    more than one document; the few documents that remain carry on with only
    their shared shingles, and equal sets carry on as one.
-2. **Heavy-light candidates.** In hash order, two similar sets meet early. Small
-   sets are posted under every pair of their first shingles (fixed-size
-   subsets); large sets, and the small ones near the boundary, under every
-   single one (inverted lists), far enough that similar sets have at least
-   ``COMMON`` lists in common, which a shared passage alone does not give. The boundary is where the postings and list
-   scans that the two ways need together are fewest.
-3. **Links.** First each document is compared with a few typical members of
-   its lists only, which joins groups of copies without pairing them off. Then
-   every remaining pair of a list whose members are still apart is compared, so
-   no link between different groups is lost. All comparisons are exact.
+2. **Neighbourhoods.** A second exchange counts in how many of these sets each
+   shingle occurs and puts the rarest first. So few shingles of a set may be
+   missing in a similar one that both have one of their first ones in common
+   (prefix filter). Sets that are linked by such a shingle, over any number of
+   steps, are one neighbourhood. Frequent lines and passages come last in the
+   order and link nothing.
+3. **Links.** The sets of a neighbourhood meet in one task, which compares all
+   that it has not yet linked and returns only the links that join groups. A
+   large neighbourhood is cut into blocks, and each two blocks are compared in
+   a task of their own. All comparisons are exact.
 
 Shingles are compared by 48-bit hashes: two different ones of a compared pair
 agree with a chance of about one in a billion.
@@ -28,7 +28,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import batches, hashing, sharing
@@ -37,9 +38,8 @@ from vitrine.session import reusable
 
 WORDS = 5
 PERCENT = 75
-COMMON = 16  # single first shingles that a pair must have in common
-LEADERS = 16         # typical members of a long list
-FIRST_PARTNERS = 6   # of them that a document is compared with before all that remain apart
+BITS = 48     # of a shingle's hash
+BLOCK = 2000  # sets compared with each other in one task
 POSTINGS_A_BLOCK = 1_000_000
 
 _DOCS = "doc_id bigint, n_shingles bigint, set_id bigint, shared array<bigint>"
@@ -52,7 +52,7 @@ def _post(size: int, buckets: int):
         with np.errstate(over="ignore"):
             marks = np.array([hashing.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
         rows = sharing.rows(docs % buckets, buckets, buckets, docs=docs, sets=marks, sizes=sizes)
-        return sharing.batch(rows + sharing.post(np.concatenate(sets) >> np.uint64(16), np.repeat(docs, sizes), buckets))
+        return sharing.batch(rows + sharing.post(np.concatenate(sets) >> np.uint64(64 - BITS), np.repeat(docs, sizes), buckets, BITS))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sets, count = [], [], 0
@@ -72,7 +72,10 @@ def _post(size: int, buckets: int):
 
 
 def _gather(percent: int):
-    """Group task: each document's set size, and its shared shingles if a partner is possible."""
+    """Group task: each document's set size, and its shared shingles if a partner is possible.
+
+    Shingles that come with a count are ordered by it, the others by their hash.
+    """
     def run(table: pa.Table) -> pa.Table:
         heads = table.filter(table.column("sets").is_valid())
         docs, first = np.unique(batches.joined(heads.column("docs"), np.int64), return_index=True)
@@ -84,8 +87,10 @@ def _gather(percent: int):
         counts = np.bincount(owners, minlength=len(docs))
         keep = (100 * counts >= percent * sizes) & (counts > 0)
         chosen = keep[owners]
+        rarity = batches.joined(posts.column("places"), np.int64)
+        rarity = rarity[chosen] if len(rarity) else np.zeros(chosen.sum(), np.int64)
         keys, owners = keys[chosen], owners[chosen]
-        order = np.lexsort((keys, owners))
+        order = np.lexsort((keys, rarity, owners))
         keys, owners = keys[order], owners[order]
         new = np.r_[True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])][:len(keys)]
         keys, owners = keys[new], owners[new]
@@ -108,115 +113,107 @@ def shared_shingles(docs: DataFrame, size: int = WORDS, percent: int = PERCENT)
             .groupBy("bucket").applyInArrow(_gather(percent), _DOCS))
 
 
-def cheapest_boundary(sets: DataFrame) -> int:
-    """The set size from which inverted lists cost less than pairs of shingles.
+def _post_sets(buckets: int):
+    """Task that posts the shingles of sets by hash, and the sets' sizes by document."""
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            docs, sizes, sets = (part.column(i).to_numpy() for i in range(3))
+            keys = part.column(3).flatten().to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            keys, owners = keys[order], np.repeat(docs, pc.list_value_length(part.column(3)).to_numpy())[order]
+            yield sharing.batch(sharing.rows(docs % buckets, buckets, buckets, docs=docs, sets=sets, sizes=sizes)
+                                + sharing.rows(sharing.ranges(keys, BITS, buckets), buckets, 0, keys=keys, docs=owners))
+    return run
 
-    Below the boundary a set costs a posting for each pair of its first
-    shingles. From three quarters of it on, each single first shingle costs a
-    scan of its list. Costs are summed by quarter powers of two of the set size,
-    so only some two hundred sums reach the driver.
-    """
-    singles = sets.select(F.explode(F.expr("slice(shared, 1, slack + least)")).alias("key"))
-    scan = singles.agg(F.count("*") / F.greatest(F.approx_count_distinct("key"), F.lit(1))).first()[0] or 1.0
-    steps = (sets.groupBy(F.floor(F.log2("n_shingles") * 4).alias("step"))
-             .agg(F.sum(F.expr("(slack + 2) * (slack + 1) / 2")), F.sum(F.expr("slack + least"))).collect())
 
-    def cost(boundary: int) -> float:
-        return sum(pairs * (step < boundary) + scan * single * (step >= boundary - 2)
-                   for step, pairs, single in steps)
-    best = min(range(max([s[0] for s in steps], default=0) + 4), key=cost)
-    return int(np.ceil(2 ** (best / 4)))
+def _count(buckets: int):
+    """Group task: shingles of more than one set go back to their documents with the number of sets."""
+    def run(table: pa.Table) -> pa.Table:
+        if table.column("bucket")[0].as_py() >= buckets:
+            return table
+        keys, docs = batches.joined(table.column("keys"), np.uint64), batches.joined(table.column("docs"), np.int64)
+        _, names, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        counts = counts[names]
+        order = np.argsort(keys, kind="stable")  # near keys compress well
+        keys, docs, counts = keys[order], docs[order], counts[order]
+        keep = counts > 1
+        return pa.Table.from_batches([sharing.batch(sharing.rows(
+            docs[keep] % buckets, buckets, buckets, keys=keys[keep], docs=docs[keep], places=counts[keep]))])
+    return run
 
 
-def _postings(sets: DataFrame, boundary: int) -> DataFrame:
-    """Small sets under pairs of first shingles, large ones under singles.
+def rarest_first(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``sets`` as ``shared_shingles`` gives them, with the shingles that two of them have, rarest first.
 
-    ``weight`` says how much of the common lists that a pair needs, ``least``, a
-    list counts for: one of pairs is enough.
+    Sets that have no possible partner among the others are left out. There are
+    far fewer shingles than in all documents, so fewer buckets hold them.
     """
-    columns = ["doc_id", "n_shingles", "least"]
-    first = F.slice("shared", 1, F.col("slack") + 2)
-    pairs = F.flatten(F.transform(first, lambda x, i: F.transform(
-        F.slice(first, i + 2, F.size(first)), lambda y: F.xxhash64(x, y))))
-    singles = F.slice("shared", 1, F.col("slack") + F.col("least"))
-    return (sets.where(F.col("n_shingles") < boundary)
-            .select(F.explode(pairs).alias("key"), *columns, F.lit(COMMON).alias("weight"))
-            .union(sets.where(F.col("n_shingles") * 100 >= boundary * PERCENT)
-                   .select(F.explode(singles).alias("key"), *columns, F.lit(1).alias("weight"))))
-
-
-def _fits(a: str, b: str) -> F.Column:
-    """Whether two set sizes allow the similarity."""
-    return (F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT)
+    buckets = -(-int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    return (sets.select("doc_id", "n_shingles", "set_id", "shared").mapInArrow(_post_sets(buckets), sharing.BLOCKS)
+            .groupBy("bucket").applyInArrow(_count(buckets), sharing.BLOCKS)
+            .groupBy("bucket").applyInArrow(_gather(percent), _DOCS).where("shared is not null"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose shingle sets are similar enough, counted exactly."""
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                 F.col("shared").alias(f"set_{x}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * PERCENT).select("a", "b"))
+def neighbourhoods(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``(node, root)``: documents whose sets are linked by first shingles, over any number of steps.
 
-
-def _common(rows: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of ``rows`` with enough lists in common, and how many."""
-    return (rows.where(_fits("n_a", "n_b")).groupBy("a", "b")
-            .agg(F.sum("weight").alias("count"), F.min("needed").alias("needed")).where("count >= needed"))
-
-
-def _first_pairs(posts: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each document of ``posts`` with those leaders of its lists that it has most lists in common with.
-
-    A list has one leader for every eight members, and ``LEADERS`` at most: the
-    one of largest ``order`` among those with the same seat.
+    Similar sets are always in one neighbourhood: each lacks so few shingles of
+    the other that one of its first, in the order that all sets have, is common.
     """
-    seat = F.pmod(F.xxhash64("doc_id"), F.least(F.lit(LEADERS), F.ceil(F.col("members") / 8)))
-    lead = (leaders.groupBy("key", seat.alias("seat"))
-            .agg(F.max(F.struct("order", "doc_id", "n_shingles", "least")).alias("lead")))
-    best = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    rows = posts.join(lead, "key").where("doc_id <> lead.doc_id").select(
-        F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("lead.doc_id").alias("b"),
-        F.col("lead.n_shingles").alias("n_b"), "weight", F.least("least", "lead.least").alias("needed"))
-    return (_common(rows).withColumn("place", F.row_number().over(best))
-            .where(F.col("place") <= FIRST_PARTNERS).select("a", "b"))
-
-
-def _typical_pairs(posts: DataFrame) -> DataFrame:
-    """First pairs with the most typical members: those whose lists have the most members in all."""
-    typical = posts.groupBy("doc_id").agg(F.sum("members").alias("order"))
-    return _first_pairs(posts, posts.join(typical, "doc_id"))
-
-
-def _mixed(posts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Lists whose members are not all in one group yet, with each member's group and the list's largest."""
-    posts = (posts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("root", F.coalesce("root", "doc_id")))
-    mixed = (posts.groupBy("key", "root").count()
-             .groupBy("key").agg(F.count("*").alias("groups"), F.max_by("root", F.struct("count", "root")).alias("main"))
-             .where("groups > 1"))
-    return posts.join(mixed, "key")
-
-
-def _joining_pairs(mixed: DataFrame) -> DataFrame:
-    """First pairs of documents outside a list's largest group with some members of it."""
-    order = F.xxhash64("doc_id", F.lit("joining"))
-    return _first_pairs(mixed.where("root <> main"), mixed.where("root = main").withColumn("order", order))
+    first = F.slice("shared", 1, F.size("shared") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1)
+    posts = sets.select("doc_id", F.explode(first).alias("key"))
+    lists = posts.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key", "a")
+    return connected_components(posts.join(lists, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct())
 
 
-def _open_pairs(mixed: DataFrame) -> DataFrame:
-    """All pairs that share enough lists and are not yet in one group.
+def similar(docs: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, shared: pa.ListArray,
+            percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links that join the similar ones of some sets, at most one a set, as pairs of ``docs``.
 
-    A list's largest group is set against the rest only, so what is linked
-    already costs nothing.
+    With two different ``blocks``, only sets of different ones are compared.
     """
-    one = mixed.select("key", "root", "main", "weight", "least", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"))
-    two = mixed.where("root <> main").select("key", F.col("root").alias("root_b"), F.col("least").alias("least_b"),
-                                             F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))
-    rows = one.join(two, "key").where("root <> root_b and (root = main or a < b)")  # two others meet twice
-    rows = rows.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "n_a", "n_b", "weight",
-                       F.least("least", "least_b").alias("needed"))
-    return _common(rows).select("a", "b")
+    values, names = np.unique(shared.flatten().to_numpy(), return_inverse=True)
+    begins = np.r_[0, np.cumsum(pc.list_value_length(shared).to_numpy())]
+    lengths = np.diff(begins)
+    marked = np.zeros(len(values), bool)
+    apart = blocks.min() != blocks.max()
+    group, links = np.arange(len(docs)), []
+    for i in range(len(docs) - 1):
+        rest = np.arange(i + 1, len(docs))
+        rest = rest[(group[rest] != group[i]) & (~apart | (blocks[rest] != blocks[i]))
+                    & (100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i]))]
+        if not len(rest):
+            continue
+        own = names[begins[i]:begins[i + 1]]
+        marked[own] = True
+        ends = np.cumsum(lengths[rest])
+        at = np.arange(ends[-1]) + np.repeat(begins[rest] - ends + lengths[rest], lengths[rest])
+        both = np.add.reduceat(marked[names[at]].astype(np.int64), ends - lengths[rest])
+        marked[own] = False
+        for j in rest[100 * both >= percent * (sizes[i] + sizes[rest] - both)].tolist():
+            if group[i] != group[j]:
+                links.append((int(docs[i]), int(docs[j])))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Group task: the links of a neighbourhood, or of two blocks of it."""
+    docs, sizes, blocks = (table.column(x).to_numpy() for x in ("doc_id", "n_shingles", "block"))
+    found = similar(docs, sizes, blocks, table.column("shared").combine_chunks())
+    return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def links(sets: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``(a, b)``: enough of the links between similar ``sets`` to join all that reach each other."""
+    near = neighbourhoods(sets)
+    blocks = near.groupBy("root").agg(F.ceil(F.count("*") / F.lit(block)).alias("blocks"))
+    members = (near.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+               .withColumn("tile", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")))
+    return (sets.join(members.withColumnRenamed("node", "doc_id"), "doc_id")
+            .select("root", "tile", "doc_id", "n_shingles", "block", "shared")
+            .groupBy("root", "tile").applyInArrow(_compare, "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -231,21 +228,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = reusable(shared_shingles(docs))
     firsts = docs.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    need = F.ceil(F.col("n_shingles") * PERCENT / 100)
-    sets = reusable(docs.where("shared is not null").join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id")
-                    .withColumn("slack", (F.size("shared") - need).cast("int"))
-                    .withColumn("least", F.least(F.lit(COMMON), need).cast("int"))
-                    .select("doc_id", "n_shingles", "shared", "slack", "least"))
-    posts = _postings(sets, cheapest_boundary(sets))
-    lists = posts.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    posts = reusable(posts.join(lists, "key"))
-    links = reusable(_links(_typical_pairs(posts), sets))
-    groups = connected_components(links)
-    for pairs in (_joining_pairs, _open_pairs):
-        more = reusable(_links(pairs(_mixed(posts, groups)), sets))
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = connected_components(links)
+    sets = docs.where("shared is not null")
+    sets = sets.join(sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "doc_id")
+    groups = connected_components(links(reusable(rarest_first(sets))))
     return (docs.join(firsts, "set_id", "left").join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("root", F.when(F.col("n_shingles") > 0, F.col("first_id")),
                                                        "doc_id").alias("component_id")))
