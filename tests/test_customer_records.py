@@ -132,6 +132,8 @@ def test_migration_agrees_with_segmentation_at_each_month_end(spark, small_root)
         before[month, old] += count
     assert all(r.percentual == pytest.approx(100 * r.clientes / before[r.mes, r.segmento_anterior]) for r in got)
     assert migration.segment_migration(people, fact, "2026-01-01", "2026-02-27").count() == 0
+    fact.unpersist()
+    people.unpersist()
 
 
 def test_differences_between_two_copies(spark):
