@@ -152,6 +152,20 @@ def test_passage_of_lines_known_from_other_texts(spark):
         assert found == [(4, 3, 40, 60)]
 
 
+@pytest.mark.parametrize("changed", [{29, 30}, {9, 19, 29, 30, 39, 49}])
+def test_changed_passage_of_lines_known_from_other_texts(spark, changed):
+    """No seed of the passage occurs first in the document that has all of it."""
+    draw = random.Random(10)
+    words = lambda count: [f"w{draw.randrange(10**6)}" for _ in range(count)]
+    one, two = words(30), words(30)
+    other = [f"{x}x" if i in changed else x for i, x in enumerate(one + two)]
+    texts = [" ".join(words(40) + x + words(40)) for x in (one, two, one, two, one + two, other)]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id bigint, text string").repartition(parts, "doc_id")
+        found = [(r.doc_id, r.source_id, r.start, r.words) for r in passages.shared_passages(docs).collect()]
+        assert found == [(6, 5, 40, 60)]
+
+
 @pytest.mark.parametrize(("length", "changed"), [
     (59, {4, 54}), (60, set(range(4, 60, 5))), (200, set(range(4, 200, 5))), (59, set(range(3, 59, 4)))])
 def test_passage_with_changed_words(spark, length, changed):
