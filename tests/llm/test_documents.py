@@ -190,6 +190,8 @@ def test_passage_ends_pass_added_and_missing_words():
     here, there = (memoryview(np.array(x, np.uint16)) for x in ([1, 2, 3, 4, 5, 6, 7, 8], [1, 2, 3, 9, 4, 5, 6, 7, 8]))
     assert passages.extended(here, there, 0, 0, 1, 1) == (8, 9)
     assert passages.extended(there, here, 8, 7, -1, 1) == (9, 8)
+    assert passages.extended(here, there, 3, -1, -1, 1) == (0, 0)  # nothing lies before the first word
+    assert passages.extended(here, there, 8, 3, 1, 1) == (0, 0)
 
 
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
