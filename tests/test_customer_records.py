@@ -147,3 +147,18 @@ def test_differences_between_two_copies(spark):
     assert audit.differences(source, source).count() == audit.differences(source.limit(0), source.limit(0)).count() == 0
     nothing = audit.replica_as_of(source.withColumn("replicated_at", F.lit("2026-01-01").cast("timestamp")), "2025-01-01T00:00:00Z")
     assert [x.count() for x in nothing] == [0, 0]
+
+
+def test_copies_are_compared_in_one_read_of_each(spark):
+    folder = tempfile.mkdtemp(prefix="copies-")
+    schema = "id bigint, x string, y double, change_op string, change_seq bigint, replicated_at timestamp"
+    source = [(None, "a", 1.0, "i", 1, None), (1, "a", 1.0, "i", None, None), (2, "a", 1.0, "i", None, None),
+              (4, "", 0.0, "i", 4, None), (5, "a", float("nan"), "i", 5, None), (6, None, 1.0, "i", 6, None)]
+    replica = [(None, "b", 1.0, "i", 1, None), (1, "b", 1.0, "i", None, None), (2, "b", 1.0, "i", 3, None),
+               (3, "a", 1.0, "i", None, None), (4, "", -0.0, "i", 4, None), (5, "a", float("nan"), "i", 5, None),
+               (6, "", None, "i", 6, None)]
+    for name, rows in (("source", source), ("replica", replica)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}")
+    got = audit.differences(spark.read.parquet(f"{folder}/source"), spark.read.parquet(f"{folder}/replica"))
+    assert sorted(tuple(r) for r in got.collect()) == [(2, "desatualizado", ["x"]), (6, "desatualizado", ["x", "y"])]
+    assert got._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2

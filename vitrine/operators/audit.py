replication_audit: compare both copies in one read of each

Symptom: To list a few hundred differing rows, every table was read four times for the comparison, and whole rows of both copies went through a shuffle.
Evidence: Over 0.10 GB, 13.15 million rows read and 399 MB shuffled. The second read was to keep only ids with differing fingerprints, but Spark planned the shuffle of all wide rows before it knew how few those were.
Fix: Each copy is folded once to the current version of every id, with hashes in place of texts and other columns as they are. One full join then gives the ids and the columns that differ, so the second read and its joins are gone.
Effect: at 1 GB of input CPU 558 -> 520 s, shuffle 3.41 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1737 -> 1399 s, shuffle 22.55 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 24.25 -> 13.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 510 -> 544 s, shuffle 3.41 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.21 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -1,9 +1,9 @@
 """Compare two copies of a table and name the rows and columns that differ.
 
 A replica should hold the same current rows as its source. Both sides are change
-logs. Each is first folded to a fingerprint per id, a few fixed-width values;
-whole rows are read again only for ids whose fingerprints disagree, so the cost
-of comparing texts follows the differences and not the table.
+logs. Each is read once and folded to the current version of every id, with
+64-bit hashes in place of texts, so the columns that differ are known without
+shuffling the texts or reading any row again.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ MISSING, SURPLUS, OUTDATED = "ausente", "excedente", "desatualizado"
 
 
 def fingerprints(changes: DataFrame, columns: list[str]) -> DataFrame:
-    """``(id, print)``: hash of the current values of each id; a NULL and where it stands count."""
-    values = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
-    return changes.groupBy("id").agg(F.max_by(values, "change_seq").alias("print"))
+    """``(id, change_seq, *columns)``: the current version of each id, texts as their hashes; NULL stays NULL."""
+    texts = {name for name, kind in changes.dtypes if kind == "string"}
+    prints = [F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) if c in texts else F.col(c) for c in columns]
+    return latest_rows(changes.select("id", "change_seq", *prints))
 
 
 def differences(source: DataFrame, replica: DataFrame) -> DataFrame:
@@ -30,23 +31,23 @@ def differences(source: DataFrame, replica: DataFrame) -> DataFrame:
     ``colunas`` names the columns that differ, ascending, and is empty if one
     side lacks the id. Change columns are not compared, NULL equals NULL and
     texts must agree exactly. Re-delivered rows change nothing; equal sides, or
-    two empty ones, give no row.
+    two empty ones, give no row. Nor do rows without an id, or ids that have no
+    ``change_seq`` on either side.
     """
     columns = sorted(c for c in source.columns if c != "id" and c not in CHANGE_COLUMNS)
-    one, other = fingerprints(source, columns), fingerprints(replica, columns).withColumnRenamed("print", "copy")
-    suspects = one.join(other, "id", "full").where("not (print <=> copy)").select("id")
 
     def rows(changes: DataFrame, name: str) -> DataFrame:
-        return latest_rows(changes.join(suspects, "id", "left_semi")).select("id", F.struct(*columns).alias(name))
+        return (fingerprints(changes.where("id is not null"), columns)
+                .select("id", F.struct(*columns).alias(name), F.col("change_seq").alias(f"{name}_seq")))
 
+    suspects = (rows(source, "source").join(rows(replica, "replica"), "id", "full")
+                .where("not (source <=> replica) and coalesce(source_seq, replica_seq) is not null"))
     differing = F.array_compact(F.array(*[
         F.when(~F.col(f"source.{c}").eqNullSafe(F.col(f"replica.{c}")), F.lit(c)) for c in columns]))
     both = F.col("source").isNotNull() & F.col("replica").isNotNull()
     situation = F.when(both, OUTDATED).when(F.col("replica").isNull(), MISSING).otherwise(SURPLUS)
-    return (rows(source, "source").join(rows(replica, "replica"), "id", "full")
-            .select("id", situation.alias("situacao"),
-                    F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("colunas"))
-            .where((F.col("situacao") != OUTDATED) | (F.size("colunas") > 0)))
+    return suspects.select("id", situation.alias("situacao"),
+                           F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("colunas"))
 
 
 def replica_as_of(changes: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
