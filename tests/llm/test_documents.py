@@ -206,6 +206,30 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
     assert [tuple(r) for r in found] == want
 
 
+def test_token_files_are_read_in_place(spark, odd, tmp_path, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    monkeypatch.setattr(token_files, "SHARD_IDS", 1000)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        token_files.write_ids(odd, f"{tmp_path}/ids", path)
+        token_files.write_ids(odd.limit(0), f"{tmp_path}/none", path)
+        read = token_files.read_ids(spark, f"{tmp_path}/ids")
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        found = [tuple(r)[:3] for r in read.orderBy("start").collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    shards = [r["count"] for r in spark.read.parquet(f"{tmp_path}/ids").groupBy("part").count().collect()]
+    assert len(shards) > 1 and max(shards) > 1
+    assert [r[0] for r in found] == sorted((r.doc_id for r in odd.collect()), key=lambda x: -1 if x is None else x)
+    assert [r[1] for r in found] == [0, *itertools.accumulate(r[2] for r in found)][:-1]
+    assert token_files.read_ids(spark, f"{tmp_path}/none").count() == 0
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("values", [[], [5], range(1000), [7] * 300, [0, 2**32 - 1] * 100, [*range(500), 2**31]])
 def test_packed_ids_round_trip(values):
     ids = np.array(values, np.uint32)

@@ -31,7 +31,8 @@ TOKENIZER = "byte_bpe_50k.json"
 
 _HEAD = struct.Struct("<4sQIII")  # mark, ids, blocks, exceptions, packed words
 _MARK = b"PFB1"
-_SHARD = "part int, shard int, n_ids bigint, doc_ids binary, known binary, lengths binary, block_data binary"
+_SHARD = ("part int, shard int, first bigint, n_ids bigint, "
+          "doc_ids binary, known binary, lengths binary, block_data binary")
 
 
 def _lanes(width: int) -> Iterator[tuple[int, int, int]]:
@@ -102,22 +103,23 @@ def write_ids(docs: DataFrame, folder: str, path: str | None = None, end_id: int
 
     Each document ends with ``end_id``; a null or empty text has only that.
     Repeated rows are written as often as they occur, rows without a ``doc_id``
-    first. Other columns are not read.
+    first. Other columns are not read. ``first`` of a shard counts the ids that its
+    task has written before.
     """
     path = path or tokenizer_path(TOKENIZER)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, shard = TaskContext.get().partitionId(), 0
+        part, shard, first = TaskContext.get().partitionId(), 0, 0
         names, found, count = [], [], 0
 
         def flush() -> pa.RecordBatch:
             ids = np.concatenate(found)
             doc_ids = np.array([x or 0 for x in names], np.int64)
-            row = {"part": part, "shard": shard, "n_ids": len(ids), "doc_ids": planes(doc_ids),
+            row = {"part": part, "shard": shard, "first": first, "n_ids": len(ids), "doc_ids": planes(doc_ids),
                    "known": np.array([x is not None for x in names]).tobytes(),
                    "lengths": planes(np.array([len(x) for x in found], np.int64)), "block_data": pack_ids(ids)}
             return pa.RecordBatch.from_pylist([row], pa.schema([
-                ("part", pa.int32()), ("shard", pa.int32()), ("n_ids", pa.int64()),
+                ("part", pa.int32()), ("shard", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()),
                 *((x, pa.binary()) for x in ("doc_ids", "known", "lengths", "block_data"))]))
 
         for batch in batches:
@@ -127,7 +129,7 @@ def write_ids(docs: DataFrame, folder: str, path: str | None = None, end_id: int
                 count += len(found[-1])
                 if count >= SHARD_IDS:
                     yield flush()
-                    names, found, count, shard = [], [], 0, shard + 1
+                    names, found, count, shard, first = [], [], 0, shard + 1, first + count
         if names:
             yield flush()
 
@@ -138,19 +140,20 @@ def write_ids(docs: DataFrame, folder: str, path: str | None = None, end_id: int
 def read_ids(spark: SparkSession, folder: str, with_ids: bool = False) -> DataFrame:
     """Documents of the files in ``folder``: ``(doc_id, start, n_tokens, ids_crc32)``, with ``ids`` if asked for.
 
-    ``start`` counts the ids of all documents before. The sums before each shard
-    are taken over one small row a shard.
+    ``start`` counts the ids of all documents before. Shards know how many of their
+    own task stand before them, so only one small row for each task that wrote is
+    summed and broadcast, and the shards stay where they are read.
     """
     shards = spark.read.parquet(folder)
-    before = shards.select("part", "shard", (F.sum("n_ids").over(Window.orderBy("part", "shard")) - F.col("n_ids"))
-                           .alias("before"))
+    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("size"))
+    before = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
     kinds = [("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())]
     kinds += [("ids", pa.list_(pa.int64()))] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, start = unpack_ids(row["block_data"]).astype("<u4"), row["before"]
+                ids, start = unpack_ids(row["block_data"]).astype("<u4"), row["before"] + row["first"]
                 names = pa.array(from_planes(row["doc_ids"], np.int64), mask=~np.frombuffer(row["known"], bool))
                 lengths = from_planes(row["lengths"], np.int64)
                 ends = np.cumsum(lengths)
@@ -160,7 +163,7 @@ def read_ids(spark: SparkSession, folder: str, with_ids: bool = False) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, (_, kind) in zip(columns, kinds)],
                                                  [name for name, _ in kinds])
 
-    return shards.join(before, ["part", "shard"]).mapInArrow(
+    return shards.join(F.broadcast(before), "part").mapInArrow(
         run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<bigint>" * with_ids)
 
 
