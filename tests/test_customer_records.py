@@ -136,6 +136,20 @@ def test_migration_agrees_with_segmentation_at_each_month_end(spark, small_root)
     people.unpersist()
 
 
+def test_migration_shuffles_days_and_not_their_month_ends(spark):
+    day = dt.date(2026, 1, 10)
+    fact = spark.createDataFrame(
+        [(1, day, Decimal(600))] * 3 + [(1, None, Decimal(1)), (None, day, Decimal(9)), (2, day, None), (9, day, Decimal(1))],
+        "id_cliente bigint, data_pedido date, total_pedido decimal(18,2)")
+    people = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "id_cliente bigint")
+    got = migration.segment_migration(people, fact, "2025-12-31", "2026-01-31")
+    idle, loyal, first = (rfv.SEGMENTS[n][0] for n in (6, 2, 8))
+    assert {tuple(r)[1:4] for r in got.collect()} == {(idle, loyal, 1), (idle, first, 2), (idle, idle, 2)}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(id_cliente" in line]
+    assert shuffled and not any("fim#" in line for line in shuffled)
+
+
 def test_differences_between_two_copies(spark):
     schema = "id bigint, x string, y int, change_op string, change_seq bigint, replicated_at timestamp"
     source = spark.createDataFrame([(1, "a", 1, "i", 1, None), (1, "a", 1, "i", 1, None), (2, None, 1, "i", 2, None),

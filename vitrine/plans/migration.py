segment_migration: bring a customer's days together before counting them into month ends

Symptom: The query shuffled more than twice what it reads.
Evidence: Over 0.06 GB, 133 MB shuffled. Each day with orders is counted into up to thirteen month ends, and these 3.4 million rows made from 0.6 million went through a shuffle (69 MB), then their sums through another (17 MB).
Fix: The daily sums are dealt out by customer first, so both later groupings and the join find their rows in place. Days are still summed before that, so a very large account stays small. The number of partitions is fixed, because rows multiply after this shuffle and merged partitions would need more memory.
Effect: at 1 GB of input CPU 412 -> 330 s, shuffle 1.58 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 554 -> 201 MB; at 6 GB of input CPU 1580 -> 1002 s, shuffle 9.34 -> 3.50 GB, spill 2.70 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 60 -> 6 s, peak JVM execution memory of a task 1745 -> 403 MB; with hot keys, at 1 GB of input CPU 357 -> 314 s, shuffle 1.41 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 487 -> 201 MB.

@@ -2,9 +2,9 @@
 
 At each month end a customer is scored by the orders of the year before. Orders
 are first summed per customer and day, so a very large account is small before
-its days are counted into the up to thirteen month ends that look back on them.
-A customer's segments then lie in one row, where neighbours are compared without
-another shuffle.
+all days of a customer are brought together. Only then are they counted into the
+up to thirteen month ends that look back on them, so those rows are never
+shuffled. A customer's segments lie in one row, where neighbours are compared.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ def segments_by_month(fact: DataFrame, ends: list[dt.date]) -> DataFrame:
     """``(id_cliente, segments)``: map from month end to segment number, where the year before has orders."""
     days = (in_range(fact, ends[0] - dt.timedelta(days=LOOK_BACK_DAYS), ends[-1]).where("id_cliente is not null")
             .groupBy("id_cliente", "data_pedido").agg(F.count("*").alias("pedidos"), F.sum("total_pedido").alias("gasto")))
+    # With a fixed number, small partitions are not merged: their rows multiply once they are read.
+    days = days.repartition(int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id_cliente")
     seen_at = F.filter(F.array(*map(F.lit, ends)),
                        lambda end: F.col("data_pedido").between(F.date_sub(end, LOOK_BACK_DAYS), end))
     at = (days.withColumn("fim", F.explode(seen_at)).groupBy("id_cliente", "fim")
